@@ -1,0 +1,51 @@
+"""Lookup joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablecast.functions.sqltext import quoted
+from tablecast.runtime import SEED, shuffle_partitions
+
+HOT_KEY_ROWS = 200_000
+MAX_HOT_KEYS = 1_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALT = "_salt"
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Join ``rows`` to a table with one row, or a few, per key. ``how`` is left, inner, left_semi or left_anti.
+
+    A lookup within the session's broadcast threshold is broadcast. Beyond it, the rows of each hot key are spread
+    over all shuffle partitions and its lookup rows are repeated there. Adaptive execution alone does not do this
+    when the lookup is an aggregate on the same keys. Finding the hot keys reads the keys of ``rows`` once more.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    key_hash = F.xxhash64(*(F.col(quoted(key)).cast(rows.schema[key].dataType) for key in keys))
+    hot_hashes = _frequent_values(rows.select(key_hash.alias("value")), hot_key_rows)
+    if not hot_hashes:
+        return rows.join(lookup, keys, how)
+
+    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), salts))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate for a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _frequent_values(values: DataFrame, min_rows: int) -> list[int]:
+    """The values that a sample puts at ``min_rows`` or more. Mistakes affect balance only, never the join's result."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    counts = values.sample(fraction, SEED).groupBy("value").count().where(F.col("count") >= min_rows * fraction)
+    return [row.value for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
