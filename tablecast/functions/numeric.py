@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablecast.functions.sqltext import quoted
+from tablecast.functions.sqltext import double, quoted
 
 # Rankings compare values at this many decimals, so that the order of a floating-point sum cannot decide a tie.
 RANKING_DECIMALS = 9
@@ -17,9 +17,10 @@ def is_finite(name: str) -> Column:
     return F.expr(f"{column} IS NOT NULL AND {column} > double('-inf') AND {column} < double('inf')")
 
 
-def finite(name: str) -> Column:
-    """A numeric column as DOUBLE, with NaN and infinities turned into null."""
-    return F.expr(f"IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL)")
+def finite(name: str, otherwise: float | None = None) -> Column:
+    """A numeric column as DOUBLE, with null, NaN and infinities replaced by ``otherwise``."""
+    value = f"double({quoted(name)})"
+    return F.expr(f"IF(abs({value}) < double('inf'), {value}, {double(otherwise)})")
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -9,8 +9,9 @@ from tablecast.functions.sqltext import quoted
 from tablecast.runtime import SEED, shuffle_partitions
 
 HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 200
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_PARTITION = 8
 _SALT = "_salt"
 
 
@@ -32,7 +33,8 @@ def attach(
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
-    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.when(key_hash.isin(hot_hashes), hot_salts).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)

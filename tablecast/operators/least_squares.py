@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from numpy.polynomial import Polynomial
@@ -42,18 +41,13 @@ class _Moments:
     def of(cls, rows: DataFrame, terms: Sequence[str], target: str) -> "_Moments":
         size = len(terms) + 1
         values = rows.selectExpr(*(f"double({term}) AS x{i}" for i, term in enumerate([*terms, quoted(target)])))
-        pairs = list(combinations_with_replacement(range(size), 2))
-        count, means, varies, covariances = values.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'avg(x{i})' for i in range(size))})",
-            f"array({', '.join(f'min(x{i}) < max(x{i})' for i in range(size))})",
-            f"array({', '.join(f'covar_pop(x{i}, x{j})' for i, j in pairs)})",
-        ).first()
-        covariance = np.zeros((size, size))
-        for (i, j), value in zip(pairs, covariances):
-            if varies[i] and varies[j]:
-                covariance[i, j] = covariance[j, i] = value
-        return cls(tuple(terms), count, np.array(means, dtype=float), covariance)
+        # One group per row of the matrix keeps the aggregate narrow enough for generated code.
+        by_term = values.selectExpr("*", f"posexplode(array({', '.join(values.columns)})) AS (term, x)").groupBy("term")
+        covariances = F.expr(f"array({', '.join(f'covar_pop(x, {other})' for other in values.columns)})")
+        count, means, covariance = 0, np.zeros(size), np.zeros((size, size))
+        for term, count, mean, matrix_row in by_term.agg(F.count("*"), F.avg("x"), covariances).collect():
+            means[term], covariance[term] = mean, matrix_row
+        return cls(tuple(terms), count, means, covariance)
 
     def solve(self, size: int) -> LinearFit | None:
         """The fit on the first ``size`` terms, or None if it is not unique."""
@@ -96,7 +90,7 @@ class PolynomialFit:
 
 def fit_polynomials(rows: DataFrame, feature: str, target: str, max_degree: int) -> dict[int, PolynomialFit]:
     """Least-squares polynomials of each degree from 1 for which the feature has enough distinct values."""
-    centre = rows.agg(F.avg(feature)).first()[0] or 0.0
+    centre, distinct_values = rows.agg(F.avg(feature), F.count_distinct(feature)).first()
     moments = _Moments.of(rows, polynomial_terms(f"{quoted(feature)} - {double(centre)}", max_degree), target)
-    fits = {degree: moments.solve(degree) for degree in range(1, max_degree + 1)}
+    fits = {degree: moments.solve(degree) for degree in range(1, min(max_degree + 1, distinct_values))}
     return {degree: PolynomialFit(centre, fit) for degree, fit in fits.items() if fit}

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.functions.numeric import finite
 from tablecast.functions.sqltext import double, quoted
 from tablecast.operators.quantiles import stack_numbers
 
@@ -18,11 +19,7 @@ _STABLE_DIGITS = 12
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Turn the named columns into DOUBLE, replacing null, NaN and infinite values."""
-    return rows.withColumns({name: F.expr(_if_finite(name, quoted(name), fill)) for name, fill in fills.items()})
-
-
-def _if_finite(name: str, result: str, otherwise: float | None) -> str:
-    return f"IF(abs(double({quoted(name)})) < double('inf'), double({result}), {double(otherwise)})"
+    return rows.withColumns({name: finite(name, otherwise=fill) for name, fill in fills.items()})
 
 
 class Moments(NamedTuple):
@@ -32,7 +29,7 @@ class Moments(NamedTuple):
 
 @dataclass(frozen=True)
 class Scaler:
-    """Means and population deviations of finite training values. A constant column has deviation 1."""
+    """Means and population deviations of columns whose values are finite or null. A constant one has deviation 1."""
 
     columns: tuple[str, ...]
     moments: Mapping[str, Moments]
@@ -54,15 +51,17 @@ class Scaler:
         return cls(tuple(columns), moments)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Standardize the columns in place. Missing values, and columns without training values, become null."""
-        return rows.withColumns({name: F.expr(self._standardized(name, None)) for name in self.columns})
+        """Standardize the columns in place. Nulls stay, and a column without training values becomes null."""
+        return rows.withColumns({name: F.expr(self._standardized(name)) for name in self.columns})
 
     def vector(self) -> Column:
         """The standardized columns as an MLlib vector, with missing values at the training mean."""
-        return array_to_vector(F.expr(f"array({', '.join(self._standardized(name, 0.0) for name in self.columns)})"))
+        values = (f"coalesce({self._standardized(name)}, 0D)" for name in self.columns)
+        return array_to_vector(F.expr(f"array({', '.join(values)})"))
 
-    def _standardized(self, name: str, missing: float | None) -> str:
+    def _standardized(self, name: str) -> str:
         if name not in self.moments:
-            return double(missing)
+            return double(None)
         mean, deviation = self.moments[name]
-        return _if_finite(name, f"({quoted(name)} - {double(mean)}) / {double(deviation)}", missing)
+        # Unlike a division, a product needs no check for zero, which keeps wide projections small enough to compile.
+        return f"({quoted(name)} - {double(mean)}) * {double(1 / deviation)}"

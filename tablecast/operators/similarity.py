@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
@@ -34,6 +34,7 @@ WEIGHT_BANDS = 16
 _PRODUCTS_PER_CHUNK = 2**17
 
 _PAIR = ["user_id", "neighbor_id"]
+_LISTS = ("ids", "weights", "hit_norms")
 _SHORTLIST_SCHEMA = "user_id BIGINT, neighbor_id BIGINT, shared_movies BIGINT, similarity DOUBLE, floor DOUBLE"
 
 
@@ -137,15 +138,27 @@ class SimilaritySearch:
             listed = listed.union(
                 top_per_group(self._partners.where("is_hit"), ["movie_id"], order, goal.count + 1).drop("rank")
             )
-        lists = listed.groupBy("movie_id").agg(F.collect_list(F.struct("user_id", "weight", "hit_norm")).alias("others"))
+        lists = listed.groupBy("movie_id").agg(F.collect_list(F.struct("user_id", "weight", "hit_norm")).alias("list"))
+        lists = lists.selectExpr("movie_id", "list.user_id AS ids", "list.weight AS weights", "list.hit_norm AS hit_norms")
 
+        own = ["user_id", "weight", "hit_norm", "is_hit"]
+        is_prolific = F.col("watched") > self._max_task_ratings
+        whole = attach(self._seekers.where(~is_prolific), lists, ["movie_id"], "inner")
         # The partners of a user with very many ratings are divided among several tasks.
-        shards = f"ceil(watched / {self._max_task_ratings})"
-        sharded = f"""inline(IF({shards} = 1, array(struct(0L AS shard, others)), transform(others,
-            other -> struct(pmod(hash(other.user_id), {shards}) AS shard, array(other) AS others))))"""
+        divided = (
+            self._seekers.where(is_prolific)
+            .join(lists, "movie_id")
+            .selectExpr(*own, "watched", f"inline(arrays_zip({', '.join(_LISTS)}))")
+            .where("ids != user_id")
+            .selectExpr(
+                *own,
+                f"pmod(hash(ids), ceil(watched / {self._max_task_ratings})) AS shard",
+                *(f"array({name})" for name in _LISTS),
+            )
+        )
         return (
-            attach(self._seekers, lists, ["movie_id"], "inner")
-            .selectExpr("user_id", "weight", "hit_norm", "is_hit", sharded)
+            whole.selectExpr(*own, "0L AS shard", *_LISTS)
+            .union(divided)
             .repartition(shuffle_partitions(lists.sparkSession), "user_id", "shard")
             .sortWithinPartitions("user_id", "shard")
             .mapInArrow(partial(_shortlist_batches, goal), _SHORTLIST_SCHEMA)
@@ -173,8 +186,8 @@ class SimilaritySearch:
             F.max("other_weight").alias("other_weight"), F.max("other_norm").alias("other_norm")
         )
         in_reach = F.expr(f"weight * other_weight + prefix_norm * other_norm >= floor - {RANKING_MARGIN}")
-        visits = attach(probes, bands, ["movie_id"], "inner").where(in_reach).drop("other_weight", "other_norm")
-        return attach(visits, filed, ["movie_id", "band"], "inner").where(in_reach).select(_PAIR)
+        visits = probes.join(bands, "movie_id").where(in_reach).drop("other_weight", "other_norm")
+        return visits.join(filed, ["movie_id", "band"]).where(in_reach).select(_PAIR)
 
 
 def _of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -205,7 +218,7 @@ def _shortlist_batches(goal: _Goal, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         pending = batch if pending is None else pa.concat_batches([pending, batch])
         starts = np.flatnonzero(_starts(np.asarray(pending["user_id"]), np.asarray(pending["shard"])))
-        cuts = starts[_starts(np.asarray(pending["others"].offsets)[starts] // _PRODUCTS_PER_CHUNK)]
+        cuts = starts[_starts(np.asarray(pending["ids"].offsets)[starts] // _PRODUCTS_PER_CHUNK)]
         for first, last in zip(cuts, cuts[1:]):
             yield _shortlist_chunk(goal, pending.slice(first, last - first))
         pending = pending.slice(cuts[-1])
@@ -223,9 +236,9 @@ def _shortlist_chunk(goal: _Goal, ratings: pa.RecordBatch) -> pa.RecordBatch:
     user, shard, weight, hit_norm, is_hit = (
         np.asarray(ratings[name]) for name in ("user_id", "shard", "weight", "hit_norm", "is_hit")
     )
-    other, other_weight, other_hit_norm = map(np.asarray, ratings["others"].flatten().flatten())
+    other, other_weight, other_hit_norm = (np.asarray(ratings[name].flatten()) for name in _LISTS)
     group = _starts(user, shard).cumsum() - 1
-    rating = np.repeat(np.arange(len(user)), np.asarray(ratings["others"].value_lengths()))
+    rating = np.repeat(np.arange(len(user)), np.asarray(ratings["ids"].value_lengths()))
 
     order = np.argsort(other)
     order = order[np.argsort(group[rating[order]].astype(np.min_scalar_type(group[-1])), kind="stable")]

@@ -1,7 +1,6 @@
 """How training rows are laid out for MLlib."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +10,11 @@ MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 1_000_000
 
 
-def arrange_for_training(rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
-    """Partition and order rows by their key alone.
+def partition_for_training(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Partition rows by their key and number alone; callers then sort each partition.
 
     MLlib seeds its samples per partition, so a fixed layout gives the same model whatever the storage order, and the
     same samples when a lost partition is recomputed. Small inputs get few tasks, as a fit runs hundreds of stages.
     """
     tasks = min(shuffle_partitions(rows.sparkSession), math.ceil(row_count / MIN_TASK_ROWS))
-    return rows.repartition(max(1, tasks, math.ceil(row_count / MAX_TASK_ROWS)), *key).sortWithinPartitions(*key)
+    return rows.repartition(max(1, tasks, math.ceil(row_count / MAX_TASK_ROWS)), *key)

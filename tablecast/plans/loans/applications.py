@@ -32,7 +32,8 @@ TARGET_CANDIDATES = (TARGET, "self_employed", "has_cosigner", "education", "loan
 
 def with_label(rows: DataFrame, target: str = TARGET, decisions: tuple[str, str] = DECISIONS) -> DataFrame:
     """Replace the target column by ``label``, which is 1, 0 or null."""
-    return rows.withColumnRenamed(target, "label").withColumn("label", binary_code(normalize_label("label"), *decisions))
+    label = binary_code(normalize_label("label"), *(decision.strip().lower() for decision in decisions))
+    return rows.withColumnRenamed(target, "label").withColumn("label", label)
 
 
 def decided(applications: DataFrame) -> DataFrame:

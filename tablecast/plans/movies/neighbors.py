@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablecast.operators.joins import attach
 from tablecast.operators.ratings import CELL, kept_ratings
 from tablecast.operators.similarity import SimilaritySearch, rank_neighbors
-from tablecast.plans.movies.matrix import load_kept
+from tablecast.plans.movies.matrix import load_kept, read_ratings
 from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.catalog import MOVIE_RATINGS
 from tablecast.sources.store import DELETED, StoredTable
@@ -26,9 +26,6 @@ class NeighborIndex:
         self.neighbors = StoredTable(spark, f"{output}/neighbors", _PLACE)
         self.ratings = StoredTable(spark, f"{output}/ratings", CELL)
 
-    def exists(self) -> bool:
-        return self.ratings.exists()
-
     def build(self, ratings: DataFrame) -> None:
         """Compute and store both tables from raw ratings."""
         kept = materialize(kept_ratings(ratings))
@@ -77,6 +74,14 @@ def _updated_lists(old: DataFrame, kept: DataFrame, changed: DataFrame) -> DataF
     return rank_neighbors(old.join(settled, "user_id", "left_semi").unionByName(challengers).unionByName(searched))
 
 
+def run_neighbor_refresh(spark: SparkSession, ratings_path: str, output: str) -> DataFrame:
+    """Add ratings to the index under ``output``, which starts out empty, and return the places that changed."""
+    index, ratings = NeighborIndex(spark, output), read_ratings(spark, ratings_path)
+    if not index.ratings.exists():
+        index.build(ratings.limit(0))
+    return index.refresh(ratings)
+
+
 def user_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most similar users by exact cosine similarity."""
     return SimilaritySearch(load_kept(spark, data_dir)).top_neighbors()

@@ -56,12 +56,13 @@ GROUP BY user_id"""
 
 _EARLIER_RATINGS = "(FROM movie_ratings WHERE rated_at <= (SELECT max(rated_at) FROM movie_ratings) - INTERVAL 168 HOURS)"
 
-USER_NEIGHBORS_REFRESH_SQL = f"""
-SELECT user_id, rank, old.neighbor_id AS old_neighbor_id, new.neighbor_id AS new_neighbor_id,
-    new.similarity AS new_similarity
-FROM (WITH {kept_from(_EARLIER_RATINGS)}, {_NEIGHBORS} SELECT * FROM neighbors) old
-FULL JOIN ({USER_TOP_NEIGHBORS_SQL}) new USING (user_id, rank)
-WHERE old.neighbor_id IS DISTINCT FROM new.neighbor_id"""
+USER_NEIGHBORS_REFRESH_SQL = f"""WITH
+earlier AS (WITH {kept_from(_EARLIER_RATINGS)}, {_NEIGHBORS} SELECT * FROM neighbors),
+later AS ({USER_TOP_NEIGHBORS_SQL})
+SELECT user_id, rank, earlier.neighbor_id AS old_neighbor_id, later.neighbor_id AS new_neighbor_id,
+    later.similarity AS new_similarity
+FROM earlier FULL JOIN later USING (user_id, rank)
+WHERE earlier.neighbor_id IS DISTINCT FROM later.neighbor_id"""
 
 PRECISION_AT_K_SQL = f"""WITH {kept_from()},
 firsts AS (

@@ -89,7 +89,7 @@ def store_features_standardized(spark: SparkSession, data_dir: str) -> DataFrame
     last_day = SALES_HISTORY.load(spark, data_dir).agg(F.max(F.unix_date(SALES.date))).first()[0]
     is_train = F.coalesce(F.unix_date(SALES.date) <= last_day, F.lit(False))
     rows = STORE_FEATURES.without_copies(STORE_FEATURES.load(spark, data_dir))
-    rows = rows.select(*STORE_FEATURES.key, is_train.alias("is_train"), *COVARIATES)
+    rows = rows.select(*STORE_FEATURES.key, is_train.alias("is_train"), *(finite(name).alias(name) for name in COVARIATES))
     return Scaler.fit(rows.where("is_train"), COVARIATES).transform(rows)
 
 

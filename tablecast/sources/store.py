@@ -66,7 +66,7 @@ class StoredTable:
     """A Parquet table with one writer, which grows by writing only the rows that changed.
 
     With a ``key``, a later row replaces the earlier one of its key, so writing the same rows twice changes nothing.
-    Without one, rows are appended.
+    Without one, rows are appended. The key is stored with the changes, so a reader need not know it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -82,15 +82,16 @@ class StoredTable:
         folders = current_folders(self.spark, self.path)
         if not folders:
             raise FileNotFoundError(f"No complete write under {self.path}")
-        if not self.key or len(folders) == 1:
-            return self.spark.read.parquet(*folders)
-        base = self.spark.read.parquet(folders[0])
-        reader = self.spark.read.schema(f"{base.schema.toDDL()}, {DELETED} BOOLEAN, {_SEQUENCE} INT")
-        changes = latest = reader.parquet(*folders[1:])
+        newest = self.spark.read.parquet(folders[-1])
+        if _SEQUENCE not in newest.columns:
+            return self.spark.read.schema(newest.schema).parquet(*folders)
+        key = newest.schema[_SEQUENCE].metadata["key"]
+        base = self.spark.read.schema(newest.drop(DELETED, _SEQUENCE).schema).parquet(folders[0])
+        changes = latest = self.spark.read.schema(newest.schema).parquet(*folders[1:])
         if len(folders) > 2:
-            values = (name for name in (*base.columns, DELETED) if name not in self.key)
-            latest = changes.groupBy(self.key).agg(*(F.max_by(name, _SEQUENCE).alias(name) for name in values))
-        untouched = base.join(changes, self.key, "left_anti").select(base.columns)
+            values = (name for name in (*base.columns, DELETED) if name not in key)
+            latest = changes.groupBy(key).agg(*(F.max_by(name, _SEQUENCE).alias(name) for name in values))
+        untouched = base.join(changes, key, "left_anti").select(base.columns)
         return untouched.union(latest.where(f"NOT {DELETED}").select(base.columns))
 
     def replace(self, rows: DataFrame) -> None:
@@ -115,4 +116,5 @@ class StoredTable:
         if writes > MAX_CHANGE_FOLDERS:
             self.replace(self.read())
             writes = 1
-        return publish(rows.withColumn(_SEQUENCE, F.lit(writes)), self.path, is_full=False)
+        sequence = F.lit(writes).alias(_SEQUENCE, metadata={"key": self.key})
+        return publish(rows.select("*", sequence), self.path, is_full=False)

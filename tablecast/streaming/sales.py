@@ -10,7 +10,7 @@ from tablecast.operators.recursion import DAYS_PER_STEP, RECENT, add_state_featu
 from tablecast.operators.series import EMA_SPANS
 from tablecast.plans.sales.corrections import REPORT_PRECEDENCE, has_whole_key
 from tablecast.plans.sales.panel import KEY, SALES, SERIES, observations
-from tablecast.runtime import cached, materialize, work_folder
+from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.catalog import SALES_HISTORY, SALES_REPORTS, STORES
 from tablecast.sources.store import DELETED, StoredTable
 from tablecast.streaming.rollup import LatestRollup
@@ -34,11 +34,13 @@ def follow_latest_reports(reports: DataFrame, stores: DataFrame, output: str) ->
     )
 
     def store_batch(batch: DataFrame) -> None:
-        with cached(batch):
-            current = batch.where(has_whole_key()).withColumn(SALES.value, finite(SALES.value))
-            columns = [*KEY, "report_id", SALES.value, "versions", "store_type", "store_size"]
-            latest.upsert(attach(current, stores, STORES.key).select(columns))
-            quarantine.upsert(batch.where(~has_whole_key()).select(*SALES_REPORTS.columns))
+        batch = materialize(batch)
+        current = attach(batch.where(has_whole_key()).withColumn(SALES.value, finite(SALES.value)), stores, STORES.key)
+        run_concurrently(
+            spark,
+            lambda: latest.upsert(current.select(*KEY, "report_id", SALES.value, "versions", "store_type", "store_size")),
+            lambda: quarantine.upsert(batch.where(~has_whole_key()).select(*SALES_REPORTS.columns)),
+        )
 
     catch_up(groups, output, "update", store_batch)
     return latest.read()

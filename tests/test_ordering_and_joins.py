@@ -1,0 +1,90 @@
+import random
+import statistics
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tablecast.operators.joins import attach
+from tablecast.operators.ordering import RANGE, OrderedGroups, number_rows, top_per_group
+from tablecast.operators.quantiles import exact_medians, values_at_ranks
+from tablecast.plans.sales.covariates import store_feature_medians_approx
+from tests.support import duckdb_frame, physical_plan, rows_of
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, as_on_a_cluster, how):
+    rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS key")
+    lookup = spark.range(40).selectExpr("int(id) AS key", "-id AS value")
+    assert rows_of(attach(rows, lookup, ["key"], how, hot_key_rows=100)) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster):
+    rows = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    joined = attach(rows, rows.groupBy("key").count(), ["key"], hot_key_rows=500)
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(size for _, size in sizes) < 1000
+
+
+def test_only_a_small_lookup_is_broadcast(spark):
+    rows = spark.range(10**7).withColumnRenamed("id", "key")
+    assert "BroadcastHashJoin" in physical_plan(attach(rows, rows.limit(5), ["key"]))
+    assert "Broadcast" not in physical_plan(attach(rows, rows.withColumn("value", F.lit(1)), ["key"]))
+
+
+def test_top_rows_are_cut_before_the_shuffle(spark):
+    top = top_per_group(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2)
+    assert rows_of(top) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]
+    assert "Partial" in physical_plan(top)
+
+
+def test_row_numbers_run_on_across_ranges(frame, as_on_a_cluster):
+    words = [f"w{number}" for number in random.Random(1).sample(range(10**6), 300)]
+    numbered = number_rows(frame("word STRING", zip(words)), ["word"], "number", start=1)
+    assert rows_of(numbered) == [(word, number) for number, word in enumerate(sorted(words), start=1)]
+
+
+def test_running_totals_and_next_values_cross_range_boundaries(frame, as_on_a_cluster):
+    generator = random.Random(2)
+    rows = [(generator.choice("aaaabc"), position, generator.randrange(9)) for position in range(200)]
+    ordered = OrderedGroups(["key"], F.col("position"))
+    cut = ordered.cut(frame("key STRING, position INT, amount INT", rows))
+    assert cut.where("key = 'a'").select(RANGE).distinct().count() > 2
+
+    result = ordered.with_running_totals(ordered.with_next(cut, "next", F.col("amount")), {"sum": "amount"})
+    result = result.toPandas().sort_values("position")
+    amounts = result.groupby("key").amount
+    expected = pd.DataFrame({"sum": amounts.cumsum(), "sum_total": amounts.transform("sum"), "next": amounts.shift(-1)})
+    pd.testing.assert_frame_equal(result[list(expected)], expected, check_dtype=False)
+
+
+def test_medians_average_the_middle_two_and_skip_missing_values(frame):
+    rows = [(1, 5.0, None), (2, float("nan"), None), (3, 7.0, None), (10, 9.0, None), (None, float("inf"), None)]
+    assert exact_medians(frame("a INT, b DOUBLE, c DOUBLE", rows), "abc") == {"a": 2.5, "b": 7.0, "c": None}
+
+
+def test_the_median_between_two_heaps_of_equal_values(spark):
+    values = spark.range(40_000).selectExpr("IF(id % 2 = 0, 1D, 1e300) AS x", "pow(1.001, id % 9973) AS y")
+    expected = {"x": 5e299, "y": statistics.median(1.001 ** (number % 9973) for number in range(40_000))}
+    assert exact_medians(values, "xy") == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("value", ["xxhash64(id)", "IF(id % 3 = 0, 0.5D, sin(id))"])
+def test_full_brackets_are_searched_again(spark, value):
+    values = spark.range(60_000).selectExpr("int(id % 2) AS group", f"{value} AS value")
+    ordered = {group: sorted(part.value) for group, part in values.toPandas().groupby("group")}
+    wanted = [(group, rank) for group in ordered for rank in (1, 77, 15_000, 18_500, 30_000)]
+    found = values_at_ranks(values, lambda sizes: wanted, max_bracket_rows=10)
+    assert found == {(group, rank): ordered[group][rank - 1] for group, rank in wanted}
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_approximate_medians_split_the_values_in_half(run, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    table = duckdb_frame(data_dir, "SELECT DISTINCT * FROM store_features")
+    result = run(store_feature_medians_approx, data_dir)
+    assert list(result.column_name) == ["temperature", "fuel_price", "cpi", "unemployment"]
+    for name, present, missing, median in result.itertuples(index=False):
+        values = table[name][table[name].abs() < float("inf")]
+        assert (present, missing, pd.isna(median)) == (len(values), len(table) - len(values), values.empty)
+        assert max((values < median).sum(), (values > median).sum()) <= 0.505 * present
