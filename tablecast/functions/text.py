@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.sqltext import quoted
 
-# The characters that have the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+# The code points that have the Unicode White_Space property, as inclusive ranges.
+_WHITE_SPACE_RANGES = (
+    (0x0009, 0x000D),
+    (0x0020, 0x0020),
+    (0x0085, 0x0085),
+    (0x00A0, 0x00A0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
 )
+WHITE_SPACE = "".join(chr(code) for first, last in _WHITE_SPACE_RANGES for code in range(first, last + 1))
 
 
 def normalize_label(name: str) -> Column:

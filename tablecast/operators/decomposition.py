@@ -32,7 +32,7 @@ def weekly_grid(rows: DataFrame, panel: Panel, weekday: int = FRIDAY) -> DataFra
 
 
 def interpolate(rows: DataFrame, panel: Panel, output: str) -> DataFrame:
-    """Add the values with inner gaps filled on a straight line; leading nulls stay and trailing ones repeat the last."""
+    """Add the values with inner gaps filled on a straight line; the last value repeats, leading nulls stay."""
     value, day = quoted(panel.value), f"unix_date({quoted(panel.date)})"
     known_day = f"IF({value} IS NULL, NULL, {day})"
     ends = {
@@ -80,7 +80,8 @@ def decompose(rows: DataFrame, panel: Panel, period: int = WEEKS_PER_YEAR) -> Da
     value = quoted(panel.value)
     places = {"_t": f"row_number() {panel.over()} - 1", "_size": f"count(*) {panel.over(WHOLE_SERIES)}"}
     extended = _extend_trend(add_trend(with_expressions(rows, places), panel, period), panel, period)
-    trended = with_expressions(extended, {"trend": f"IF(_size >= {2 * period}, _extended, NULL)", "_phase": f"_t % {period}"})
+    trend = f"IF(_size >= {2 * period}, _extended, NULL)"
+    trended = with_expressions(extended, {"trend": trend, "_phase": f"_t % {period}"})
     same_phase = panel.over(WHOLE_SERIES, within=["_phase"])
     phased = with_expressions(
         trended, {"_phase_mean": f"avg({value} - trend) {same_phase}", "_phase_size": f"count(*) {same_phase}"}

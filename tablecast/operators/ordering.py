@@ -56,7 +56,8 @@ class OrderedGroups:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the :data:`RANGE` column that the other methods need. Group values must not be null."""
-        return materialize(rows.repartitionByRange(*self._groups, self._order).withColumn(RANGE, F.spark_partition_id()))
+        ranges = rows.repartitionByRange(*self._groups, self._order)
+        return materialize(ranges.withColumn(RANGE, F.spark_partition_id()))
 
     def with_running_totals(self, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """For each ``name: column``, add the sum up to the row as ``name`` and over the group as ``<name>_total``."""

@@ -72,39 +72,25 @@ def values_at_ranks(
 
     ``choose_ranks`` receives the size of each group and names the wanted ``(group, rank)`` pairs, counting from 1.
     """
-    grid = f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})"
-    sketch = F.expr(f"percentile_approx(value, {grid}, {4 * _GRID_STEPS}) AS grid")
-    sketches = {row.group: row for row in values.groupBy("group").agg(F.count("*").alias("size"), sketch).collect()}
-    wanted = sorted(set(choose_ranks({group: row.size for group, row in sketches.items()})))
+    sketches = _sketch(values)
+    wanted = sorted(set(choose_ranks({group: sketch.size for group, sketch in sketches.items()})))
     if not wanted:
         return {}
-
-    value_type = values.schema["value"].dataType.simpleString()
-    brackets = small_table(
-        values.sparkSession,
-        [(i, group, *_bracket(sketches[group], rank, max_bracket_rows)) for i, (group, rank) in enumerate(wanted)],
-        f"target INT, group INT, low {value_type}, high {value_type}, is_small BOOLEAN",
-    )
-    placed = values.join(F.broadcast(brackets), "group").selectExpr(
-        "target",
-        "value",
-        "is_small",
-        f"""CASE WHEN value < low THEN {_BELOW} WHEN value = low THEN {_AT_LOW} WHEN value < high THEN {_INSIDE}
-                 WHEN value = high THEN {_AT_HIGH} ELSE {_ABOVE} END AS part""",
-    )
-    itemized = F.expr(f"IF(part IN ({_AT_LOW}, {_AT_HIGH}) OR part = {_INSIDE} AND is_small, value, NULL)")
+    placed = _place(values, [(group, *_bracket(sketches[group], rank, max_bracket_rows)) for group, rank in wanted])
+    itemized = F.expr(f"IF(part IN ({_AT_LOW}, {_AT_HIGH}) OR (part = {_INSIDE} AND is_small), value, NULL)")
     tally = placed.groupBy("target", "part", itemized.alias("value")).count().collect()
 
-    found, unresolved = {}, {}
-    passed = defaultdict(int)
+    found, unresolved, rows_passed = {}, {}, defaultdict(int)
     for target, part, value, count in sorted(tally):
-        rank_in_part = wanted[target][1] - passed[target]
-        passed[target] += count
-        if 0 < rank_in_part <= count:
-            if value is None:
-                unresolved[target, rank_in_part] = f"target = {target} AND part = {part}"
-            else:
-                found[wanted[target]] = value
+        rank_in_part = wanted[target][1] - rows_passed[target]
+        rows_passed[target] += count
+        if not 0 < rank_in_part <= count:
+            continue
+        if value is None:
+            unresolved[target, rank_in_part] = f"(target = {target} AND part = {part})"
+        else:
+            found[wanted[target]] = value
+
     if unresolved:
         remaining = placed.where(" OR ".join(unresolved.values())).selectExpr("target AS group", "value")
         deeper = values_at_ranks(remaining, lambda _: unresolved, max_bracket_rows)
@@ -112,6 +98,23 @@ def values_at_ranks(
     return found
 
 
+def _sketch(values: DataFrame) -> dict[int, Row]:
+    """The ``size`` of each group and a ``grid`` of its approximate quantiles."""
+    shares = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
+    grid = F.expr(f"percentile_approx(value, array({shares}), {4 * _GRID_STEPS}) AS grid")
+    return {row.group: row for row in values.groupBy("group").agg(F.count("*").alias("size"), grid).collect()}
+
+
+def _place(values: DataFrame, brackets: Sequence[tuple]) -> DataFrame:
+    """Pair each value with the brackets of its group, numbered as ``target``, and tell which ``part`` it falls in."""
+    value_type = values.schema["value"].dataType.simpleString()
+    schema = f"target INT, group INT, low {value_type}, high {value_type}, is_small BOOLEAN"
+    targets = small_table(values.sparkSession, [(index, *bracket) for index, bracket in enumerate(brackets)], schema)
+    part = f"""CASE WHEN value < low THEN {_BELOW} WHEN value = low THEN {_AT_LOW} WHEN value < high THEN {_INSIDE}
+                    WHEN value = high THEN {_AT_HIGH} ELSE {_ABOVE} END"""
+    return values.join(F.broadcast(targets), "group").selectExpr("target", "value", "is_small", f"{part} AS part")
+
+
 def _bracket(sketch: Row, rank: int, max_bracket_rows: int) -> tuple[float, float, bool]:
     """Two sketch values around a rank, and whether few enough distinct values lie between them to collect."""
     first_step = max(rank * _GRID_STEPS // sketch.size - 1, 0)

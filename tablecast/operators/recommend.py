@@ -1,15 +1,18 @@
 """User-based collaborative filtering on a table of neighbours, and its offline evaluation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import for_ranking, ratio_or_zero
 from tablecast.operators.joins import attach
 from tablecast.operators.ordering import RANGE, OrderedGroups, top_per_group
-from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked
+from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked, user_profiles
+from tablecast.runtime import materialize
 
 LIST_LENGTH = 10
 HELD_OUT_ONE_IN = 5
+MAX_COPIED_RATINGS = 5000
+FAVORITES = 1000
 
 
 def score_movies(neighbors: DataFrame, kept: DataFrame, own: DataFrame | None = None) -> DataFrame:
@@ -18,18 +21,57 @@ def score_movies(neighbors: DataFrame, kept: DataFrame, own: DataFrame | None =
     The score is the similarity-weighted mean over all the user's neighbours, with 0 for those who did not rate the
     movie. ``own`` narrows the ratings that are searched for ``watched`` when only some users are served.
     """
-    shares = neighbors.select(
-        "user_id", "neighbor_id", (F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))).alias("share")
-    )
-    votes = shares.join(kept.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
-    votes = votes.selectExpr(*CELL, "share * rating AS vote", "false AS watched")
-    seen = (kept if own is None else own).selectExpr(*CELL, "double(NULL) AS vote", "true AS watched")
-    return (
-        votes.union(seen)
-        .groupBy(*CELL)
-        .agg(F.sum("vote").alias("score"), F.count("vote").cast("int").alias("raters"), F.max("watched").alias("watched"))
-        .where("raters > 0")
-    )
+    return _tally(_votes(_shares(neighbors), kept), kept if own is None else own)
+
+
+def _shares(neighbors: DataFrame) -> DataFrame:
+    share = "similarity / sum(similarity) OVER (PARTITION BY user_id) AS share"
+    return neighbors.selectExpr("user_id", "neighbor_id", share)
+
+
+def _as_neighbors(ratings: DataFrame) -> DataFrame:
+    return ratings.selectExpr("user_id AS neighbor_id", "movie_id", "rating")
+
+
+def _votes(shares: DataFrame, ratings: DataFrame) -> DataFrame:
+    return shares.join(_as_neighbors(ratings), "neighbor_id").selectExpr(*CELL, "share * rating AS vote")
+
+
+def _tally(votes: DataFrame, own: DataFrame) -> DataFrame:
+    """Sum the votes per cell. A user's own ratings join in as rows without a vote, which saves an anti-join."""
+    cells = votes.unionByName(own.select(*CELL), allowMissingColumns=True).groupBy(*CELL)
+    totals = "sum(vote) AS score", "int(count(vote)) AS raters", "bool_or(vote IS NULL) AS watched"
+    return cells.agg(*map(F.expr, totals)).where("raters > 0")
+
+
+def recommend_movies(
+    neighbors: DataFrame,
+    kept: DataFrame,
+    length: int = LIST_LENGTH,
+    max_copied_ratings: int = MAX_COPIED_RATINGS,
+    favorites: int = FAVORITES,
+) -> DataFrame:
+    """The same rows as :func:`top_unseen` of :func:`score_movies`, without copying a huge history to many users.
+
+    Take a user's neighbour with the most ratings. A movie that only this neighbour rated ranks by that rating alone,
+    so it can make the list only if it is among the neighbour's ``favorites``. Those are entered as candidates, and
+    the neighbour's votes are then looked up for the candidates.
+    """
+    avid = materialize(user_profiles(kept).where(f"watched > {favorites - length}").select("user_id", "watched"))
+    prolific = avid.where(f"watched > {max_copied_ratings}")
+    if prolific.isEmpty():
+        return top_unseen(score_movies(neighbors, kept), length)
+
+    shares = materialize(_shares(neighbors))
+    # An avid user may have watched too many of the favorites, and gets all ratings of all neighbours.
+    links = shares.join(avid, "user_id", "left_anti").join(prolific.toDF("neighbor_id", "watched"), "neighbor_id")
+    deferred = top_per_group(links, ["user_id"], [F.desc("watched"), "neighbor_id"], 1).select(shares.columns)
+    best_first = [F.desc("rating"), "movie_id"]
+    favorite_ratings = top_per_group(kept.join(prolific, "user_id", "left_semi"), ["user_id"], best_first, favorites)
+    votes = _votes(shares.join(deferred, ["user_id", "neighbor_id"], "left_anti"), kept)
+    scores = _tally(votes.union(_votes(deferred.withColumn("share", F.lit(0.0)), favorite_ratings)), kept)
+    looked_up = scores.join(deferred, "user_id", "left").join(_as_neighbors(kept), ["neighbor_id", "movie_id"], "left")
+    return top_unseen(looked_up.withColumn("score", F.expr("score + coalesce(share * rating, 0)")), length)
 
 
 def top_unseen(scores: DataFrame, length: int = LIST_LENGTH) -> DataFrame:

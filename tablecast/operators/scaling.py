@@ -26,6 +26,10 @@ class Moments(NamedTuple):
     mean: float
     deviation: float
 
+    def standardized(self, value: str) -> str:
+        """SQL for a standard score. A product needs no check for zero, which keeps wide projections compilable."""
+        return f"({value} - {double(self.mean)}) * {double(1 / self.deviation)}"
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -52,16 +56,14 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardize the columns in place. Nulls stay, and a column without training values becomes null."""
-        return rows.withColumns({name: F.expr(self._standardized(name)) for name in self.columns})
+        values = dict.fromkeys(self.columns, double(None))
+        for name, moments in self.moments.items():
+            values[name] = moments.standardized(quoted(name))
+        return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
     def vector(self) -> Column:
         """The standardized columns as an MLlib vector, with missing values at the training mean."""
-        values = (f"coalesce({self._standardized(name)}, 0D)" for name in self.columns)
-        return array_to_vector(F.expr(f"array({', '.join(values)})"))
-
-    def _standardized(self, name: str) -> str:
-        if name not in self.moments:
-            return double(None)
-        mean, deviation = self.moments[name]
-        # Unlike a division, a product needs no check for zero, which keeps wide projections small enough to compile.
-        return f"({quoted(name)} - {double(mean)}) * {double(1 / deviation)}"
+        values = dict.fromkeys(self.columns, double(0))
+        for name, moments in self.moments.items():
+            values[name] = moments.standardized(f"coalesce({quoted(name)}, {double(moments.mean)})")
+        return array_to_vector(F.expr(f"array({', '.join(values.values())})"))

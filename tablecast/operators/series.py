@@ -47,7 +47,8 @@ class Panel:
 
     def over(self, frame: str = "", within: Sequence[str] = ()) -> str:
         """The SQL window of one series in date order, optionally subdivided by further expressions."""
-        return f"OVER (PARTITION BY {', '.join([*map(quoted, self.keys), *within])} ORDER BY {quoted(self.date)} {frame})"
+        partition = ", ".join([*map(quoted, self.keys), *within])
+        return f"OVER (PARTITION BY {partition} ORDER BY {quoted(self.date)} {frame})"
 
     def lag(self, rows: int) -> str:
         """SQL for the value that many rows earlier."""

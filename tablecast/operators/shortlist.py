@@ -1,0 +1,89 @@
+"""The in-task step of the similarity search, which keeps the many weak pairs of users from ever becoming rows.
+
+Input rows are single ratings with their movie's rater lists, sorted by ``(user_id, shard)``. Each such group has a
+bounded size and holds everything that its user shares with some of the partners.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from tablecast.functions.numeric import RANKING_MARGIN
+
+OWN_COLUMNS = ("user_id", "weight", "hit_norm", "is_hit")
+RATER_LISTS = ("ids", "weights", "hit_norms")
+SHORTLIST_SCHEMA = "user_id BIGINT, neighbor_id BIGINT, shared_movies BIGINT, similarity DOUBLE, floor DOUBLE"
+_PRODUCTS_PER_CHUNK = 2**17
+
+
+@dataclass(frozen=True)
+class Goal:
+    """What is sought for each user: the ``count`` most similar partners, or else all from ``threshold`` up."""
+
+    count: int = 0
+    threshold: float = 0.0
+
+    def floor(self, lower_bounds: np.ndarray) -> float:
+        """The similarity that a partner has to reach, given lower bounds for some of the user's partners."""
+        if 0 < self.count <= len(lower_bounds):
+            return np.partition(lower_bounds, -self.count)[-self.count]
+        return self.threshold
+
+
+def shortlist_partners(goal: Goal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup the batches into cache-sized chunks of whole groups, and shortlist each chunk."""
+    pending = None
+    for batch in batches:
+        pending = batch if pending is None else pa.concat_batches([pending, batch])
+        group_starts = np.flatnonzero(_starts_run(pending["user_id"], pending["shard"]))
+        products_before = np.asarray(pending["ids"].offsets)[group_starts]
+        cuts = group_starts[_starts_run(products_before // _PRODUCTS_PER_CHUNK)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield _shortlist_chunk(goal, pending[start:end])
+        pending = pending[cuts[-1] :]
+    if pending is not None:
+        yield _shortlist_chunk(goal, pending)
+
+
+def _starts_run(*columns: np.ndarray | pa.Array) -> np.ndarray:
+    """Whether each row is the first of a run of equal rows."""
+    changes = [column[1:] != column[:-1] for column in map(np.asarray, columns)]
+    return np.concatenate([[True], np.logical_or.reduce(changes)])
+
+
+def _shortlist_chunk(goal: Goal, ratings: pa.RecordBatch) -> pa.RecordBatch:
+    """Sum each group's weight products by partner, and keep the partners whose upper bound reaches its floor."""
+    user, weight, hit_norm, is_hit = (np.asarray(ratings[name]) for name in OWN_COLUMNS)
+    group = _starts_run(user, ratings["shard"]).cumsum() - 1
+    group = group.astype(np.min_scalar_type(group[-1]))
+
+    # One entry per rating and listed rater, ordered by group and partner.
+    partner, partner_weight, partner_hit_norm = (np.asarray(ratings[name].flatten()) for name in RATER_LISTS)
+    rating = np.repeat(np.arange(len(user)), np.asarray(ratings["ids"].value_lengths()))
+    order = np.argsort(partner)
+    order = order[np.argsort(group[rating[order]], kind="stable")]
+    rating, partner = rating[order], partner[order]
+    products, is_ordinary = weight[rating] * partner_weight[order], ~is_hit[rating]
+
+    # One entry per pair. The lists of hits are incomplete, so they count towards the lower bound only.
+    firsts = np.flatnonzero(_starts_run(group[rating], partner))
+    rating, partner = rating[firsts], partner[firsts]
+    shared = np.add.reduceat(is_ordinary, firsts, dtype=np.int64)
+    similarity = np.add.reduceat(products * is_ordinary, firsts)
+    lower_bound = np.add.reduceat(products, firsts) * (partner != user[rating])
+    upper_bound = similarity + hit_norm[rating] * partner_hit_norm[order[firsts]]
+
+    by_group = np.split(lower_bound, np.flatnonzero(_starts_run(group[rating]))[1:])
+    floor = np.fromiter(map(goal.floor, by_group), float)[group[rating]]
+    keep = np.flatnonzero(upper_bound >= floor - RANKING_MARGIN)
+    return pa.record_batch(
+        {
+            "user_id": user[rating[keep]],
+            "neighbor_id": partner[keep],
+            "shared_movies": shared[keep],
+            "similarity": similarity[keep],
+            "floor": floor[keep],
+        }
+    )

@@ -12,12 +12,10 @@ found in two parts:
 The surviving pairs then get their exact sum over hits, so no qualifying pair is lost.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,26 +23,15 @@ from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
 from tablecast.operators.joins import attach
 from tablecast.operators.ordering import top_per_group
 from tablecast.operators.ratings import user_profiles
+from tablecast.operators.shortlist import OWN_COLUMNS, RATER_LISTS, SHORTLIST_SCHEMA, Goal, shortlist_partners
 from tablecast.runtime import materialize, shuffle_partitions
 
 NEIGHBORS = 10
 MAX_LIST_RATERS = 512
 MAX_TASK_RATINGS = 2048
 WEIGHT_BANDS = 16
-_PRODUCTS_PER_CHUNK = 2**17
 
 _PAIR = ["user_id", "neighbor_id"]
-_LISTS = ("ids", "weights", "hit_norms")
-_SHORTLIST_SCHEMA = "user_id BIGINT, neighbor_id BIGINT, shared_movies BIGINT, similarity DOUBLE, floor DOUBLE"
-
-
-@dataclass(frozen=True)
-class _Goal:
-    """What is sought for each user: the ``count`` most similar partners, or all from ``threshold`` up."""
-
-    count: int = 0
-    threshold: float = 0.0
-    slack: float = 0.0
 
 
 def unit_weights(kept: DataFrame) -> DataFrame:
@@ -54,51 +41,84 @@ def unit_weights(kept: DataFrame) -> DataFrame:
 
 
 def rank_neighbors(pairs: DataFrame, count: int = NEIGHBORS) -> DataFrame:
-    """``(user_id, rank, neighbor_id, shared_movies, similarity)`` for each user's best pairs; ties to the smaller id."""
+    """Each user's best pairs as ``(user_id, rank, neighbor_id, shared_movies, similarity)``; ties to the smaller id."""
     ranked = top_per_group(pairs, ["user_id"], [for_ranking("similarity").desc(), "neighbor_id"], count)
     return ranked.select("user_id", "rank", "neighbor_id", "shared_movies", "similarity")
 
 
 def neighbors_of_user(kept: DataFrame, user_id: int, count: int = NEIGHBORS) -> DataFrame:
     """The most similar users of one user. Each rating meets at most one of theirs, so the work is linear."""
-    weights = unit_weights(kept)
-    own, others = weights.where(F.col("user_id") == user_id), weights.where(F.col("user_id") != user_id)
-    products = attach(_as_partners(others), own, ["movie_id"], "inner").groupBy(_PAIR)
-    return rank_neighbors(
-        products.agg(F.count("*").alias("shared_movies"), F.expr("sum(weight * other_weight) AS similarity")), count
+    own = unit_weights(kept.where(F.col("user_id") == user_id))
+    others = kept.where(F.col("user_id") != user_id).withColumnRenamed("user_id", "neighbor_id")
+    products = (
+        others.join(own, "movie_id")
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("shared_movies"), F.expr("sum(weight * rating) AS product"))
     )
+    pairs = products.join(user_profiles(kept).withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+    return rank_neighbors(pairs.withColumn("similarity", F.expr("product / norm")), count)
 
 
-class SimilaritySearch:
-    """A search among ``partners`` on behalf of ``seekers``; both are tables of ``user_id`` and default to everyone.
+@dataclass(frozen=True)
+class UserVectors:
+    """Unit-length rating vectors, prepared for searching.
 
-    ``kept`` has one positive rating per user and movie. It is read more than once and is best materialized first.
+    ``weights`` has all ratings, with ``is_hit`` and the user's ``hit_norm``. ``hits`` repeats the ratings of hit
+    movies with their prefixes, and is None if no movie is a hit.
     """
 
-    def __init__(
-        self,
-        kept: DataFrame,
-        seekers: DataFrame | None = None,
-        partners: DataFrame | None = None,
-        max_list_raters: int = MAX_LIST_RATERS,
-        max_task_ratings: int = MAX_TASK_RATINGS,
-    ):
-        self._max_task_ratings = max_task_ratings
-        popularity = _of_users(kept, partners).groupBy("movie_id").agg(F.count("*").alias("raters"))
-        hits = materialize(popularity.where(F.col("raters") > max_list_raters))
-        self._has_hits = not hits.isEmpty()
-
-        weights = unit_weights(kept)
-        if self._has_hits:
-            weights = materialize(attach(weights, hits, ["movie_id"]))
-            hit_weights = materialize(_with_prefixes(weights.where("raters IS NOT NULL")))
-            hit_norms = hit_weights.groupBy("user_id").agg(F.expr("sqrt(sum(weight * weight)) AS hit_norm"))
-            weights = attach(weights, hit_norms, ["user_id"]).fillna({"hit_norm": 0.0})
-            weights = weights.withColumn("is_hit", F.expr("raters IS NOT NULL"))
-            self._seeker_hits, self._partner_hits = _of_users(hit_weights, seekers), _of_users(hit_weights, partners)
-        else:
-            weights = weights.selectExpr("*", "0D AS hit_norm", "false AS is_hit")
-        self._seekers, self._partners = _of_users(weights, seekers), _of_users(weights, partners)
+    weights: DataFrame
+    hits: DataFrame | None
+
+    @classmethod
+    def of(cls, kept: DataFrame, max_list_raters: int = MAX_LIST_RATERS) -> Self:
+        """``kept`` has one positive rating per user and movie. It is read repeatedly and is best materialized."""
+        popularity = kept.groupBy("movie_id").agg(F.count("*").alias("raters"))
+        hit_movies = materialize(popularity.where(F.col("raters") > max_list_raters))
+        if hit_movies.isEmpty():
+            return cls(unit_weights(kept).selectExpr("*", "false AS is_hit", "0D AS hit_norm"), hits=None)
+
+        weights = materialize(attach(unit_weights(kept), hit_movies, ["movie_id"]))
+        weights = weights.withColumn("is_hit", F.expr("raters IS NOT NULL"))
+        hits = materialize(_with_prefixes(weights.where("is_hit")))
+        hit_norms = hits.where("prefix_hash IS NULL").select("user_id", "hit_norm")
+        return cls(weights.join(hit_norms, "user_id", "left").fillna({"hit_norm": 0.0}), hits)
+
+    def only(self, users: DataFrame) -> Self:
+        """The vectors of the users in a table of ``user_id``."""
+        hits = None if self.hits is None else self.hits.join(users, "user_id", "left_semi")
+        return replace(self, weights=self.weights.join(users, "user_id", "left_semi"), hits=hits)
+
+
+def _with_prefixes(hit_weights: DataFrame) -> DataFrame:
+    """Add the norm of a user's weights on all hits, and the norm and a hash of those on more popular hits."""
+    by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
+    prefix = by_popularity.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    squares = F.expr("sum(weight * weight)")
+    return hit_weights.select(
+        "user_id",
+        "movie_id",
+        "weight",
+        F.sqrt(squares.over(whole)).alias("hit_norm"),
+        F.sqrt(F.coalesce(squares.over(prefix), F.lit(0.0))).alias("prefix_norm"),
+        F.bit_xor(F.xxhash64("movie_id", "weight")).over(prefix).alias("prefix_hash"),
+    )
+
+
+@dataclass(frozen=True)
+class SimilaritySearch:
+    """A search among ``partners`` on behalf of ``seekers``, both taken from the same :class:`UserVectors`."""
+
+    seekers: UserVectors
+    partners: UserVectors
+    max_task_ratings: int = MAX_TASK_RATINGS
+
+    @classmethod
+    def among(cls, kept: DataFrame) -> Self:
+        """The search among all users on behalf of all."""
+        everyone = UserVectors.of(kept)
+        return cls(everyone, everyone)
 
     def top_neighbors(self, count: int = NEIGHBORS, slack: float = 0.0) -> DataFrame:
         """Each seeker's ``count`` most similar other users who share a movie, as :func:`rank_neighbors` gives them.
@@ -106,158 +126,91 @@ class SimilaritySearch:
         Similarities are always exact. With ``slack`` 0 so is the choice; otherwise far fewer raters of hits are
         examined, and a user who is missed is at most ``1 + slack`` times as similar as the last one returned.
         """
-        return rank_neighbors(self._pairs(_Goal(count=count, slack=slack)), count)
+        return rank_neighbors(self._pairs(Goal(count=count), slack), count)
 
     def pairs_from(self, threshold: float) -> DataFrame:
         """``(user_id, neighbor_id, shared_movies, similarity)``, smaller id first, from a positive threshold up."""
         if threshold <= 0:
             raise ValueError(f"The similarity threshold must be positive, not {threshold}")
-        return self._pairs(_Goal(threshold=threshold)).where(for_ranking("similarity") >= threshold)
+        return self._pairs(Goal(threshold=threshold)).where(for_ranking("similarity") >= threshold)
 
-    def _pairs(self, goal: _Goal) -> DataFrame:
+    def _pairs(self, goal: Goal, slack: float = 0.0) -> DataFrame:
         """Every pair that meets the goal, with its exact similarity, among some that do not."""
-        wanted = F.expr("user_id != neighbor_id" if goal.count else "user_id < neighbor_id")
+        wanted = "user_id != neighbor_id" if goal.count else "user_id < neighbor_id"
         shortlist = self._shortlist(goal).where(wanted)
-        if not self._has_hits:
+        if self.seekers.hits is None:
             return shortlist.drop("floor")
+
         shortlist = materialize(shortlist)
-        candidates = self._hit_candidates(shortlist, goal).where(wanted).union(shortlist.select(_PAIR)).distinct()
+        candidates = self._hit_candidates(shortlist, goal, slack).where(wanted).union(shortlist.select(_PAIR))
         hit_products = (
-            candidates.join(self._seeker_hits, "user_id")
-            .join(_as_partners(self._partner_hits), ["neighbor_id", "movie_id"])
+            candidates.join(self.seekers.hits, "user_id")
+            .join(_as_partners(self.partners.hits), ["neighbor_id", "movie_id"])
+            .dropDuplicates([*_PAIR, "movie_id"])
             .selectExpr(*_PAIR, "1L AS shared_movies", "weight * other_weight AS similarity")
         )
         parts = shortlist.drop("floor").unionByName(hit_products).groupBy(_PAIR)
         return parts.agg(F.sum("shared_movies").alias("shared_movies"), F.sum("similarity").alias("similarity"))
 
-    def _shortlist(self, goal: _Goal) -> DataFrame:
+    def _rater_lists(self, goal: Goal) -> DataFrame:
+        """One row of :data:`RATER_LISTS` per movie: all raters of an ordinary one, the heaviest of a hit."""
+        raters = self.partners.weights
+        listed = raters.where("NOT is_hit")
+        if goal.count:
+            by_weight = [F.desc("weight"), "user_id"]
+            heaviest = top_per_group(raters.where("is_hit"), ["movie_id"], by_weight, goal.count + 1)
+            listed = listed.union(heaviest.drop("rank"))
+        entries = F.collect_list(F.struct("user_id", "weight", "hit_norm"))
+        lists = listed.groupBy("movie_id").agg(entries["user_id"], entries["weight"], entries["hit_norm"])
+        return lists.toDF("movie_id", *RATER_LISTS)
+
+    def _shortlist(self, goal: Goal) -> DataFrame:
         """The partners met on rater lists that can still qualify, with their sums over ordinary movies."""
-        listed = self._partners.where("NOT is_hit")
-        if self._has_hits and goal.count:
-            order = [F.desc("weight"), "user_id"]
-            listed = listed.union(
-                top_per_group(self._partners.where("is_hit"), ["movie_id"], order, goal.count + 1).drop("rank")
-            )
-        lists = listed.groupBy("movie_id").agg(F.collect_list(F.struct("user_id", "weight", "hit_norm")).alias("list"))
-        lists = lists.selectExpr("movie_id", "list.user_id AS ids", "list.weight AS weights", "list.hit_norm AS hit_norms")
-
-        own = ["user_id", "weight", "hit_norm", "is_hit"]
-        is_prolific = F.col("watched") > self._max_task_ratings
-        whole = attach(self._seekers.where(~is_prolific), lists, ["movie_id"], "inner")
+        ratings, lists = self.seekers.weights, self._rater_lists(goal)
+        is_prolific = F.col("watched") > self.max_task_ratings
+        whole = attach(ratings.where(~is_prolific), lists, ["movie_id"], "inner")
         # The partners of a user with very many ratings are divided among several tasks.
+        shard = f"pmod(hash(ids), ceil(watched / {self.max_task_ratings}))"
         divided = (
-            self._seekers.where(is_prolific)
+            ratings.where(is_prolific)
             .join(lists, "movie_id")
-            .selectExpr(*own, "watched", f"inline(arrays_zip({', '.join(_LISTS)}))")
+            .select(*OWN_COLUMNS, "watched", F.inline(F.arrays_zip(*RATER_LISTS)))
             .where("ids != user_id")
-            .selectExpr(
-                *own,
-                f"pmod(hash(ids), ceil(watched / {self._max_task_ratings})) AS shard",
-                *(f"array({name})" for name in _LISTS),
-            )
+            .selectExpr(*OWN_COLUMNS, shard, *(f"array({name})" for name in RATER_LISTS))
         )
         return (
-            whole.selectExpr(*own, "0L AS shard", *_LISTS)
+            whole.selectExpr(*OWN_COLUMNS, "0L AS shard", *RATER_LISTS)
             .union(divided)
             .repartition(shuffle_partitions(lists.sparkSession), "user_id", "shard")
             .sortWithinPartitions("user_id", "shard")
-            .mapInArrow(partial(_shortlist_batches, goal), _SHORTLIST_SCHEMA)
+            .mapInArrow(partial(shortlist_partners, goal), SHORTLIST_SCHEMA)
         )
 
-    def _hit_candidates(self, shortlist: DataFrame, goal: _Goal) -> DataFrame:
+    def _hit_candidates(self, shortlist: DataFrame, goal: Goal, slack: float) -> DataFrame:
         """The pairs that may qualify by their shared hits alone.
 
         At the least popular hit that two users share, that sum is at most the product of their weights plus the
-        product of their prefix norms.
+        product of their prefix norms. The bound is tried on whole bands of similar raters first.
         """
-        raters = self._partner_hits
+        raters = self.partners.hits
         if goal.count:
-            floors = shortlist.groupBy("user_id").agg((F.max("floor") * (1 + goal.slack)).alias("floor"))
-            probes = self._seeker_hits.join(floors, "user_id")
+            floors = shortlist.groupBy("user_id").agg((F.max("floor") * (1 + slack)).alias("floor"))
+            probes = self.seekers.hits.join(floors, "user_id")
             # Raters with equal prefixes have equal sums, so only their smallest ids can win the tie.
             alike = ["movie_id", "weight", "prefix_norm", "prefix_hash"]
             raters = top_per_group(raters, alike, ["user_id"], goal.count + 1)
         else:
-            probes = self._seeker_hits.withColumn("floor", F.lit(goal.threshold))
+            probes = self.seekers.hits.withColumn("floor", F.lit(goal.threshold))
 
         band = f"floor(weight * {WEIGHT_BANDS}) * {WEIGHT_BANDS + 1} + floor(prefix_norm * {WEIGHT_BANDS}) AS band"
         filed = _as_partners(raters, "prefix_norm AS other_norm", band)
         bands = filed.groupBy("movie_id", "band").agg(
             F.max("other_weight").alias("other_weight"), F.max("other_norm").alias("other_norm")
         )
-        in_reach = F.expr(f"weight * other_weight + prefix_norm * other_norm >= floor - {RANKING_MARGIN}")
+        in_reach = f"weight * other_weight + prefix_norm * other_norm >= floor - {RANKING_MARGIN}"
         visits = probes.join(bands, "movie_id").where(in_reach).drop("other_weight", "other_norm")
         return visits.join(filed, ["movie_id", "band"]).where(in_reach).select(_PAIR)
 
 
-def _of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
-    return rows if users is None else attach(rows, users, ["user_id"], "left_semi")
-
-
 def _as_partners(weights: DataFrame, *extra: str) -> DataFrame:
     return weights.selectExpr("user_id AS neighbor_id", "movie_id", "weight AS other_weight", *extra)
-
-
-def _with_prefixes(hit_weights: DataFrame) -> DataFrame:
-    """Add the norm and a hash of each user's weights on the hits that are more popular than the row's."""
-    more_popular = (
-        Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return hit_weights.select(
-        "user_id",
-        "movie_id",
-        "weight",
-        F.sqrt(F.coalesce(F.sum(F.expr("weight * weight")).over(more_popular), F.lit(0.0))).alias("prefix_norm"),
-        F.bit_xor(F.xxhash64("movie_id", "weight")).over(more_popular).alias("prefix_hash"),
-    )
-
-
-def _shortlist_batches(goal: _Goal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by user and shard into cache-sized chunks of whole groups, and shortlist each chunk."""
-    pending = None
-    for batch in batches:
-        pending = batch if pending is None else pa.concat_batches([pending, batch])
-        starts = np.flatnonzero(_starts(np.asarray(pending["user_id"]), np.asarray(pending["shard"])))
-        cuts = starts[_starts(np.asarray(pending["ids"].offsets)[starts] // _PRODUCTS_PER_CHUNK)]
-        for first, last in zip(cuts, cuts[1:]):
-            yield _shortlist_chunk(goal, pending.slice(first, last - first))
-        pending = pending.slice(cuts[-1])
-    if pending is not None:
-        yield _shortlist_chunk(goal, pending)
-
-
-def _starts(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first of a run of equal rows."""
-    return np.concatenate([[True], np.logical_or.reduce([column[1:] != column[:-1] for column in columns])])
-
-
-def _shortlist_chunk(goal: _Goal, ratings: pa.RecordBatch) -> pa.RecordBatch:
-    """Sum the weight products of each group by partner, and keep the partners whose upper bound reaches its floor."""
-    user, shard, weight, hit_norm, is_hit = (
-        np.asarray(ratings[name]) for name in ("user_id", "shard", "weight", "hit_norm", "is_hit")
-    )
-    other, other_weight, other_hit_norm = (np.asarray(ratings[name].flatten()) for name in _LISTS)
-    group = _starts(user, shard).cumsum() - 1
-    rating = np.repeat(np.arange(len(user)), np.asarray(ratings["ids"].value_lengths()))
-
-    order = np.argsort(other)
-    order = order[np.argsort(group[rating[order]].astype(np.min_scalar_type(group[-1])), kind="stable")]
-    rating, other = rating[order], other[order]
-    first = np.flatnonzero(_starts(group[rating], other))
-    products, ordinary = weight[rating] * other_weight[order], ~is_hit[rating]
-    at_least, similarity, shared = (np.add.reduceat(x, first) for x in (products, products * ordinary, 1 * ordinary))
-    rating, other = rating[first], other[first]
-    at_most = similarity + hit_norm[rating] * other_hit_norm[order[first]]
-
-    floors = np.full(group[-1] + 1, goal.threshold)
-    if goal.count:
-        at_least[other == user[rating]] = 0
-        for index, bounds in enumerate(np.split(at_least, np.flatnonzero(_starts(group[rating]))[1:])):
-            if len(bounds) >= goal.count:
-                floors[index] = np.partition(bounds, -goal.count)[-goal.count]
-    floor = floors[group[rating]]
-    keep = np.flatnonzero(at_most >= floor - RANKING_MARGIN)
-    return pa.record_batch(
-        [user[rating[keep]], other[keep], shared[keep], similarity[keep], floor[keep]],
-        names=[*_PAIR, "shared_movies", "similarity", "floor"],
-    )

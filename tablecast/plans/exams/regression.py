@@ -1,6 +1,6 @@
 """Linear and quadratic models of exam score on study hours."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ RESULT_ID, HOURS, SCORE = EXAM_RESULTS.columns
 MODEL_DEGREES = {"linear": 1, "quadratic": 2}
 MAX_DEGREE = max(MODEL_DEGREES.values())
 
-_MODEL_SCHEMA = "intercept DOUBLE, coef_hours DOUBLE, coef_hours_sq DOUBLE, mae DOUBLE, mse DOUBLE, rmse DOUBLE, r2 DOUBLE"
+_ERRORS = ("mae", "mse", "rmse", "r2")
+_MODEL_SCHEMA = ", ".join(f"{name} DOUBLE" for name in ("intercept", "coef_hours", "coef_hours_sq", *_ERRORS))
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
@@ -51,12 +52,15 @@ def _with_predictions(rows: DataFrame, fits: Mapping[str, PolynomialFit]) -> Dat
     )
 
 
-def _evaluate(predictions: DataFrame, fits: Mapping[str, PolynomialFit]) -> Iterator[tuple]:
+def _evaluate(predictions: DataFrame, fits: Mapping[str, PolynomialFit]) -> list[tuple]:
     """Per model: its name, the number of rows scored, its coefficients and its errors."""
-    if fits:
-        measures = (F.struct(*error_measures(SCORE, f"predicted_{model}", "n", "mae", "mse", "rmse", "r2")) for model in fits)
-        for (model, fit), (count, *errors) in zip(fits.items(), predictions.agg(*measures).first()):
-            yield model, count, *fit.coefficients(MAX_DEGREE), *errors
+    if not fits:
+        return []
+    measures = [F.struct(*error_measures(SCORE, f"predicted_{model}", "n", *_ERRORS)) for model in fits]
+    return [
+        (model, count, *fits[model].coefficients(MAX_DEGREE), *errors)
+        for model, (count, *errors) in zip(fits, predictions.agg(*measures).first())
+    ]
 
 
 def run_regression_report(spark: SparkSession, path: str, output: str) -> DataFrame:
@@ -86,7 +90,8 @@ def exam_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line and parabola through all complete results, with their errors."""
     rows = EXAM_RESULTS.load(spark, data_dir).where(is_complete())
     fits = _fit(rows)
-    return small_table(spark, _evaluate(_with_predictions(rows, fits), fits), f"model STRING, n BIGINT, {_MODEL_SCHEMA}")
+    report = _evaluate(_with_predictions(rows, fits), fits)
+    return small_table(spark, report, f"model STRING, n BIGINT, {_MODEL_SCHEMA}")
 
 
 def exam_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

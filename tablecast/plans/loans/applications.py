@@ -76,7 +76,8 @@ def read_applications(
 
     columns = feature_columns(rows, exclude=[target])
     rows = _with_loan_id(rows).select(LOAN_ID, *map(quoted, (target, *columns.numeric, *columns.categorical)))
-    return materialize(with_label(rows, target, decisions) if decisions else _with_inferred_label(rows, target)), columns
+    labelled = with_label(rows, target, decisions) if decisions else _with_inferred_label(rows, target)
+    return materialize(labelled), columns
 
 
 def _with_loan_id(rows: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def _with_inferred_label(rows: DataFrame, target: str) -> DataFrame:
     if target not in coder.known:
         if coder.fallback.widths[target] > 2:
             raise ValueError(f"{target!r} has {coder.fallback.widths[target]} labels; name the two that are decisions")
-        log.warning("%r fits no known vocabulary and is coded %s", target, dict(enumerate(coder.fallback.inline[target])))
+        legend = dict(enumerate(coder.fallback.inline[target]))
+        log.warning("%r fits no known vocabulary and is coded %s", target, legend)
     return coder.encode(rows).withColumnRenamed(target, "label")
 
 

@@ -1,7 +1,6 @@
 """Model input for loan applications. Everything is learned from decided applications and applied to all."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablecast.operators.encoding import Vocabulary
 from tablecast.operators.preparation import Preparation

@@ -49,7 +49,7 @@ def loan_minority_neighbors(spark: SparkSession, data_dir: str, slack: float = 0
 
 
 def loan_minority_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`loan_minority_neighbors`, skipping the parts of feature space that could improve a list only a little."""
+    """As :func:`loan_minority_neighbors`, skipping the cells that could improve a list only a little."""
     return loan_minority_neighbors(spark, data_dir, NEIGHBOR_SLACK)
 
 
@@ -61,7 +61,8 @@ def balance_classes(applications: DataFrame, output: str) -> DataFrame:
 
     minority = fill_missing(rows.where(F.col("label") == sizes.minority_label), preparation.medians)
     synthetic = balancing.interpolate_draws(draws, minority.select(LOAN_ID, F.array(*LOAN_FEATURES.numeric)))
-    return synthetic.selectExpr(*draws.columns, *(f"values[{i}] AS {name}" for i, name in enumerate(LOAN_FEATURES.numeric)))
+    numbers = [f"values[{index}] AS {name}" for index, name in enumerate(LOAN_FEATURES.numeric)]
+    return synthetic.selectExpr(*draws.columns, *numbers)
 
 
 def loan_smote_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,8 +133,8 @@ FROM corners"""
 
 LOAN_FEATURE_AUC_SQL = f"""WITH {_LOANS},
 ranked AS (
-    SELECT feature, label,
-        rank() OVER (PARTITION BY feature ORDER BY score) + (count(*) OVER (PARTITION BY feature, score) - 1) / 2 AS place
+    SELECT feature, label, count(*) OVER (PARTITION BY feature, score) AS ties,
+        rank() OVER (PARTITION BY feature ORDER BY score) + (ties - 1) / 2 AS place
     FROM decided UNPIVOT (score FOR feature IN ({", ".join(_NUMBERS)})))
 SELECT feature, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
     (sum(place) FILTER (label = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc

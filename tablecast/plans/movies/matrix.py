@@ -13,7 +13,9 @@ PIVOT_MOVIES = 20
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Raw ratings. Where the input has no times, all count as given at once."""
     ratings = MOVIE_RATINGS.read(spark, path)
-    return ratings if "rated_at" in ratings.columns else ratings.selectExpr("*", "TIMESTAMP_NTZ '1970-01-01' AS rated_at")
+    if "rated_at" in ratings.columns:
+        return ratings
+    return ratings.selectExpr("*", "TIMESTAMP_NTZ '1970-01-01' AS rated_at")
 
 
 def load_kept(spark: SparkSession, data_dir: str) -> DataFrame:

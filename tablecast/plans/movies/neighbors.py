@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecast.operators.joins import attach
 from tablecast.operators.ratings import CELL, kept_ratings
-from tablecast.operators.similarity import SimilaritySearch, rank_neighbors
+from tablecast.operators.similarity import SimilaritySearch, UserVectors, rank_neighbors
 from tablecast.plans.movies.matrix import load_kept, read_ratings
 from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.catalog import MOVIE_RATINGS
@@ -29,7 +29,7 @@ class NeighborIndex:
     def build(self, ratings: DataFrame) -> None:
         """Compute and store both tables from raw ratings."""
         kept = materialize(kept_ratings(ratings))
-        self.neighbors.replace(SimilaritySearch(kept).top_neighbors())
+        self.neighbors.replace(SimilaritySearch.among(kept).top_neighbors())
         self.ratings.replace(kept)
 
     def refresh(self, arrivals: DataFrame) -> DataFrame:
@@ -66,10 +66,11 @@ def _updated_lists(old: DataFrame, kept: DataFrame, changed: DataFrame) -> DataF
     listing_changed = attach(old, changed.toDF("neighbor_id"), ["neighbor_id"], "left_semi").select("user_id")
     unsettled = materialize(changed.union(listing_changed).distinct())
     settled = materialize(kept.select("user_id").distinct().join(unsettled, "user_id", "left_anti"))
+    everyone = UserVectors.of(kept)
     searched, challengers = run_concurrently(
         kept.sparkSession,
-        lambda: SimilaritySearch(kept, seekers=unsettled).top_neighbors(),
-        lambda: SimilaritySearch(kept, seekers=settled, partners=changed).top_neighbors(),
+        lambda: SimilaritySearch(everyone.only(unsettled), everyone).top_neighbors(),
+        lambda: SimilaritySearch(everyone.only(settled), everyone.only(changed)).top_neighbors(),
     )
     return rank_neighbors(old.join(settled, "user_id", "left_semi").unionByName(challengers).unionByName(searched))
 
@@ -84,17 +85,19 @@ def run_neighbor_refresh(spark: SparkSession, ratings_path: str, output: str) ->
 
 def user_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most similar users by exact cosine similarity."""
-    return SimilaritySearch(load_kept(spark, data_dir)).top_neighbors()
+    return SimilaritySearch.among(load_kept(spark, data_dir)).top_neighbors()
 
 
 def user_top_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten most similar users, passing over raters of hit movies who could improve a list only a little."""
-    return SimilaritySearch(load_kept(spark, data_dir)).top_neighbors(slack=SIMILARITY_SLACK).drop("shared_movies")
+    search = SimilaritySearch.among(load_kept(spark, data_dir))
+    return search.top_neighbors(slack=SIMILARITY_SLACK).drop("shared_movies")
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """All pairs of users whose cosine similarity reaches the threshold."""
-    return SimilaritySearch(load_kept(spark, data_dir)).pairs_from(threshold).withColumnRenamed("neighbor_id", "other_id")
+    search = SimilaritySearch.among(load_kept(spark, data_dir))
+    return search.pairs_from(threshold).withColumnRenamed("neighbor_id", "other_id")
 
 
 def user_neighbors_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class UnknownUserError(LookupError):
 
 
 def _recommend_to_all(kept: DataFrame, length: int = LIST_LENGTH, slack: float = 0.0) -> DataFrame:
-    return top_unseen(score_movies(SimilaritySearch(kept).top_neighbors(slack=slack), kept), length)
+    return recommend.recommend_movies(SimilaritySearch.among(kept).top_neighbors(slack=slack), kept, length)
 
 
 def run_recommendations(
@@ -29,10 +29,11 @@ def run_recommendations(
 ) -> DataFrame:
     """Publish and return up to ``length`` titled ``recommendations`` per user, and publish the ``input_shapes``."""
     kept = materialize(kept_ratings(read_ratings(spark, ratings_path)))
-    shapes = table_shape(scan(spark, ratings_path), MOVIE_RATINGS.name), table_shape(scan(spark, movies_path), MOVIES.name)
+    ratings_shape = table_shape(scan(spark, ratings_path), MOVIE_RATINGS.name)
+    movies_shape = table_shape(scan(spark, movies_path), MOVIES.name)
     tables = {
         "recommendations": with_titles(_recommend_to_all(kept, length, slack), MOVIES.read(spark, movies_path)),
-        "input_shapes": DataFrame.union(*shapes),
+        "input_shapes": ratings_shape.union(movies_shape),
     }
     return publish_all(output, tables)["recommendations"]
 
@@ -59,7 +60,8 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten unseen movies for every user, from approximate neighbours."""
-    return with_titles(_recommend_to_all(load_kept(spark, data_dir), slack=SIMILARITY_SLACK), MOVIES.load(spark, data_dir))
+    recommended = _recommend_to_all(load_kept(spark, data_dir), slack=SIMILARITY_SLACK)
+    return with_titles(recommended, MOVIES.load(spark, data_dir))
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's score for each movie that their neighbours rated, and whether they have watched it."""
     kept = load_kept(spark, data_dir)
-    return score_movies(SimilaritySearch(kept).top_neighbors(), kept)
+    return score_movies(SimilaritySearch.among(kept).top_neighbors(), kept)
 
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +84,5 @@ def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommender_holdout_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how many movies recommended from their earlier ratings they liked in their latest fifth."""
     ratings = materialize(recommend.hold_out_latest(kept_ratings(MOVIE_RATINGS.load(spark, data_dir))))
-    return recommend.holdout_precision(_recommend_to_all(ratings.where("NOT is_held_out")), ratings.where("is_held_out"))
+    recommended = _recommend_to_all(ratings.where("NOT is_held_out"))
+    return recommend.holdout_precision(recommended, ratings.where("is_held_out"))

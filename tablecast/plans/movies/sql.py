@@ -15,7 +15,8 @@ pairs AS (
         sum(a.rating * b.rating) / any_value(a.norm * b.norm) AS similarity
     FROM cells a JOIN cells b ON a.movie_id = b.movie_id AND a.user_id != b.user_id GROUP BY 1, 2),
 neighbors AS (
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbor_id))::INT AS rank,
+    SELECT user_id,
+        (row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbor_id))::INT AS rank,
         neighbor_id, shared_movies, similarity
     FROM pairs QUALIFY rank <= 10)"""
 
@@ -54,7 +55,8 @@ FROM hidden LEFT JOIN recommended USING (user_id, movie_id)
 LEFT JOIN (SELECT user_id, count(*) AS length FROM recommended GROUP BY 1) USING (user_id)
 GROUP BY user_id"""
 
-_EARLIER_RATINGS = "(FROM movie_ratings WHERE rated_at <= (SELECT max(rated_at) FROM movie_ratings) - INTERVAL 168 HOURS)"
+_EARLIER_RATINGS = """(
+    FROM movie_ratings WHERE rated_at <= (SELECT max(rated_at) FROM movie_ratings) - INTERVAL 168 HOURS)"""
 
 USER_NEIGHBORS_REFRESH_SQL = f"""WITH
 earlier AS (WITH {kept_from(_EARLIER_RATINGS)}, {_NEIGHBORS} SELECT * FROM neighbors),

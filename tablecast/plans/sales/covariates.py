@@ -30,7 +30,7 @@ def clean_covariates(covariates: DataFrame) -> DataFrame:
 
 
 def enrich(rows: DataFrame, cleaned_covariates: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add covariates and store attributes. The row's flag becomes ``is_holiday_x``, the covariates' ``is_holiday_y``."""
+    """Add covariates and store attributes. The two holiday flags get the suffixes ``_x`` (own) and ``_y``."""
     own = rows.withColumn("is_holiday", F.col("is_holiday").cast("int")).withColumnRenamed("is_holiday", "is_holiday_x")
     weekly = cleaned_covariates.withColumnRenamed("is_holiday", "is_holiday_y")
     enriched = attach(attach(own, stores, STORES.key), weekly, STORE_FEATURES.key)
@@ -89,7 +89,8 @@ def store_features_standardized(spark: SparkSession, data_dir: str) -> DataFrame
     last_day = SALES_HISTORY.load(spark, data_dir).agg(F.max(F.unix_date(SALES.date))).first()[0]
     is_train = F.coalesce(F.unix_date(SALES.date) <= last_day, F.lit(False))
     rows = STORE_FEATURES.without_copies(STORE_FEATURES.load(spark, data_dir))
-    rows = rows.select(*STORE_FEATURES.key, is_train.alias("is_train"), *(finite(name).alias(name) for name in COVARIATES))
+    numbers = [finite(name).alias(name) for name in COVARIATES]
+    rows = rows.select(*STORE_FEATURES.key, is_train.alias("is_train"), *numbers)
     return Scaler.fit(rows.where("is_train"), COVARIATES).transform(rows)
 
 
@@ -105,6 +106,5 @@ def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     history = SALES_HISTORY.load(spark, data_dir).selectExpr("'history' AS source", "*")
     requests = FORECAST_REQUESTS.load(spark, data_dir).selectExpr("'request' AS source", "*")
     rows = history.unionByName(requests, allowMissingColumns=True).dropDuplicates(["source", *KEY])
-    return enrich(
-        rows.withColumn(SALES.value, finite(SALES.value)), store_features_cleaned(spark, data_dir), STORES.load(spark, data_dir)
-    )
+    rows = rows.withColumn(SALES.value, finite(SALES.value))
+    return enrich(rows, store_features_cleaned(spark, data_dir), STORES.load(spark, data_dir))

@@ -45,9 +45,9 @@ def run_training_table(spark: SparkSession, paths: SalesPaths, output: str) -> D
 
     Scaling is learned from the observed weeks. Missing features stay null, and the scaled ids end in ``_scaled``.
     """
-    history = SALES_HISTORY.read(spark, paths.history)
+    history, requests = SALES_HISTORY.read(spark, paths.history), FORECAST_REQUESTS.read(spark, paths.requests)
     context = StoreContext.read(spark, history, paths.covariates, paths.stores)
-    rows = add_model_features(context.enrich(history_and_future(history, FORECAST_REQUESTS.read(spark, paths.requests))))
+    rows = add_model_features(context.enrich(history_and_future(history, requests)))
     names = [f"{name}_scaled" if name in SERIES else name for name in MODEL_FEATURES]
     features = (f"{source} AS {name}" for source, name in zip(MODEL_FEATURES, names))
     table = materialize(rows.selectExpr(*KEY, "is_future", SALES.value, *features))

@@ -143,7 +143,8 @@ FROM positions"""
 BASELINE_FORECAST_ERRORS_SQL = f"""WITH {OBSERVED},
 features AS (SELECT *, {_LAGS}, {_ROLLING} FROM observed {_BY_DATE}),
 errors AS (
-    SELECT *, weekly_sales - predicted AS error FROM features UNPIVOT (predicted FOR model IN (lag_1, lag_52, roll_mean_4)))
+    SELECT *, weekly_sales - predicted AS error
+    FROM features UNPIVOT (predicted FOR model IN (lag_1, lag_52, roll_mean_4)))
 SELECT store_id, dept_id, model, count(*) AS n, count(*) FILTER (weekly_sales = 0) AS zero_actuals,
     avg(abs(error)) AS mae, avg(error ** 2) AS mse, sqrt(mse) AS rmse,
     100 * avg(abs(error / nullif(weekly_sales, 0))) AS mape,
@@ -213,7 +214,8 @@ _ALL_FEATURES = f"COLUMNS(* EXCLUDE ({_KEY}, is_future, weekly_sales))"
 
 SALES_TRAINING_TABLE_SQL = f"""WITH
 windows AS (SELECT * REPLACE ({_DELAYED_CHANGES}) FROM ({HISTORY_FUTURE_FEATURES_SQL}) {_BY_DATE}),
-context AS (SELECT source = 'request' AS is_future, * EXCLUDE (source, weekly_sales, store_type) FROM ({SALES_ENRICHED_SQL})),
+context AS (
+    SELECT source = 'request' AS is_future, * EXCLUDE (source, weekly_sales, store_type) FROM ({SALES_ENRICHED_SQL})),
 features AS (
     SELECT *, store_id AS store_id_scaled, dept_id AS dept_id_scaled
     FROM windows JOIN context USING ({_KEY}, is_future) JOIN ({CALENDAR_FEATURES_SQL}) USING ({_KEY})
@@ -241,7 +243,8 @@ def _check_counts(table: str) -> list[str]:
     distinct = f"SELECT count(*) FROM (SELECT DISTINCT * FROM {table})"
     failed = {check: f"({distinct} WHERE {condition})" for check, condition in _CHECKS[table].items()}
     return [
-        f"SELECT '{table}' AS table_name, '{check}' AS check_name, {count} AS failed_rows, count(*) AS total_rows FROM {table}"
+        f"""SELECT '{table}' AS table_name, '{check}' AS check_name, {count} AS failed_rows, count(*) AS total_rows
+        FROM {table}"""
         for check, count in (failed | {"repeated_row": f"count(*) - ({distinct})"}).items()
     ]
 
@@ -253,12 +256,14 @@ SELECT {_KEY}, if(isfinite(weekly_sales), weekly_sales, NULL) AS weekly_sales, i
     NULL::BIGINT AS report_id, 'kept' AS action
 FROM history ANTI JOIN winners USING ({_KEY})
 UNION ALL
-SELECT {_KEY}, winners.weekly_sales, winners.is_holiday, report_id, if(history.is_holiday IS NULL, 'inserted', 'updated')
+SELECT {_KEY}, winners.weekly_sales, winners.is_holiday, report_id,
+    if(history.is_holiday IS NULL, 'inserted', 'updated')
 FROM winners LEFT JOIN history USING ({_KEY})"""
 
 LAG_FEATURES_REFRESH_SQL = f"""WITH {OBSERVED},
 old AS (SELECT {_KEY}, weekly_sales, {_LAGS} FROM observed {_BY_DATE}),
-new AS (SELECT {_KEY}, weekly_sales, {_LAGS} FROM ({SALES_REPORTS_UPSERT_SQL}) WHERE weekly_sales IS NOT NULL {_BY_DATE})
+new AS (
+    SELECT {_KEY}, weekly_sales, {_LAGS} FROM ({SALES_REPORTS_UPSERT_SQL}) WHERE weekly_sales IS NOT NULL {_BY_DATE})
 SELECT {_KEY}, if(({_KEY}) IN (SELECT ({_KEY}) FROM old), 'update', 'insert') AS change, weekly_sales, {_LAG_NAMES}
 FROM (FROM new EXCEPT FROM old)
 UNION ALL BY NAME

@@ -25,8 +25,12 @@ def _shared_checks(side: str) -> dict[str, str]:
 _HISTORY, _REQUESTS = SALES_HISTORY.name, FORECAST_REQUESTS.name
 # For each table and check, SQL for whether, or how often, a key of that table fails.
 CHECKS = {
-    _HISTORY: _shared_checks(_HISTORY) | {"missing_amount": "NOT has_amount"},
-    _REQUESTS: _shared_checks(_REQUESTS) | {"already_known": f"{_HISTORY}_rows > 0", "no_history": "has_history IS NULL"},
+    _HISTORY: {**_shared_checks(_HISTORY), "missing_amount": "NOT has_amount"},
+    _REQUESTS: {
+        **_shared_checks(_REQUESTS),
+        "already_known": f"{_HISTORY}_rows > 0",
+        "no_history": "has_history IS NULL",
+    },
 }
 
 
@@ -56,7 +60,8 @@ def failing_keys(history: DataFrame, requests: DataFrame, covariates: DataFrame,
 def run_input_validation(spark: SparkSession, paths: SalesPaths, output: str) -> DataFrame:
     """Publish the ``failing_keys``, and return the failed and total rows of every check."""
     history, requests = SALES_HISTORY.read(spark, paths.history), FORECAST_REQUESTS.read(spark, paths.requests)
-    failures = failing_keys(history, requests, STORE_FEATURES.read(spark, paths.covariates), STORES.read(spark, paths.stores))
+    covariates, stores = STORE_FEATURES.read(spark, paths.covariates), STORES.read(spark, paths.stores)
+    failures = failing_keys(history, requests, covariates, stores)
     stored, *totals = run_concurrently(
         spark, lambda: publish(failures, f"{output}/failing_keys"), history.count, requests.count
     )

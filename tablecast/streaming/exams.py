@@ -13,7 +13,7 @@ from tablecast.streaming.runner import catch_up, replay
 def follow_exam_line(results: DataFrame, output: str) -> DataFrame:
     """Keep ``line``, the fit over all results so far. The state is one row of means and co-moments."""
     table = StoredTable(results.sparkSession, f"{output}/line")
-    pairs = results.select(F.when(is_complete(), F.col(HOURS)).alias("x"), F.when(is_complete(), F.col(SCORE)).alias("y"))
+    pairs = results.select([F.when(is_complete(), F.col(name)) for name in (HOURS, SCORE)]).toDF("x", "y")
     moments = pairs.selectExpr(
         "count(x) AS n",
         "count(*) - count(x) AS skipped",

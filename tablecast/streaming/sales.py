@@ -25,20 +25,22 @@ def follow_latest_reports(reports: DataFrame, stores: DataFrame, output: str) ->
     spark = reports.sparkSession
     latest = StoredTable(spark, f"{output}/latest_reports", KEY)
     quarantine = StoredTable(spark, f"{output}/quarantine", SALES_REPORTS.key)
+    winner = F.max(F.struct(*REPORT_PRECEDENCE, SALES.value, "is_holiday"))
     # A report without a whole key forms a group of its own, so that a single query feeds both tables.
     groups = (
         SALES_REPORTS.without_copies(reports)
         .groupBy(*KEY, F.when(~has_whole_key(), F.col("report_id")).alias("stray_id"))
-        .agg(F.max(F.struct(*REPORT_PRECEDENCE, SALES.value, "is_holiday")).alias("winner"), F.count("*").alias("versions"))
+        .agg(winner.alias("winner"), F.count("*").alias("versions"))
         .select(*KEY, "winner.*", "versions")
     )
 
     def store_batch(batch: DataFrame) -> None:
         batch = materialize(batch)
-        current = attach(batch.where(has_whole_key()).withColumn(SALES.value, finite(SALES.value)), stores, STORES.key)
+        amount = finite(SALES.value).alias(SALES.value)
+        current = batch.where(has_whole_key()).select(*KEY, "report_id", amount, "versions")
         run_concurrently(
             spark,
-            lambda: latest.upsert(current.select(*KEY, "report_id", SALES.value, "versions", "store_type", "store_size")),
+            lambda: latest.upsert(attach(current, stores, STORES.key)),
             lambda: quarantine.upsert(batch.where(~has_whole_key()).select(*SALES_REPORTS.columns)),
         )
 

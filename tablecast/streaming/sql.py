@@ -22,7 +22,8 @@ FROM series"""
 STREAM_WEEKLY_FORECAST_ERRORS_SQL = f"""WITH {OBSERVED}, {WINNING_REPORTS},
 errors AS (
     SELECT w.week_date, w.weekly_sales AS actual, w.weekly_sales - o.weekly_sales AS error
-    FROM winners w JOIN observed o ON w.store_id = o.store_id AND w.dept_id = o.dept_id AND w.week_date = o.week_date + 364
+    FROM winners w JOIN observed o
+        ON w.store_id = o.store_id AND w.dept_id = o.dept_id AND w.week_date = o.week_date + 364
     WHERE w.weekly_sales IS NOT NULL)
 SELECT week_date, count(*) AS n, count(*) FILTER (actual = 0) AS zero_actuals, avg(abs(error)) AS mae,
     sqrt(avg(error ** 2)) AS rmse, 100 * avg(abs(error / nullif(actual, 0))) AS mape

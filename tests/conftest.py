@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable
+from contextlib import chdir
 from functools import cache
 
 import pandas as pd
@@ -13,14 +14,15 @@ from tests.support import TABLES, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        }
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster that does not have it.
+    with chdir(tmp_path_factory.mktemp("cluster")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

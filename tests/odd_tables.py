@@ -15,10 +15,10 @@ _random = random.Random(7)
 
 
 def _series(store: int, dept: int, weeks, level: float) -> list[tuple]:
-    return [
-        (store, dept, friday(week), round(level * (1 + math.sin(week / 8) / 4 + _random.random() / 9), 2), week % 13 == 0)
-        for week in weeks
-    ]
+    def amount(week: int) -> float:
+        return round(level * (1 + math.sin(week / 8) / 4 + _random.random() / 9), 2)
+
+    return [(store, dept, friday(week), amount(week), week % 13 == 0) for week in weeks]
 
 
 def _at(hours: int) -> datetime:
@@ -60,7 +60,8 @@ def _store_features() -> list[tuple]:
 
 
 def _loan_applications() -> list[tuple]:
-    statuses = [" Approved", "APPROVED\t", f"approved{NO_BREAK_SPACE}", "Approved", f"{WIDE_SPACE}Not Approved", None, " "]
+    approvals = [" Approved", "APPROVED\t", f"approved{NO_BREAK_SPACE}", "Approved"]
+    statuses = [*approvals, f"{WIDE_SPACE}Not Approved", None, " "]
     rows = [
         (
             loan_id,
@@ -94,7 +95,7 @@ def _movie_ratings() -> list[tuple]:
         *rows,
         *rows[:6],
         *((user, 3, 4.0, _at(5)) for user in range(50, 64)),
-        *((user, movie, rating * scale, _at(9)) for user, scale in ((70, 1), (71, 2)) for movie, rating in ((4, 1), (5, 2))),
+        *((*cell, _at(9)) for cell in [(70, 4, 1.0), (70, 5, 2.0), (71, 4, 2.0), (71, 5, 4.0)]),
         *((1, 40, rating, _at(1)) for rating in (None, NAN, INF, 0.0, -1.0)),
         (80, 99, 5.0, _at(2100)),
         (81, 7, 2.0, _at(2100 - 168)),
@@ -109,7 +110,8 @@ _CSV_TEXTS = [
     f"{_HEADER}\n1,2,2020-01-03,10.5,TRUE\n\n1,2,2020-01-03,10.5,TRUE\n{_HEADER}\n1,2,2020-02-29,-3,false",
     f'{BYTE_ORDER_MARK}, Date, Store,Dept,Note,IsHoliday,Weekly_Sales\r0,"2020-01-10",7,8,"a, ""b""",True,NA\r'
     '1,2020-01-17,7,8,"",False,\r',
-    f"\r\n{_HEADER}\r\n1,2,2020-02-30,1,true\r\n1,2,2020-1-3,1,true\r\n1, 2,2020-01-03,1,true\r\n1,2,2020-01-03,1e3,true\r\n"
+    f"\r\n{_HEADER}\r\n1,2,2020-02-30,1,true\r\n1,2,2020-1-3,1,true\r\n1, 2,2020-01-03,1,true\r\n"
+    "1,2,2020-01-03,1e3,true\r\n"
     f"1,2,2020-01-03,1.,true\r\n-1,2,2020-01-03,1,true\r\n{'9' * 19},2,2020-01-03,1,true\r\n1,2,2020-01-03,1,yes\r\n"
     f"1,2\r\n1,2,2020-01-03,1,true,\r\n \r\n{'9' * 18},002,2020-01-03,0.25,tRuE\r\n",
     "store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2020-01-03,1,true\n",
@@ -157,7 +159,11 @@ ROWS = {
     "movie_ratings": _movie_ratings(),
     "movies": [(1, None), (2, ' A, "B" '), *((movie, f"Film {movie % 9} {EMOJI}") for movie in range(6, 45))],
     "exam_results": [
-        *((result_id, result_id % 12 / 2, min(100, 9 * (result_id % 12) + _random.randrange(9))) for result_id in range(47)),
-        *((100 + index, *pair) for index, pair in enumerate([(None, 50), (NAN, 50), (INF, 9), (2.0, None), (None, None)])),
+        *((index, index % 12 / 2, min(100, 9 * (index % 12) + _random.randrange(9))) for index in range(47)),
+        (100, None, 50),
+        (101, NAN, 50),
+        (102, INF, 9),
+        (103, 2.0, None),
+        (104, None, None),
     ],
 }

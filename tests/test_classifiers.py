@@ -53,7 +53,11 @@ def test_weighted_logistic_regression_finds_the_minimiser(run, request, folder):
 
 @pytest.mark.parametrize(
     ("query", "test_area", "training_accuracy"),
-    [(models.loan_logistic_smote, 0.9, 0.8), (models.loan_tree_smote, 0.7, 0.97), (models.loan_tree_weighted, 0.7, 0.97)],
+    [
+        (models.loan_logistic_smote, 0.9, 0.8),
+        (models.loan_tree_smote, 0.7, 0.97),
+        (models.loan_tree_weighted, 0.7, 0.97),
+    ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_held_out_accuracy(run, medium_dir, query, test_area, training_accuracy):
@@ -84,7 +88,7 @@ def test_the_comparison_agrees_with_its_published_tables(spark, run, medium_dir,
     assert sorted(result.model) == ["LogReg+ClassWeight", "LogReg+SMOTE", "Tree+ClassWeight", "Tree+SMOTE"]
     for row in result.itertuples():
         assert row.tn + row.fp + row.fn + row.tp == row.test_rows == math.ceil(decided / 5) == decided - row.train_rows
-        assert reports.loc[row.model, "1"].tolist() == pytest.approx([row.precision, row.recall, row.f1, row.fn + row.tp])
+        np.testing.assert_allclose(reports.loc[row.model, "1"], [row.precision, row.recall, row.f1, row.fn + row.tp])
         assert row.roc_auc > (0.9 if "LogReg" in row.model else 0.7)
         assert row.cv_macro_f1 > 0.7
         for points in (published(spark, tmp_path, "roc_points"), run(models.loan_model_roc_curves, medium_dir)):

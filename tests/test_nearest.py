@@ -33,8 +33,8 @@ def scattered_points(count: int, seed: int = 0) -> np.ndarray:
 def brute_force(points: np.ndarray, count: int) -> pd.DataFrame:
     rows = []
     for index, point in enumerate(points):
-        differences = points - point
-        squares = (differences[:, :NUMERIC_AXES] ** 2).sum(axis=1) + 2 * (differences[:, NUMERIC_AXES:] != 0).sum(axis=1)
+        numbers, codes = np.hsplit(points - point, [NUMERIC_AXES])
+        squares = (numbers**2).sum(axis=1) + 2 * (codes != 0).sum(axis=1)
         others = sorted((round(square**0.5, 9), other) for other, square in enumerate(squares) if other != index)
         rows += [(index, rank, other, distance) for rank, (distance, other) in enumerate(others[:count], start=1)]
     return pd.DataFrame(rows, columns=["id", "rank", "neighbor_id", "distance"])
@@ -52,7 +52,8 @@ def search(frame, points: np.ndarray, **options) -> pd.DataFrame:
 )
 def test_exact_search_equals_brute_force(frame, as_on_a_cluster, count, options):
     points = scattered_points(count)
-    pd.testing.assert_frame_equal(search(frame, points, **options), brute_force(points, 5), check_dtype=False, atol=1e-8)
+    found = search(frame, points, **options)
+    pd.testing.assert_frame_equal(found, brute_force(points, 5), check_dtype=False, atol=1e-8)
 
 
 def test_slack_bounds_the_error_at_every_rank(frame):
@@ -104,13 +105,14 @@ def test_synthetic_rows_lie_between_true_neighbors_and_balance_the_classes(spark
     entries = duckdb_frame(data_dir, LOAN_FEATURE_VECTORS_SQL)
     vectors = entries.pivot(index="loan_id", columns="position", values="feature_value")
     assert 2 * sum(row.label for row in balanced) == len(balanced)
-    np.testing.assert_allclose([row.features.toArray() for row in balanced if row.sample_no], between(vectors), atol=1e-9)
+    synthetic_vectors = [row.features.toArray() for row in balanced if row.sample_no]
+    np.testing.assert_allclose(synthetic_vectors, between(vectors), atol=1e-9)
 
 
 def test_oversampling_ignores_storage_order(run, odd_dir, tmp_path):
     reordered = write_tables(tmp_path, loan_applications=reversed(odd_tables.ROWS["loan_applications"]))
-    first, second = (run(loan_smote_rows, folder).sort_values("sample_no", ignore_index=True) for folder in (odd_dir, reordered))
-    pd.testing.assert_frame_equal(first, second)
+    first, second = (run(loan_smote_rows, folder).set_index("sample_no") for folder in (odd_dir, reordered))
+    pd.testing.assert_frame_equal(first.sort_index(), second.sort_index())
 
 
 def test_a_single_minority_row_is_not_oversampled(run, tmp_path):

@@ -12,7 +12,7 @@ from tests.support import physical_plan
 
 def shuffles(plan: str) -> list[str]:
     """The keys of each shuffle, from the last to the first."""
-    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"\bExchange \w+\(?(.*?)(?:, \d+\))?, [A-Z_]+, \[", plan)]
+    return re.findall(r"\bExchange \w+\(?(.*?)(?:, \d+\))?, [A-Z_]+, \[", re.sub(r"#\d+L?", "", plan))
 
 
 @pytest.mark.parametrize(
@@ -39,7 +39,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     assert "EqualTo(dept_id" in physical_plan(structure.longest_series_history(spark, small_dir))
     assert "is_holiday" not in physical_plan(features.lag_features(spark, small_dir))
-    assert "struct<loan_id:bigint,credit_score:int,loan_status:string>" in physical_plan(credit_rule_report(spark, small_dir))
+    read_schema = "struct<loan_id:bigint,credit_score:int,loan_status:string>"
+    assert read_schema in physical_plan(credit_rule_report(spark, small_dir))
 
 
 def test_a_random_split_moves_no_rows(spark, small_dir):

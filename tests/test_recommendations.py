@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tablecast.operators.similarity import SimilaritySearch
+from tablecast.operators.recommend import recommend_movies, score_movies, top_unseen
+from tablecast.operators.similarity import SimilaritySearch, UserVectors
 from tablecast.plans.movies import sql
 from tablecast.plans.movies.matrix import load_kept
 from tablecast.plans.movies.neighbors import SIMILARITY_SLACK, NeighborIndex, user_top_neighbors_approx
@@ -17,7 +18,7 @@ from tablecast.plans.movies.recommendations import (
 )
 from tablecast.runtime import materialize
 from tablecast.sources.catalog import MOVIE_RATINGS
-from tests.support import assert_matches_sql, duckdb_frame, published, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_table, duckdb_frame, published, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def skewed_dir(tmp_path_factory) -> str:
         hits = [movie for movie, share in enumerate([0.9, 0.4, 0.3, 0.2, 0.2]) if generator.random() < share]
         cells += [(user, movie) for movie in hits + generator.sample(range(5, 150), generator.choice([0, 0, 1, 2, 6]))]
     start = datetime(2024, 1, 1)
-    rows = [(*cell, generator.choice([1.0, 3.5, 4.0, 5.0]), start + timedelta(generator.randrange(300))) for cell in cells]
+    rows = [(*cell, generator.choice([1, 3.5, 4, 5]), start + timedelta(generator.randrange(300))) for cell in cells]
     return write_tables(tmp_path_factory.mktemp("skewed"), movie_ratings=rows)
 
 
@@ -46,23 +47,41 @@ def worked_example(tmp_path) -> tuple[str, str]:
 )
 def test_bounding_the_hits_loses_no_pair(spark, request, as_on_a_cluster, folder, max_list_raters):
     data_dir = request.getfixturevalue(folder)
-    search = SimilaritySearch(load_kept(spark, data_dir), max_list_raters=max_list_raters, max_task_ratings=9)
+    vectors = UserVectors.of(load_kept(spark, data_dir), max_list_raters)
+    search = SimilaritySearch(vectors, vectors, max_task_ratings=9)
     assert_matches_sql(search.top_neighbors(), data_dir, sql.USER_TOP_NEIGHBORS_SQL)
     pairs = search.pairs_from(0.5).withColumnRenamed("neighbor_id", "other_id")
     assert_matches_sql(pairs, data_dir, sql.SIMILAR_USER_PAIRS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["skewed_dir", "small_dir"])
+def test_looking_up_a_prolific_neighbor_changes_no_recommendation(spark, request, folder):
+    kept = load_kept(spark, request.getfixturevalue(folder))
+    neighbors = materialize(SimilaritySearch.among(kept).top_neighbors(count=40))
+    shortened = recommend_movies(neighbors, kept, max_copied_ratings=20, favorites=16)
+    assert_same_table(shortened.toArrow(), top_unseen(score_movies(neighbors, kept)).toArrow())
+
+
+def test_a_search_among_some_users_on_behalf_of_others(spark, skewed_dir):
+    vectors = UserVectors.of(load_kept(spark, skewed_dir), max_list_raters=30)
+    seekers, partners = (vectors.only(spark.range(0, 400, step).toDF("user_id")) for step in (2, 3))
+    restricted = sql.USER_TOP_NEIGHBORS_SQL.replace("FROM pairs", "FROM pairs WHERE user_id % 2 + neighbor_id % 3 = 0")
+    assert_matches_sql(SimilaritySearch(seekers, partners).top_neighbors(), skewed_dir, restricted)
+
+
 def test_a_movie_with_billions_of_rater_pairs(spark):
     """Everyone rated movie 0, and each run of twelve users shares one more movie."""
-    ratings = spark.range(60_000).selectExpr("id AS user_id", "explode(array(0L, 1 + id div 12)) AS movie_id", "4D AS rating")
-    neighbors = SimilaritySearch(materialize(ratings)).top_neighbors()
+    movies = "explode(array(0L, 1 + id div 12)) AS movie_id"
+    ratings = spark.range(60_000).selectExpr("id AS user_id", movies, "4D AS rating")
+    neighbors = SimilaritySearch.among(materialize(ratings)).top_neighbors()
     in_own_run = F.expr("user_id div 12 = neighbor_id div 12 AND shared_movies = 2")
     assert rows_of(neighbors.groupBy(in_own_run).count()) == [(True, 600_000)]
 
 
 def test_slack_bounds_what_is_missed(spark, skewed_dir):
     exact = duckdb_frame(skewed_dir, sql.USER_TOP_NEIGHBORS_SQL)
-    found = SimilaritySearch(load_kept(spark, skewed_dir), max_list_raters=30).top_neighbors(slack=SIMILARITY_SLACK)
+    vectors = UserVectors.of(load_kept(spark, skewed_dir), max_list_raters=30)
+    found = SimilaritySearch(vectors, vectors).top_neighbors(slack=SIMILARITY_SLACK)
     both = exact.merge(found.toPandas(), on=["user_id", "rank"], suffixes=("_exact", ""))
     assert len(both) == len(exact)
     assert (both.similarity_exact / both.similarity).between(1 - 1e-8, 1 + SIMILARITY_SLACK + 1e-8).all()

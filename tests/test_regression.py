@@ -29,10 +29,13 @@ def test_predictions_and_report_come_from_exactly_the_training_rows(run, request
         errors = test.exam_scores - curve(test.study_hours)
         mse = (errors**2).mean()
         scores = errors.abs().mean(), mse, mse**0.5, 1 - mse / test.exam_scores.var(ddof=0)
-        np.testing.assert_allclose(report.loc[model], [len(train), len(test), *[*curve.coef, 0][:3], *scores], atol=1e-8)
+        coefficients = np.pad(curve.coef, (0, 2 - degree))
+        np.testing.assert_allclose(report.loc[model], [len(train), len(test), *coefficients, *scores], atol=1e-8)
 
 
-@pytest.mark.parametrize(("hours", "models"), [([0.1], []), ([0.1, 0.7], ["linear"]), ([0, 1, 13], ["linear", "quadratic"])])
+@pytest.mark.parametrize(
+    ("hours", "models"), [([0.1], []), ([0.1, 0.7], ["linear"]), ([0, 1, 13], ["linear", "quadratic"])]
+)
 def test_a_model_needs_enough_distinct_hours(run, tmp_path, hours, models):
     data_dir = write_tables(tmp_path, exam_results=[(index, value, 50) for index, value in enumerate(hours * 7)])
     fits = run(exam_least_squares, data_dir)

@@ -37,8 +37,9 @@ def test_loading_a_folder_as_it_fills(spark, tmp_path):
 def test_forecasts_survive_the_csv_at_full_precision_and_a_rerun_replaces_them(spark, frame, tmp_path):
     amounts = [0.1 + 0.2, -1e-300, 123456789012.345678, None]
     rows = [(10 - index, 1, friday(index), amount) for index, amount in enumerate(amounts)]
+    schema = "store_id BIGINT, dept_id BIGINT, week_date DATE, weekly_sales DOUBLE"
     for written in (rows, rows[:1]):
-        write_forecast_csv(frame("store_id BIGINT, dept_id BIGINT, week_date DATE, weekly_sales DOUBLE", written), str(tmp_path))
+        write_forecast_csv(frame(schema, written), str(tmp_path))
         [folder] = current_folders(spark, str(tmp_path))
         assert rows_of(read_forecast_csv(spark, folder)) == written[::-1]
 
@@ -46,7 +47,8 @@ def test_forecasts_survive_the_csv_at_full_precision_and_a_rerun_replaces_them(s
 def test_validation_lists_the_failing_keys(spark, odd_dir, tmp_path):
     run_input_validation(spark, SalesPaths.in_folder(odd_dir), str(tmp_path))
     failures = published(spark, tmp_path, "failing_keys")
-    assert set(failures.check_name[failures.store_id == 77]) == {"not_friday", "unknown_store", "no_covariates", "no_history"}
+    failed_checks = set(failures.check_name[failures.store_id == 77])
+    assert failed_checks == {"not_friday", "unknown_store", "no_covariates", "no_history"}
 
 
 def test_reports_in_any_batches_and_order_give_the_same_tables(spark, odd_dir, tmp_path):

@@ -55,9 +55,8 @@ def test_exponential_averages_of_long_series_follow_the_recurrence(panel_of):
 def test_an_amount_reaches_only_later_model_features_of_its_own_series(panel_of):
     values = [float(week * week % 37) for week in range(70)]
     edited = [*values[:60], 1e6, *values[61:]]
-    before, after = (
-        in_order(series.add_series_features(panel_of(first, values), PANEL, change_delay=1)) for first in (values, edited)
-    )
+    before = in_order(series.add_series_features(panel_of(values, values), PANEL, change_delay=1))
+    after = in_order(series.add_series_features(panel_of(edited, values), PANEL, change_delay=1))
     differs = (before.fillna(0) != after.fillna(0))[list(SERIES_FEATURES)].any(axis=1)
     assert list(differs[differs].index) == list(range(61, 70))
 
@@ -66,7 +65,8 @@ def test_a_state_gives_the_features_of_the_next_row(panel_of):
     generator = random.Random(4)
     histories = [[generator.choice([0, 5, 80.5, -3]) for _ in range(length)] for length in (1, 2, 13, 52, 90)]
     from_state = add_state_features(series_state(panel_of(*histories), PANEL))
-    from_windows = series.add_series_features(panel_of(*([*values, None] for values in histories)), PANEL, change_delay=1)
+    with_next_row = panel_of(*([*values, None] for values in histories))
+    from_windows = series.add_series_features(with_next_row, PANEL, change_delay=1)
     columns = ["series", *SERIES_FEATURES]
     assert_same_table(from_state.select(columns).toArrow(), from_windows.where("y IS NULL").select(columns).toArrow())
 

@@ -50,7 +50,8 @@ def test_text_that_is_no_date_fails_the_job(spark, tmp_path):
 
 
 def test_inferred_types_decide_the_feature_roles(spark, tmp_path):
-    path = write(tmp_path / "any.csv", ",Loan_ID,ID, income,flag,town,Unnamed: 0,y\n0,1,5,NA,TRUE,x,0,1\n1,2,6,2.5,FALSE,,1,0\n")
+    text = ",Loan_ID,ID, income,flag,town,Unnamed: 0,y\n0,1,5,NA,TRUE,x,0,1\n1,2,6,2.5,FALSE,,1,0\n"
+    path = write(tmp_path / "any.csv", text)
     assert feature_columns(scan(spark, path, infer_types=True), exclude=["y"]) == (("ID", " income"), ("flag", "town"))
 
 

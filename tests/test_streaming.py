@@ -74,8 +74,8 @@ def test_a_week_disappears_when_its_only_amount_is_withdrawn(spark, odd_dir, tmp
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, odd_dir, tmp_path):
-    sizes = []
-    catch_up(replay(spark, catalog.EXAM_RESULTS, odd_dir), str(tmp_path), "append", lambda batch: sizes.append(batch.count()))
+    sizes, stream = [], replay(spark, catalog.EXAM_RESULTS, odd_dir)
+    catch_up(stream, str(tmp_path), "append", lambda batch: sizes.append(batch.count()))
     assert len(sizes) == 3 and sum(sizes) == len(odd_tables.ROWS["exam_results"])
 
 
@@ -89,7 +89,7 @@ def test_streamed_scores_equal_batch_scores(run, odd_dir):
     assert_equals_batch_scores(run(stream_loan_scoring, odd_dir), run(loan_logistic_weighted, odd_dir))
 
 
-def test_scoring_resumes_with_the_same_model_and_scores_each_application_once(spark, run, odd_dir, small_dir, tmp_path, deliver):
+def test_scoring_resumes_with_the_same_model_and_repeats_no_score(spark, run, odd_dir, small_dir, tmp_path, deliver):
     table = catalog.LOAN_APPLICATIONS
     first, second = shuffled_halves(table)
     for training_dir, arrivals in ((odd_dir, first), (small_dir, second + first)):
