@@ -11,7 +11,7 @@ from tablecast.functions.sqltext import quoted
 from tablecast.functions.text import binary_code, normalize_label
 from tablecast.operators.joins import attach
 from tablecast.operators.ordering import number_rows
-from tablecast.runtime import small_table
+from tablecast.runtime import materialize_lookup, small_table
 
 # The two-word vocabularies that mark a yes-or-no target, each as (positive, negative).
 TARGET_VOCABULARIES = (("y", "n"), ("yes", "no"), ("approve", "reject"), ("approved", "not approved"))
@@ -68,7 +68,7 @@ class Vocabulary:
         codes = numbered.join(F.broadcast(starts), "column_name").selectExpr(
             "column_name", "category", "int(number - start) AS code", "occurrences"
         )
-        return cls.from_codes(codes, columns)
+        return cls.from_codes(materialize_lookup(codes), columns)
 
     @classmethod
     def from_codes(cls, codes: DataFrame, columns: Sequence[str]) -> Self:
@@ -103,11 +103,13 @@ class Vocabulary:
         """For each ``column: output``, add the column's code; null and unseen values get null."""
         if self.inline is not None:
             return rows.withColumns({output: self._inline_code(name) for name, output in outputs.items()})
+        encoded = rows
         for name, output in outputs.items():
             codes = self.codes.where(F.col("column_name") == name).selectExpr("category AS _category", "code AS _code")
-            joined = attach(rows.withColumn("_category", F.col(quoted(name)).cast("string")), codes, ["_category"])
-            rows = joined.withColumn(output, F.col("_code")).drop("_category", "_code")
-        return rows
+            category = F.col(quoted(name)).cast("string").alias("_category")
+            joined = attach(encoded.select("*", category), codes, ["_category"], source=rows.select(category))
+            encoded = joined.withColumn(output, F.col("_code")).drop("_category", "_code")
+        return encoded
 
     def _inline_code(self, name: str) -> Column:
         categories = F.lit(self.inline[name]).cast("array<string>")

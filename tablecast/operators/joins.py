@@ -16,20 +16,29 @@ _SALT = "_salt"
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    source: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row, or a few, per key. ``how`` is left, inner, left_semi or left_anti.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, the rows of each hot key are spread
-    over all shuffle partitions and its lookup rows are repeated there. Adaptive execution alone does not do this
-    when the lookup is an aggregate on the same keys. Finding the hot keys reads the keys of ``rows`` once more.
+    over all shuffle partitions and its lookup rows are repeated there. Adaptive execution splits hot keys in a plain
+    join of two stored tables, but not when one side is an aggregate on the join keys.
+
+    Hot keys are found in a sample of ``rows``, or of their ``source`` table where they are costly to compute twice.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*(F.col(quoted(key)).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = _frequent_values(rows.select(key_hash.alias("value")), hot_key_rows)
+    hot_hashes = _frequent_values((rows if source is None else source).select(key_hash.alias("value")), hot_key_rows)
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 

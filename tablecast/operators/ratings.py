@@ -61,7 +61,8 @@ def indexed_matrix(ratings: DataFrame) -> DataFrame:
         lambda: number_rows(users, ["user_id"], "row_no"),
         lambda: number_rows(ratings.select("movie_id").distinct(), ["movie_id"], "column_no"),
     )
-    indexed = attach(attach(kept_ratings(ratings), rows, ["user_id"], "inner"), columns, ["movie_id"], "inner")
+    indexed = attach(kept_ratings(ratings), rows, ["user_id"], "inner", source=ratings)
+    indexed = attach(indexed, columns, ["movie_id"], "inner", source=ratings)
     return indexed.select(*CELL, "row_no", "column_no", "rating", "watched")
 
 

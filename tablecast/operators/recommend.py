@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tablecast.functions.numeric import for_ranking, ratio_or_zero
 from tablecast.operators.joins import attach
 from tablecast.operators.ordering import RANGE, OrderedGroups, top_per_group
-from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked, user_profiles
-from tablecast.runtime import materialize
+from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked
+from tablecast.runtime import materialize, materialize_lookup
 
 LIST_LENGTH = 10
 HELD_OUT_ONE_IN = 5
@@ -57,7 +57,8 @@ def recommend_movies(
     so it can make the list only if it is among the neighbour's ``favorites``. Those are entered as candidates, and
     the neighbour's votes are then looked up for the candidates.
     """
-    avid = materialize(user_profiles(kept).where(f"watched > {favorites - length}").select("user_id", "watched"))
+    counts = kept.groupBy("user_id").agg(F.count("*").alias("watched"))
+    avid = materialize_lookup(counts.where(f"watched > {favorites - length}"))
     prolific = avid.where(f"watched > {max_copied_ratings}")
     if prolific.isEmpty():
         return top_unseen(score_movies(neighbors, kept), length)
@@ -82,7 +83,7 @@ def top_unseen(scores: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 def with_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     """Add titles. Movies outside the catalogue drop out and leave a gap in the ranks."""
-    return attach(recommendations, movies, ["movie_id"], "inner").select(*recommendations.columns, "title")
+    return recommendations.join(movies, "movie_id").select(*recommendations.columns, "title")
 
 
 def with_crowd_prediction(kept: DataFrame, threshold: float = LIKED_RATING) -> DataFrame:

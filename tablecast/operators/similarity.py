@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
 from tablecast.operators.joins import attach
 from tablecast.operators.ordering import top_per_group
-from tablecast.operators.ratings import user_profiles
+from tablecast.operators.ratings import CELL, user_profiles
 from tablecast.operators.shortlist import OWN_COLUMNS, RATER_LISTS, SHORTLIST_SCHEMA, Goal, shortlist_partners
-from tablecast.runtime import materialize, shuffle_partitions
+from tablecast.runtime import materialize, materialize_lookup, shuffle_partitions
 
 NEIGHBORS = 10
 MAX_LIST_RATERS = 512
@@ -34,12 +34,6 @@ WEIGHT_BANDS = 16
 _PAIR = ["user_id", "neighbor_id"]
 
 
-def unit_weights(kept: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, weight, watched)``: the rating vectors scaled to unit length."""
-    scaled = attach(kept, user_profiles(kept), ["user_id"], "inner")
-    return scaled.selectExpr("user_id", "movie_id", "rating / norm AS weight", "watched")
-
-
 def rank_neighbors(pairs: DataFrame, count: int = NEIGHBORS) -> DataFrame:
     """Each user's best pairs as ``(user_id, rank, neighbor_id, shared_movies, similarity)``; ties to the smaller id."""
     ranked = top_per_group(pairs, ["user_id"], [for_ranking("similarity").desc(), "neighbor_id"], count)
@@ -48,10 +42,12 @@ def rank_neighbors(pairs: DataFrame, count: int = NEIGHBORS) -> DataFrame:
 
 def neighbors_of_user(kept: DataFrame, user_id: int, count: int = NEIGHBORS) -> DataFrame:
     """The most similar users of one user. Each rating meets at most one of theirs, so the work is linear."""
-    own = unit_weights(kept.where(F.col("user_id") == user_id))
+    own = kept.where(F.col("user_id") == user_id)
+    own_norm = own.selectExpr("sqrt(sum(rating * rating))").first()[0]
     others = kept.where(F.col("user_id") != user_id).withColumnRenamed("user_id", "neighbor_id")
+    weights = materialize_lookup(own.select(*CELL, (F.col("rating") / own_norm).alias("weight")))
     products = (
-        others.join(own, "movie_id")
+        attach(others, weights, ["movie_id"], "inner")
         .groupBy(_PAIR)
         .agg(F.count("*").alias("shared_movies"), F.expr("sum(weight * rating) AS product"))
     )
@@ -63,8 +59,8 @@ def neighbors_of_user(kept: DataFrame, user_id: int, count: int = NEIGHBORS) ->
 class UserVectors:
     """Unit-length rating vectors, prepared for searching.
 
-    ``weights`` has all ratings, with ``is_hit`` and the user's ``hit_norm``. ``hits`` repeats the ratings of hit
-    movies with their prefixes, and is None if no movie is a hit.
+    ``weights`` has all ratings, with ``is_hit`` and with ``hit_norm``, the length of the user's vector over hits
+    alone. ``hits`` repeats the ratings of hit movies with their prefixes, and is None if no movie is a hit.
     """
 
     weights: DataFrame
@@ -74,34 +70,38 @@ class UserVectors:
     def of(cls, kept: DataFrame, max_list_raters: int = MAX_LIST_RATERS) -> Self:
         """``kept`` has one positive rating per user and movie. It is read repeatedly and is best materialized."""
         popularity = kept.groupBy("movie_id").agg(F.count("*").alias("raters"))
-        hit_movies = materialize(popularity.where(F.col("raters") > max_list_raters))
-        if hit_movies.isEmpty():
-            return cls(unit_weights(kept).selectExpr("*", "false AS is_hit", "0D AS hit_norm"), hits=None)
-
-        weights = materialize(attach(unit_weights(kept), hit_movies, ["movie_id"]))
-        weights = weights.withColumn("is_hit", F.expr("raters IS NOT NULL"))
-        hits = materialize(_with_prefixes(weights.where("is_hit")))
-        hit_norms = hits.where("prefix_hash IS NULL").select("user_id", "hit_norm")
-        return cls(weights.join(hit_norms, "user_id", "left").fillna({"hit_norm": 0.0}), hits)
+        hit_movies = materialize_lookup(popularity.where(F.col("raters") > max_list_raters))
+        ratings = attach(kept, hit_movies, ["movie_id"]).withColumn("is_hit", F.expr("raters IS NOT NULL"))
+        users = ratings.groupBy("user_id").agg(
+            F.count("*").alias("watched"),
+            F.expr("sqrt(sum(rating * rating)) AS norm"),
+            F.expr("sqrt(sum(IF(is_hit, rating * rating, 0)) / sum(rating * rating)) AS hit_norm"),
+        )
+        scaled = attach(ratings, users, ["user_id"], "inner", source=kept).withColumn("weight", F.expr("rating / norm"))
+        weights = materialize(scaled.select(*CELL, "weight", "watched", "raters", "is_hit", "hit_norm"))
+        return cls(weights, None if hit_movies.isEmpty() else materialize(_with_prefixes(weights.where("is_hit"))))
 
     def only(self, users: DataFrame) -> Self:
         """The vectors of the users in a table of ``user_id``."""
-        hits = None if self.hits is None else self.hits.join(users, "user_id", "left_semi")
-        return replace(self, weights=self.weights.join(users, "user_id", "left_semi"), hits=hits)
+        return self._filtered(users, "left_semi")
+
+    def without(self, users: DataFrame) -> Self:
+        """The vectors of all other users."""
+        return self._filtered(users, "left_anti")
+
+    def _filtered(self, users: DataFrame, how: str) -> Self:
+        hits = None if self.hits is None else self.hits.join(users, "user_id", how)
+        return replace(self, weights=self.weights.join(users, "user_id", how), hits=hits)
 
 
 def _with_prefixes(hit_weights: DataFrame) -> DataFrame:
-    """Add the norm of a user's weights on all hits, and the norm and a hash of those on more popular hits."""
+    """Add the norm and a hash of each user's weights on the hits that are more popular than the row's."""
     by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
     prefix = by_popularity.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    squares = F.expr("sum(weight * weight)")
     return hit_weights.select(
-        "user_id",
-        "movie_id",
+        *CELL,
         "weight",
-        F.sqrt(squares.over(whole)).alias("hit_norm"),
-        F.sqrt(F.coalesce(squares.over(prefix), F.lit(0.0))).alias("prefix_norm"),
+        F.sqrt(F.coalesce(F.expr("sum(weight * weight)").over(prefix), F.lit(0.0))).alias("prefix_norm"),
         F.bit_xor(F.xxhash64("movie_id", "weight")).over(prefix).alias("prefix_hash"),
     )
 

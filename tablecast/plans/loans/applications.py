@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tablecast.functions.sqltext import quoted
 from tablecast.functions.text import binary_code, normalize_label
@@ -28,6 +27,7 @@ LOAN_FEATURES = FeatureColumns(
     categorical=("education", "self_employed", "has_cosigner", "loan_purpose"),
 )
 TARGET_CANDIDATES = (TARGET, "self_employed", "has_cosigner", "education", "loan_purpose")
+_ADDED_COLUMNS = (LOAN_ID, "label", "split", "fold")
 
 
 def with_label(rows: DataFrame, target: str = TARGET, decisions: tuple[str, str] = DECISIONS) -> DataFrame:
@@ -70,25 +70,24 @@ def read_applications(
         raise MissingColumnError(f"{path} has no target column {target!r}; it has {headers}")
     standard = {header: name for name, header in LOAN_APPLICATIONS.match(headers).items()}
     if len(standard) == len(headers) == len(LOAN_APPLICATIONS.columns):
-        rows, target = LOAN_APPLICATIONS.read(spark, path), standard[matches[0]]
+        rows, target = LOAN_APPLICATIONS.read(spark, path).distinct(), standard[matches[0]]
     else:
-        rows, target = scan(spark, path, infer_types=True), matches[0]
-
-    columns = feature_columns(rows, exclude=[target])
-    rows = _with_loan_id(rows).select(LOAN_ID, *map(quoted, (target, *columns.numeric, *columns.categorical)))
+        rows, target = _numbered(scan(spark, path, infer_types=True)), _free_name(matches[0])
     labelled = with_label(rows, target, decisions) if decisions else _with_inferred_label(rows, target)
-    return materialize(labelled), columns
-
-
-def _with_loan_id(rows: DataFrame) -> DataFrame:
-    """Give each application a unique BIGINT id: its own, its rank among text ids, or else its place in the input."""
-    id_column = next((name for name in ID_COLUMNS if name in rows.columns), None)
-    if id_column is None:
-        return materialize(rows.withColumn(LOAN_ID, F.monotonically_increasing_id()))
-    rows = rows.distinct().withColumnRenamed(id_column, "_given_id")
-    if isinstance(rows.schema["_given_id"].dataType, IntegralType):
-        return rows.withColumn(LOAN_ID, F.col("_given_id").cast("bigint"))
-    return number_rows(rows, ["_given_id"], LOAN_ID)
+    return materialize(labelled), feature_columns(rows, exclude=[target])
+
+
+def _free_name(header: str) -> str:
+    """A header, changed if the jobs add a column of that name."""
+    return f"{header}_input" if header.lower() in _ADDED_COLUMNS else header
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Replace any ids by a unique ``loan_id``. Equal rows count as one application only if they carry an id."""
+    ids = [name for name in rows.columns if name in ID_COLUMNS]
+    numbered = number_rows(rows.distinct() if ids else rows, [*ids, *map(quoted, rows.columns)], "_number")
+    details = [F.col(quoted(name)).alias(_free_name(name)) for name in rows.columns if name not in ids]
+    return numbered.select(F.col("_number").alias(LOAN_ID), *details)
 
 
 def _with_inferred_label(rows: DataFrame, target: str) -> DataFrame:

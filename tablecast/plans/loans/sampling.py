@@ -13,7 +13,7 @@ from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.store import publish
 
 # An approximate neighbour is at most 1 + this times as far as the true one; in practice nearly all are the true ones.
-NEIGHBOR_SLACK = 1.0
+NEIGHBOR_SLACK = 0.25
 
 
 def loan_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

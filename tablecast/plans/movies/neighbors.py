@@ -7,7 +7,7 @@ from tablecast.operators.joins import attach
 from tablecast.operators.ratings import CELL, kept_ratings
 from tablecast.operators.similarity import SimilaritySearch, UserVectors, rank_neighbors
 from tablecast.plans.movies.matrix import load_kept, read_ratings
-from tablecast.runtime import materialize, run_concurrently, work_folder
+from tablecast.runtime import materialize, materialize_lookup, run_concurrently, work_folder
 from tablecast.sources.catalog import MOVIE_RATINGS
 from tablecast.sources.store import DELETED, StoredTable
 
@@ -39,11 +39,11 @@ class NeighborIndex:
         """
         stored = self.ratings.read()
         rivals = stored.join(arrivals.select(*CELL).distinct(), list(CELL), "left_semi")
-        new_cells = materialize(kept_ratings(rivals.unionByName(arrivals)).subtract(rivals))
+        new_cells = materialize_lookup(kept_ratings(rivals.unionByName(arrivals)).subtract(rivals))
         kept = materialize(stored.join(new_cells, list(CELL), "left_anti").unionByName(new_cells))
 
         old = self.neighbors.read()
-        new = _updated_lists(old, kept, materialize(new_cells.select("user_id").distinct()))
+        new = _updated_lists(old, kept, new_cells.select("user_id").distinct())
         entry = F.struct("neighbor_id", "shared_movies", "similarity")
         places = old.select(*_PLACE, entry.alias("old")).join(new.select(*_PLACE, entry.alias("new")), _PLACE, "full")
         changes = materialize(places.where("NOT old <=> new"))
@@ -64,15 +64,14 @@ def _updated_lists(old: DataFrame, kept: DataFrame, changed: DataFrame) -> DataF
     the stored list and merges the best of the changed users into it; the others are searched anew.
     """
     listing_changed = attach(old, changed.toDF("neighbor_id"), ["neighbor_id"], "left_semi").select("user_id")
-    unsettled = materialize(changed.union(listing_changed).distinct())
-    settled = materialize(kept.select("user_id").distinct().join(unsettled, "user_id", "left_anti"))
+    unsettled = materialize_lookup(changed.union(listing_changed).distinct())
     everyone = UserVectors.of(kept)
     searched, challengers = run_concurrently(
         kept.sparkSession,
         lambda: SimilaritySearch(everyone.only(unsettled), everyone).top_neighbors(),
-        lambda: SimilaritySearch(everyone.only(settled), everyone.only(changed)).top_neighbors(),
+        lambda: SimilaritySearch(everyone.without(unsettled), everyone.only(changed)).top_neighbors(),
     )
-    return rank_neighbors(old.join(settled, "user_id", "left_semi").unionByName(challengers).unionByName(searched))
+    return rank_neighbors(old.join(unsettled, "user_id", "left_anti").unionByName(challengers).unionByName(searched))
 
 
 def run_neighbor_refresh(spark: SparkSession, ratings_path: str, output: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tablecast.operators.encoding import Vocabulary
 from tablecast.operators.joins import attach
 from tablecast.operators.quantiles import approximate_medians, exact_medians
 from tablecast.operators.scaling import Scaler, fill_missing
-from tablecast.plans.sales.panel import KEY, SALES
-from tablecast.runtime import run_concurrently
+from tablecast.plans.sales.panel import KEY, SALES, SalesPaths
+from tablecast.runtime import materialize, run_concurrently
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES
 
 COVARIATES = tuple(name for name, data_type in STORE_FEATURES.columns.items() if data_type == "DOUBLE")
@@ -23,17 +23,21 @@ MARKDOWN = "markdown"
 
 def clean_covariates(covariates: DataFrame) -> DataFrame:
     """Distinct rows with 0 for missing markdowns, the column's median for other missing numbers and a 0/1 flag."""
-    rows = STORE_FEATURES.without_copies(covariates)
+    rows = materialize(STORE_FEATURES.without_copies(covariates))
     numbers = feature_columns(rows, exclude=STORE_FEATURES.key).numeric
     fills = dict.fromkeys(numbers, 0.0) | exact_medians(rows, [name for name in numbers if MARKDOWN not in name])
     return fill_missing(rows, fills).withColumn("is_holiday", F.col("is_holiday").cast("int"))
 
 
-def enrich(rows: DataFrame, cleaned_covariates: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add covariates and store attributes. The two holiday flags get the suffixes ``_x`` (own) and ``_y``."""
+def enrich(rows: DataFrame, cleaned_covariates: DataFrame, stores: DataFrame, history: DataFrame) -> DataFrame:
+    """Add covariates and store attributes. The two holiday flags get the suffixes ``_x`` (own) and ``_y``.
+
+    The raw ``history`` tells which stores are large enough to need spreading over several tasks.
+    """
     own = rows.withColumn("is_holiday", F.col("is_holiday").cast("int")).withColumnRenamed("is_holiday", "is_holiday_x")
     weekly = cleaned_covariates.withColumnRenamed("is_holiday", "is_holiday_y")
-    enriched = attach(attach(own, stores, STORES.key), weekly, STORE_FEATURES.key)
+    enriched = attach(own, stores, STORES.key, source=history)
+    enriched = attach(enriched, weekly, STORE_FEATURES.key, source=history)
     return enriched.select(*dict.fromkeys([*own.columns, *weekly.columns, *stores.columns]))
 
 
@@ -54,23 +58,24 @@ def store_type_report(history: DataFrame, requests: DataFrame, encoded_stores: D
 
 @dataclass(frozen=True)
 class StoreContext:
-    """What the models know about a store and week: cleaned covariates and encoded store attributes."""
+    """The raw history with what the models know about a store and week: cleaned covariates and encoded attributes."""
 
+    history: DataFrame
     covariates: DataFrame
     stores: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, history: DataFrame, covariates_path: str, stores_path: str) -> Self:
-        return cls(
-            *run_concurrently(
-                spark,
-                lambda: clean_covariates(STORE_FEATURES.read(spark, covariates_path)),
-                lambda: encode_store_types(history, STORES.read(spark, stores_path)),
-            )
+    def read(cls, spark: SparkSession, paths: SalesPaths) -> Self:
+        history = SALES_HISTORY.read(spark, paths.history)
+        covariates, stores = run_concurrently(
+            spark,
+            lambda: clean_covariates(STORE_FEATURES.read(spark, paths.covariates)),
+            lambda: encode_store_types(history, STORES.read(spark, paths.stores)),
         )
+        return cls(history, covariates, stores)
 
     def enrich(self, rows: DataFrame) -> DataFrame:
-        return enrich(rows, self.covariates, self.stores.drop("store_type"))
+        return enrich(rows, self.covariates, self.stores.drop("store_type"), self.history)
 
 
 def store_features_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +112,4 @@ def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = FORECAST_REQUESTS.load(spark, data_dir).selectExpr("'request' AS source", "*")
     rows = history.unionByName(requests, allowMissingColumns=True).dropDuplicates(["source", *KEY])
     rows = rows.withColumn(SALES.value, finite(SALES.value))
-    return enrich(rows, store_features_cleaned(spark, data_dir), STORES.load(spark, data_dir))
+    return enrich(rows, store_features_cleaned(spark, data_dir), STORES.load(spark, data_dir), history)

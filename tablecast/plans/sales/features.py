@@ -32,7 +32,7 @@ def add_model_features(enriched: DataFrame) -> DataFrame:
 
 def forecast_state(observed: DataFrame, context: StoreContext) -> DataFrame:
     """The state from which each series is forecast; covariates and flags carry on from its last observation."""
-    return materialize(context.enrich(materialize(series_state(observed, SALES, carry=["is_holiday"]))))
+    return materialize(context.enrich(series_state(observed, SALES, carry=["is_holiday"])))
 
 
 def add_next_model_features(state: DataFrame) -> DataFrame:
@@ -45,9 +45,8 @@ def run_training_table(spark: SparkSession, paths: SalesPaths, output: str) -> D
 
     Scaling is learned from the observed weeks. Missing features stay null, and the scaled ids end in ``_scaled``.
     """
-    history, requests = SALES_HISTORY.read(spark, paths.history), FORECAST_REQUESTS.read(spark, paths.requests)
-    context = StoreContext.read(spark, history, paths.covariates, paths.stores)
-    rows = add_model_features(context.enrich(history_and_future(history, requests)))
+    requests, context = FORECAST_REQUESTS.read(spark, paths.requests), StoreContext.read(spark, paths)
+    rows = add_model_features(context.enrich(history_and_future(context.history, requests)))
     names = [f"{name}_scaled" if name in SERIES else name for name in MODEL_FEATURES]
     features = (f"{source} AS {name}" for source, name in zip(MODEL_FEATURES, names))
     table = materialize(rows.selectExpr(*KEY, "is_future", SALES.value, *features))

@@ -44,8 +44,8 @@ def failing_keys(history: DataFrame, requests: DataFrame, covariates: DataFrame,
         *(F.expr(f"max(is_holiday) FILTER (WHERE side = '{side}') AS {side}_holiday") for side in CHECKS),
     )
     holidays = covariates.selectExpr(*STORE_FEATURES.key, "is_holiday AS covariate_holiday").distinct()
-    keys = attach(keys, stores.selectExpr("store_id", "true AS store_is_listed"), ["store_id"])
-    keys = keys.join(holidays, list(STORE_FEATURES.key), "left")
+    keys = attach(keys, stores.selectExpr("store_id", "true AS store_is_listed"), STORES.key, source=both)
+    keys = attach(keys, holidays, STORE_FEATURES.key, source=both)
     keys = keys.join(history.select(SERIES).distinct().withColumn("has_history", F.lit(True)), SERIES, "left")
 
     outcomes = [

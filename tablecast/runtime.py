@@ -68,6 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as a Parquet table, whose true size lets later joins broadcast it if it is small."""
+    folder = work_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for stages that are small in bytes but too heavy in work to be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

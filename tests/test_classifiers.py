@@ -124,14 +124,14 @@ def other_layout(tmp_path) -> str:
         f"LP{index:03d},{generator.randrange(900)}, {generator.choice('AB')}, {'Rejected' if index % 3 else 'Approved'}"
         for index in range(30)
     ]
-    (tmp_path / "loans.csv").write_text("\n".join(["Loan_ID, score, region, outcome", *lines, lines[0]]))
+    (tmp_path / "loans.csv").write_text("\n".join(["Loan_ID, score,split, outcome", *lines, lines[0]]))
     return str(tmp_path / "loans.csv")
 
 
 @pytest.mark.parametrize(("decisions", "approved_label"), [(None, 0), (("Approved", "Rejected"), 1)])
 def test_any_layout_and_target(spark, other_layout, decisions, approved_label):
     rows, columns = read_applications(spark, other_layout, "outcome", decisions)
-    assert columns == ((" score",), (" region",))
+    assert columns == ((" score",), ("split_input",))
     expected = [(index, 1 - approved_label if index % 3 else approved_label) for index in range(30)]
     assert rows_of(rows.select("loan_id", "label")) == expected
 

@@ -7,7 +7,12 @@ from hypothesis import strategies as st
 from tablecast.operators.nearest import nearest_neighbors
 from tablecast.operators.space_partition import SpacePartition, squared_distances
 from tablecast.plans.loans.applications import LOAN_FEATURES, load_applications
-from tablecast.plans.loans.sampling import balance_classes, loan_minority_neighbors_approx, loan_smote_rows
+from tablecast.plans.loans.sampling import (
+    balance_classes,
+    loan_minority_neighbors,
+    loan_minority_neighbors_approx,
+    loan_smote_rows,
+)
 from tablecast.plans.loans.sql import (
     LOAN_CLASS_WEIGHTS_SQL,
     LOAN_FEATURE_VECTORS_SQL,
@@ -74,9 +79,8 @@ def test_the_cells_within_a_radius_hold_every_point_within_it(seed, radius):
     assert {(point, homes[other]) for point, other in zip(*near)} <= visited
 
 
-def test_approximate_loan_neighbors(run, medium_dir):
-    exact = duckdb_frame(medium_dir, LOAN_MINORITY_NEIGHBORS_SQL)
-    found = run(loan_minority_neighbors_approx, medium_dir)
+def test_recall_of_approximate_loan_neighbors_on_a_table_that_spans_many_cells(run, large_dir):
+    exact, found = run(loan_minority_neighbors, large_dir), run(loan_minority_neighbors_approx, large_dir)
     assert len(found) == len(exact)
     assert (found.distance <= found.loan_id.map(exact.groupby("loan_id").distance.max()) + 1e-6).mean() >= 0.9
 

@@ -96,9 +96,9 @@ def test_slack_bounds_what_is_missed(spark, skewed_dir):
     ],
     ids=["neighbors", "recommendations"],
 )
-def test_recall_of_the_approximate_queries(run, medium_dir, query, statement, partner, recall):
-    exact = duckdb_frame(medium_dir, statement)
-    assert len(exact.merge(run(query, medium_dir), on=["user_id", partner])) >= recall * len(exact)
+def test_recall_of_the_approximate_queries_on_a_table_with_hits(run, large_dir, query, statement, partner, recall):
+    exact = duckdb_frame(large_dir, statement)
+    assert len(exact.merge(run(query, large_dir), on=["user_id", partner])) >= recall * len(exact)
 
 
 def test_scores_are_divided_by_the_similarity_of_all_neighbors(spark, worked_example):
