@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from numpy.polynomial import Polynomial
@@ -38,15 +39,17 @@ class _Moments:
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, terms: Sequence[str], target: str) -> "_Moments":
+    def of(cls, rows: DataFrame, terms: Sequence[str], target: str) -> Self:
         size = len(terms) + 1
         values = rows.selectExpr(*(f"double({term}) AS x{i}" for i, term in enumerate([*terms, quoted(target)])))
         # One group per row of the matrix keeps the aggregate narrow enough for generated code.
         by_term = values.selectExpr("*", f"posexplode(array({', '.join(values.columns)})) AS (term, x)").groupBy("term")
         covariances = F.expr(f"array({', '.join(f'covar_pop(x, {other})' for other in values.columns)})")
+        summary = by_term.agg(F.count("*"), F.avg("x"), F.expr("min(x) < max(x)"), covariances)
         count, means, covariance = 0, np.zeros(size), np.zeros((size, size))
-        for term, count, mean, matrix_row in by_term.agg(F.count("*"), F.avg("x"), covariances).collect():
-            means[term], covariance[term] = mean, matrix_row
+        for term, count, mean, varies, matrix_row in summary.collect():
+            # Merging partial results can leave a constant with a variance just above 0.
+            means[term], covariance[term] = mean, matrix_row if varies else 0
         return cls(tuple(terms), count, means, covariance)
 
     def solve(self, size: int) -> LinearFit | None:

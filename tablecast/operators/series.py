@@ -128,9 +128,9 @@ def add_series_features(rows: DataFrame, panel: Panel, change_delay: int = 0) ->
     return add_changes(featured, panel, delay=change_delay).selectExpr(*map(quoted, rows.columns), *SERIES_FEATURES)
 
 
-def drop_warm_up(rows: DataFrame, panel: Panel, count: int = max(LAGS)) -> DataFrame:
-    """Drop the first rows of each series, whose lags are incomplete."""
-    return with_expressions(rows, {"_place": f"row_number() {panel.over()}"}).where(f"_place > {count}").drop("_place")
+def drop_incomplete_lags(rows: DataFrame) -> DataFrame:
+    """Drop the rows that lack one of their ``lag_*`` columns, which are the first rows of each series."""
+    return rows.dropna(subset=[name for name in rows.columns if name.startswith("lag_")])
 
 
 def summarize_series(rows: DataFrame, panel: Panel, latest: Mapping[str, str]) -> DataFrame:

@@ -6,8 +6,10 @@ comparison with constants: nothing is shuffled, and storage order and task retri
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +95,7 @@ def series_folds(panel: Panel, folds: int = FOLDS) -> Column:
     return F.expr(f"int(IF({size} > {folds}, {fold}, NULL))")
 
 
+@dataclass(frozen=True)
 class Calendar:
     """The distinct dates of a panel, for splits at dates that all series share.
 
@@ -100,17 +103,16 @@ class Calendar:
     number of rows, and is held as days since 1970.
     """
 
-    def __init__(self, date: str, days: Sequence[int]):
-        self.date = date
-        self.days = days
+    date: str
+    days: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, date: str) -> "Calendar":
+    def of(cls, rows: DataFrame, date: str) -> Self:
         return cls(date, sorted(day for (day,) in rows.select(F.unix_date(date)).distinct().collect()))
 
-    def training_part(self, test_share: Fraction = TEST_SHARE) -> "Calendar":
+    def training_part(self, test_share: Fraction = TEST_SHARE) -> Self:
         """The earliest ``floor((1 - test_share) * D)`` of the D dates."""
-        return Calendar(self.date, self.days[: math.floor((1 - test_share) * len(self.days))])
+        return replace(self, days=self.days[: math.floor((1 - test_share) * len(self.days))])
 
     def covers(self) -> Column:
         """Whether a row is dated on or before the last of these dates."""

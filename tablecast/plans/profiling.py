@@ -30,7 +30,7 @@ def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _MISSING_VALUES_SQL = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS table_rows,
-        count(*) - count({f"nullif({column}, 'nan')" if data_type == "DOUBLE" else column}) AS missing_values
+        count(*) FILTER ({column} IS NULL OR isnan({column if data_type == "DOUBLE" else 0})) AS missing_values
         FROM {table.name}"""
     for table in PROFILED_TABLES
     for column, data_type in table.columns.items()

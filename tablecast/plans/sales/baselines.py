@@ -7,20 +7,22 @@ from tablecast.functions.errors import error_measures
 from tablecast.operators.evaluation import summarize_folds
 from tablecast.operators.least_squares import fit_linear
 from tablecast.operators.recursion import FORECAST, HORIZON, forecast_recursively, recent_mean, series_state, timeline
-from tablecast.operators.series import BEFORE_ROW, LAG_FEATURES, add_lags, add_rolling, drop_warm_up
+from tablecast.operators.series import BEFORE_ROW, LAG_FEATURES, add_lags, add_rolling, drop_incomplete_lags
 from tablecast.operators.splits import Calendar, series_folds
 from tablecast.plans.sales.exchange import read_forecast_csv, with_line_numbers, write_forecast_csv
 from tablecast.plans.sales.panel import KEY, SALES, SERIES, history_and_future, load_observations
 from tablecast.runtime import materialize, small_table, work_folder
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY
 
+BASELINE_LAGS = (1, 52)
 MOVING_AVERAGE_ROWS = 4
 # Each baseline predicts an amount by the feature of its name; the first wins a tie.
-BASELINES = ("lag_1", "lag_52", f"roll_mean_{MOVING_AVERAGE_ROWS}")
+BASELINES = (*(f"lag_{lag}" for lag in BASELINE_LAGS), f"roll_mean_{MOVING_AVERAGE_ROWS}")
 
 
 def _with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_rolling(add_lags(load_observations(spark, data_dir), SALES), SALES, [MOVING_AVERAGE_ROWS])
+    lagged = add_lags(load_observations(spark, data_dir), SALES, BASELINE_LAGS)
+    return add_rolling(lagged, SALES, [MOVING_AVERAGE_ROWS])
 
 
 def _by_baseline(rows: DataFrame, *keep: str) -> DataFrame:
@@ -36,7 +38,7 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline's RMSE over five time folds of each series, and which baseline is best."""
-    folded = drop_warm_up(_with_baselines(spark, data_dir), SALES).withColumn("fold", series_folds(SALES))
+    folded = drop_incomplete_lags(_with_baselines(spark, data_dir)).withColumn("fold", series_folds(SALES))
     predictions = _by_baseline(folded.where("fold > 0"), "fold")
     scores = predictions.groupBy(*SERIES, "model", "fold").agg(*error_measures(SALES.value, "predicted", "rmse"))
     return summarize_folds(scores, BASELINES, SERIES)
@@ -56,7 +58,7 @@ def baseline_recursive_timeline(spark: SparkSession, data_dir: str) -> DataFrame
 def sales_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares model on the seven lags of all series, with its error on the latest fifth of the dates."""
     lagged = add_lags(load_observations(spark, data_dir), SALES).select(SALES.date, SALES.value, *LAG_FEATURES)
-    rows = materialize(lagged.dropna(subset=LAG_FEATURES))
+    rows = materialize(drop_incomplete_lags(lagged))
     trains = Calendar.of(rows, SALES.date).training_part().covers()
     terms = []
     if fit := fit_linear(rows.where(trains), LAG_FEATURES, SALES.value):

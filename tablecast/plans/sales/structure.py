@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.dates import FRIDAY
 from tablecast.functions.numeric import finite
+from tablecast.operators import series
 from tablecast.operators.decomposition import decompose, interpolate, weekly_grid
-from tablecast.operators.series import LAGS, Panel, drop_warm_up, longest_series, only_series, summarize_series
+from tablecast.operators.series import LAGS, Panel
 from tablecast.operators.splits import Calendar, series_folds, series_holdout
 from tablecast.plans.sales.panel import KEY, SALES, load_observations
 from tablecast.runtime import materialize
@@ -34,20 +35,21 @@ def weekly_grid_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' length, date range, latest observation and number of rows with complete lags."""
     latest = {"last_sales": SALES.value, "last_is_holiday": "is_holiday"}
-    summary = summarize_series(load_observations(spark, data_dir), SALES, latest)
+    summary = series.summarize_series(load_observations(spark, data_dir), SALES, latest)
     return summary.withColumn("model_rows", F.expr(f"greatest(observations - {max(LAGS)}, 0)"))
 
 
 def longest_series_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered rows of the series with the most observations."""
     observed = load_observations(spark, data_dir)
-    return only_series(observed, SALES, longest_series(observed, SALES)).selectExpr(
+    return series.only_series(observed, SALES, series.longest_series(observed, SALES)).selectExpr(
         *KEY, f"row_number() {SALES.over()} AS position", SALES.value, "int(is_holiday) AS is_holiday"
     )
 
 
 def _rows_with_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_warm_up(load_observations(spark, data_dir).select(KEY), SALES)
+    lagged = series.add_lags(load_observations(spark, data_dir), SALES, [max(LAGS)])
+    return series.drop_incomplete_lags(lagged).select(KEY)
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:

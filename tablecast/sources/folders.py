@@ -1,15 +1,17 @@
 """Listings and marker files on whichever file system the session is configured for."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths below ``folder`` that match a glob pattern, last name first; none if the folder does not exist."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    for status in reversed(file_system.globStatus(path) or ()):
+        yield status.getPath().toString()
 
 
 def create_empty_file(spark: SparkSession, location: str) -> None:

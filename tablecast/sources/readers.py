@@ -29,7 +29,7 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path is a CSV file, compressed or not, or a folder of them."""
     if path.rstrip("/").endswith(".parquet"):
         return False
-    return bool(_CSV_SUFFIX.search(path) or matching_paths(spark, path, "*.{csv,CSV}*"))
+    return bool(_CSV_SUFFIX.search(path)) or any(matching_paths(spark, path, "*.{csv,CSV}*"))
 
 
 def scan(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:

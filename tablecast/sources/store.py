@@ -23,9 +23,12 @@ _MARKER = "/_SUCCESS"
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold an output's present content: its newest full write and the changes since."""
-    folders = [marker.removesuffix(_MARKER) for marker in matching_paths(spark, path, f"[0-9]*-*-*{_MARKER}")]
-    full_writes = [index for index, folder in enumerate(folders) if _name_parts(folder)[1] == "full"]
-    return folders[full_writes[-1] :] if full_writes else []
+    folders = []
+    for marker in matching_paths(spark, path, f"[0-9]*-*-*{_MARKER}"):
+        folders.insert(0, marker.removesuffix(_MARKER))
+        if _name_parts(folders[0])[1] == "full":
+            return folders
+    return []
 
 
 def _name_parts(folder: str) -> list[str]:

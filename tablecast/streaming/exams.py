@@ -19,7 +19,7 @@ def follow_exam_line(results: DataFrame, output: str) -> DataFrame:
         "count(*) - count(x) AS skipped",
         "avg(x) AS mean_x",
         "avg(y) AS mean_y",
-        "var_pop(y) AS variance",
+        "IF(min(y) < max(y), var_pop(y), 0) AS variance",
         "covar_pop(x, y) AS covariance",
         "IF(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL) AS slope",
     )

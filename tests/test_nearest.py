@@ -39,8 +39,8 @@ def brute_force(points: np.ndarray, count: int) -> pd.DataFrame:
     rows = []
     for index, point in enumerate(points):
         numbers, codes = np.hsplit(points - point, [NUMERIC_AXES])
-        squares = (numbers**2).sum(axis=1) + 2 * (codes != 0).sum(axis=1)
-        others = sorted((round(square**0.5, 9), other) for other, square in enumerate(squares) if other != index)
+        distances = np.sqrt((numbers**2).sum(axis=1) + 2 * (codes != 0).sum(axis=1)).round(9).tolist()
+        others = sorted((distance, other) for other, distance in enumerate(distances) if other != index)
         rows += [(index, rank, other, distance) for rank, (distance, other) in enumerate(others[:count], start=1)]
     return pd.DataFrame(rows, columns=["id", "rank", "neighbor_id", "distance"])
 

@@ -54,6 +54,7 @@ def test_dependent_features_have_no_unique_fit(spark):
     rows = spark.range(50).selectExpr("sin(id) AS a", "cos(id) AS b", "3 * sin(id) - cos(id) + 1 AS c", "id AS y")
     assert fit_linear(rows, "ab", "y") is not None
     assert fit_linear(rows, "abc", "y") is None
+    assert fit_linear(rows.selectExpr("*", "IF(y < 0, 0, 0.7D) AS k"), "ak", "y") is None
 
 
 def test_the_report_on_a_csv_without_ids(spark, tmp_path):

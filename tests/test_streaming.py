@@ -11,13 +11,13 @@ from tablecast.plans.loans.applications import load_applications
 from tablecast.plans.loans.models import loan_logistic_weighted
 from tablecast.sources import catalog, store
 from tablecast.streaming import sql
-from tablecast.streaming.exams import follow_exam_line
+from tablecast.streaming.exams import follow_exam_line, stream_exam_regression
 from tablecast.streaming.loans import follow_loan_scores, pinned_model, stream_loan_scoring
 from tablecast.streaming.movies import follow_user_profiles
 from tablecast.streaming.runner import catch_up, read_stream, replay
 from tablecast.streaming.sales import follow_forecast_errors, follow_latest_reports, follow_series_state
 from tests import odd_tables
-from tests.support import assert_matches_sql, published, write_table
+from tests.support import assert_matches_sql, published, write_table, write_tables
 
 JOBS = {
     follow_exam_line: (catalog.EXAM_RESULTS, (), sql.STREAM_EXAM_REGRESSION_SQL),
@@ -73,6 +73,12 @@ def test_a_week_disappears_when_its_only_amount_is_withdrawn(spark, odd_dir, tmp
         assert follow_forecast_errors(deliver(catalog.SALES_REPORTS, [report]), history, str(tmp_path)).count() == weeks
 
 
+@pytest.mark.parametrize("distinct_hours", [1, 3])
+def test_the_line_through_equal_scores(spark, tmp_path, distinct_hours):
+    data_dir = write_tables(tmp_path, exam_results=[(index, 0.7 + index % distinct_hours, 61) for index in range(146)])
+    assert_matches_sql(stream_exam_regression(spark, data_dir), data_dir, sql.STREAM_EXAM_REGRESSION_SQL)
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, odd_dir, tmp_path):
     sizes, stream = [], replay(spark, catalog.EXAM_RESULTS, odd_dir)
     catch_up(stream, str(tmp_path), "append", lambda batch: sizes.append(batch.count()))
