@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.sqltext import quoted
 from tablecast.functions.text import binary_code, normalize_label
-from tablecast.operators.joins import attach
 from tablecast.operators.ordering import number_rows
+from tablecast.operators.skew import attach
 from tablecast.runtime import materialize_lookup, small_table
 
 # The two-word vocabularies that mark a yes-or-no target, each as (positive, negative).

@@ -100,9 +100,10 @@ def values_at_ranks(
 
 def _sketch(values: DataFrame) -> dict[int, Row]:
     """The ``size`` of each group and a ``grid`` of its approximate quantiles."""
-    shares = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    grid = F.expr(f"percentile_approx(value, array({shares}), {4 * _GRID_STEPS}) AS grid")
-    return {row.group: row for row in values.groupBy("group").agg(F.count("*").alias("size"), grid).collect()}
+    shares = ",".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+    grid = F.percentile_approx("value", F.split(F.lit(shares), ",").cast("array<double>"), 4 * _GRID_STEPS)
+    sketches = values.groupBy("group").agg(F.count("*").alias("size"), grid.alias("grid"))
+    return {row.group: row for row in sketches.collect()}
 
 
 def _place(values: DataFrame, brackets: Sequence[tuple]) -> DataFrame:

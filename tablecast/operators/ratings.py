@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import finite, is_finite
-from tablecast.operators.joins import attach
 from tablecast.operators.ordering import latest_per_key, number_rows
+from tablecast.operators.skew import attach
 from tablecast.runtime import run_concurrently
 
 CELL = ("user_id", "movie_id")

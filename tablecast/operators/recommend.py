@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import for_ranking, ratio_or_zero
-from tablecast.operators.joins import attach
 from tablecast.operators.ordering import RANGE, OrderedGroups, top_per_group
 from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked
+from tablecast.operators.skew import attach
 from tablecast.runtime import materialize, materialize_lookup
 
 LIST_LENGTH = 10

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.sqltext import double, quoted
+from tablecast.operators.skew import collapse_hot_copies
 
 # The row offsets, window lengths, change periods and smoothing spans of the standard weekly feature set.
 LAGS = (1, 2, 3, 4, 5, 12, 52)
@@ -60,6 +61,13 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.selectExpr("*", *(f"{expression} AS {quoted(name)}" for name, expression in expressions.items()))
 
 
+def one_row_per_date(rows: DataFrame, panel: Panel) -> DataFrame:
+    """Remove repeated rows, using the shuffle and sort by series that the windows need anyway."""
+    is_first = f"NOT {quoted(panel.date)} <=> lag({quoted(panel.date)}) {panel.over()}"
+    marked = with_expressions(collapse_hot_copies(rows, panel.keys), {"_is_first": is_first})
+    return marked.where("_is_first").drop("_is_first")
+
+
 def add_lags(rows: DataFrame, panel: Panel, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add ``lag_k``, the value k rows earlier."""
     return with_expressions(rows, {f"lag_{lag}": panel.lag(lag) for lag in lags})

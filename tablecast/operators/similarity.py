@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
-from tablecast.operators.joins import attach
 from tablecast.operators.ordering import top_per_group
 from tablecast.operators.ratings import CELL, user_profiles
 from tablecast.operators.shortlist import OWN_COLUMNS, RATER_LISTS, SHORTLIST_SCHEMA, Goal, shortlist_partners
+from tablecast.operators.skew import attach
 from tablecast.runtime import materialize, materialize_lookup, shuffle_partitions
 
 NEIGHBORS = 10

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.operators.joins import attach
 from tablecast.operators.ratings import CELL, kept_ratings
 from tablecast.operators.similarity import SimilaritySearch, UserVectors, rank_neighbors
+from tablecast.operators.skew import attach
 from tablecast.plans.movies.matrix import load_kept, read_ratings
 from tablecast.runtime import materialize, materialize_lookup, run_concurrently, work_folder
 from tablecast.sources.catalog import MOVIE_RATINGS

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tablecast.functions.numeric import finite
 from tablecast.operators.columns import feature_columns
 from tablecast.operators.encoding import Vocabulary
-from tablecast.operators.joins import attach
 from tablecast.operators.quantiles import approximate_medians, exact_medians
 from tablecast.operators.scaling import Scaler, fill_missing
+from tablecast.operators.skew import attach
 from tablecast.plans.sales.panel import KEY, SALES, SalesPaths
 from tablecast.runtime import materialize, run_concurrently
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import is_finite
-from tablecast.operators.series import Panel
+from tablecast.operators.series import Panel, one_row_per_date
+from tablecast.operators.skew import collapse_hot_copies
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES
 
 SALES = Panel(keys=("store_id", "dept_id"), date="week_date", value="weekly_sales")
@@ -31,7 +32,7 @@ class SalesPaths:
 
 def observations(history: DataFrame) -> DataFrame:
     """The distinct history rows that have a finite amount."""
-    return SALES_HISTORY.without_copies(history.where(is_finite(SALES.value)))
+    return one_row_per_date(history.where(is_finite(SALES.value)), SALES)
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def history_and_future(history: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per observed or requested key, flagged ``is_future`` if it has no amount and ``is_requested``."""
     observed = history.where(is_finite(SALES.value)).withColumn("is_requested", F.lit(False))
     both = observed.unionByName(requests.withColumn("is_requested", F.lit(True)), allowMissingColumns=True)
-    return both.groupBy(KEY).agg(
+    by_series = collapse_hot_copies(both, SERIES).repartition(*SERIES)
+    return by_series.groupBy(KEY).agg(
         F.min("is_requested").alias("is_future"),
         F.max(SALES.value).alias(SALES.value),
         F.min_by("is_holiday", "is_requested").alias("is_holiday"),

@@ -27,7 +27,7 @@ def sales_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFram
 
 def weekly_grid_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a complete Friday grid, with the amount as observed and as filled."""
-    rows = SALES_HISTORY.without_copies(SALES_HISTORY.load(spark, data_dir))
+    rows = series.one_row_per_date(SALES_HISTORY.load(spark, data_dir), SALES)
     grid = weekly_grid(rows.withColumn(SALES.value, finite(SALES.value)), SALES)
     return interpolate(grid, SALES, "filled").withColumnRenamed(SALES.value, "observed")
 

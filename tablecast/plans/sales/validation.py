@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.dates import FRIDAY
 from tablecast.functions.numeric import is_finite
-from tablecast.operators.joins import attach
+from tablecast.operators.skew import attach
 from tablecast.plans.sales.panel import KEY, SALES, SERIES, SalesPaths
 from tablecast.runtime import run_concurrently, small_table, work_folder
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES

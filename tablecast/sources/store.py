@@ -108,8 +108,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace one row per key, and return the rows as stored.
 
-        A row whose optional :data:`DELETED` column is true removes its key. Accumulated changes are folded into a
-        new full write now and then, which keeps reads short.
+        A row whose optional :data:`DELETED` column is true removes its key. Changes are gathered into few files
+        and now and then folded into a new full write, which keeps reads short.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
@@ -120,4 +120,4 @@ class StoredTable:
             self.replace(self.read())
             writes = 1
         sequence = F.lit(writes).alias(_SEQUENCE, metadata={"key": self.key})
-        return publish(rows.select("*", sequence), self.path, is_full=False)
+        return publish(rows.select("*", sequence).hint("rebalance"), self.path, is_full=False)

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablecast.operators.joins import attach
 from tablecast.operators.ordering import latest_per_key
+from tablecast.operators.skew import attach
 from tablecast.sources.store import StoredTable
 from tablecast.streaming.runner import catch_up
 

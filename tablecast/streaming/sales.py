@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.errors import error_measures
 from tablecast.functions.numeric import finite, is_finite
-from tablecast.operators.joins import attach
 from tablecast.operators.recursion import DAYS_PER_STEP, RECENT, add_state_features, smoothed
 from tablecast.operators.series import EMA_SPANS
+from tablecast.operators.skew import attach
 from tablecast.plans.sales.corrections import REPORT_PRECEDENCE, has_whole_key
 from tablecast.plans.sales.panel import KEY, SALES, SERIES, observations
 from tablecast.runtime import materialize, run_concurrently, work_folder

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecast.operators import skew
 from tablecast.runtime import build_session, small_table
 from tests import odd_tables
 from tests.support import TABLES, write_tables
@@ -79,8 +80,9 @@ def setting(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(setting) -> None:
-    """Makes small inputs take the plans of large ones: no broadcasts, no merged partitions and many Arrow batches."""
+def as_on_a_cluster(setting, monkeypatch) -> None:
+    """Makes small inputs take the plans of large ones: hot keys, no broadcasts, many partitions and Arrow batches."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 37)

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablecast.operators.joins import attach
 from tablecast.operators.ordering import RANGE, OrderedGroups, number_rows, top_per_group
 from tablecast.operators.quantiles import exact_medians, values_at_ranks
+from tablecast.operators.skew import attach, collapse_hot_copies
 from tablecast.plans.sales.covariates import store_feature_medians_approx
 from tests.support import duckdb_frame, physical_plan, rows_of
 
@@ -16,16 +16,22 @@ from tests.support import duckdb_frame, physical_plan, rows_of
 def test_salting_changes_no_result(spark, as_on_a_cluster, how):
     rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS key")
     lookup = spark.range(40).selectExpr("int(id) AS key", "-id AS value")
-    assert rows_of(attach(rows, lookup, ["key"], how, hot_key_rows=100)) == rows_of(rows.join(lookup, "key", how))
+    assert rows_of(attach(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster):
     rows = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
-    joined = attach(rows, rows.groupBy("key").count(), ["key"], hot_key_rows=500)
+    joined = attach(rows, rows.groupBy("key").count(), ["key"])
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
     assert max(size for _, size in sizes) < 1000
 
 
+def test_only_the_copies_of_hot_keys_are_collapsed_early(spark, as_on_a_cluster):
+    rows = spark.range(900).selectExpr("IF(id < 300, -1, id div 2) AS key", "IF(id < 300, id % 3, 0) AS day")
+    collapsed = rows_of(collapse_hot_copies(rows, ["key"]))
+    assert collapsed == [(-1, 0), (-1, 1), (-1, 2), *((number // 2, 0) for number in range(300, 900))]
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     rows = spark.range(10**7).withColumnRenamed("id", "key")
     assert "BroadcastHashJoin" in physical_plan(attach(rows, rows.limit(5), ["key"]))

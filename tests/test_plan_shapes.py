@@ -29,9 +29,9 @@ def shuffles(plan: str) -> list[str]:
     ],
     ids=lambda query: query.__name__,
 )
-def test_series_work_is_one_shuffle_after_removing_copies_and_stays_in_the_jvm(spark, small_dir, query):
+def test_series_work_is_one_shuffle_and_stays_in_the_jvm(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
-    assert shuffles(plan) == ["store_id, dept_id", "store_id, dept_id, week_date"]
+    assert shuffles(plan) == ["store_id, dept_id"]
     assert not re.search("Python|Arrow|Join", plan)
 
 

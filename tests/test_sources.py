@@ -55,7 +55,7 @@ def test_inferred_types_decide_the_feature_roles(spark, tmp_path):
     assert feature_columns(scan(spark, path, infer_types=True), exclude=["y"]) == (("ID", " income"), ("flag", "town"))
 
 
-def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(frame):
+def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(frame, as_on_a_cluster):
     count = 6 * LINES_PER_CHUNK
     files = frame("file_id BIGINT, csv_text STRING", [(1, "\n".join(map(str, range(count))))])
     lines = csv_lines(files, {}).selectExpr("line_no", "int(fields[0])", "spark_partition_id()").collect()
