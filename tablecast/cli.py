@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecast.errors import InputError
 from tablecast.operators.boosting import PATIENCE, ROUND_LIMIT, EarlyStopping
 from tablecast.operators.columns import profile_columns
 from tablecast.operators.recommend import LIST_LENGTH
@@ -236,4 +237,7 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse(arguments)
     spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
-    options.run(spark, options).show(SHOWN_ROWS, truncate=60)
+    try:
+        options.run(spark, options).show(SHOWN_ROWS, truncate=60)
+    except InputError as error:
+        raise SystemExit(f"tablecast: {error}") from error

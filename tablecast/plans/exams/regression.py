@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.functions.errors import error_measures
+from tablecast.functions.measures import error_measures
 from tablecast.functions.numeric import finite, is_finite
 from tablecast.operators.columns import profile_columns
 from tablecast.operators.least_squares import PolynomialFit, fit_polynomials, polynomial_terms

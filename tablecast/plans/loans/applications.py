@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.errors import InputError, MissingColumnError
 from tablecast.functions.sqltext import quoted
 from tablecast.functions.text import binary_code, normalize_label
 from tablecast.operators.columns import ID_COLUMNS, FeatureColumns, feature_columns
@@ -12,7 +13,7 @@ from tablecast.operators.encoding import TargetCoder, check_vocabularies
 from tablecast.operators.ordering import number_rows
 from tablecast.runtime import materialize, work_folder
 from tablecast.sources.catalog import LOAN_APPLICATIONS
-from tablecast.sources.readers import MissingColumnError, scan
+from tablecast.sources.readers import scan
 from tablecast.sources.store import publish
 
 log = logging.getLogger(__name__)
@@ -94,7 +95,7 @@ def _with_inferred_label(rows: DataFrame, target: str) -> DataFrame:
     coder = TargetCoder.fit(rows, [target], order=LOAN_ID)
     if target not in coder.known:
         if coder.fallback.widths[target] > 2:
-            raise ValueError(f"{target!r} has {coder.fallback.widths[target]} labels; name the two that are decisions")
+            raise InputError(f"{target!r} has {coder.fallback.widths[target]} labels; name the two that are decisions")
         legend = dict(enumerate(coder.fallback.inline[target]))
         log.warning("%r fits no known vocabulary and is coded %s", target, legend)
     return coder.encode(rows).withColumnRenamed(target, "label")

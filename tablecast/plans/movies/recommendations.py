@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.errors import UnknownKeyError
 from tablecast.operators import recommend
 from tablecast.operators.columns import table_shape
 from tablecast.operators.ratings import is_usable, kept_ratings
@@ -16,10 +17,6 @@ from tablecast.sources.readers import scan
 from tablecast.sources.store import publish_all
 
 
-class UnknownUserError(LookupError):
-    """The requested user does not occur in the ratings."""
-
-
 def _recommend_to_all(kept: DataFrame, length: int = LIST_LENGTH, slack: float = 0.0) -> DataFrame:
     return recommend.recommend_movies(SimilaritySearch.among(kept).top_neighbors(slack=slack), kept, length)
 
@@ -46,7 +43,7 @@ def recommend_to_user(
     if user_id is None:
         user_id = ratings.where(is_usable()).agg(F.min("user_id")).first()[0]
     elif ratings.where(F.col("user_id") == user_id).isEmpty():
-        raise UnknownUserError(f"User {user_id} has no ratings in {ratings_path}")
+        raise UnknownKeyError(f"User {user_id} has no ratings in {ratings_path}")
     kept = materialize(kept_ratings(ratings))
     scores = score_movies(neighbors_of_user(kept, user_id), kept, own=kept.where(F.col("user_id") == user_id))
     return with_titles(top_unseen(scores, length), MOVIES.read(spark, movies_path))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.functions.errors import error_measures
+from tablecast.functions.measures import error_measures
 from tablecast.operators.evaluation import summarize_folds
 from tablecast.operators.least_squares import fit_linear
 from tablecast.operators.recursion import FORECAST, HORIZON, forecast_recursively, recent_mean, series_state, timeline

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.errors import MissingColumnError
 from tablecast.functions.sqltext import quoted
 from tablecast.sources.folders import matching_paths
 
@@ -14,10 +15,6 @@ CSV_DIALECT = {"header": True, "escape": '"'}
 _CSV_SUFFIX = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
 
 
-class MissingColumnError(ValueError):
-    """An input lacks a column that the job needs."""
-
-
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False) -> DataFrame:
     """Read a headed CSV file or folder. Empty and ``NA`` fields are null; a malformed line fails the read."""
     return spark.read.csv(

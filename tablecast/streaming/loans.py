@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecast.operators.classifiers import Classifiers, MissingClassError
+from tablecast.errors import MissingClassError
+from tablecast.operators.classifiers import Classifiers
 from tablecast.plans.loans.applications import LOAN_ID, load_applications, with_label
 from tablecast.plans.loans.models import fit_scoring_model
 from tablecast.runtime import materialize, small_table, work_folder

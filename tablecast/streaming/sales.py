@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.functions.errors import error_measures
+from tablecast.functions.measures import error_measures
 from tablecast.functions.numeric import finite, is_finite
 from tablecast.operators.recursion import DAYS_PER_STEP, RECENT, add_state_features, smoothed
 from tablecast.operators.series import EMA_SPANS

@@ -4,14 +4,13 @@ import random
 import numpy as np
 import pytest
 
-from tablecast.operators.classifiers import MissingClassError
+from tablecast.errors import InputError, MissingClassError, MissingColumnError
 from tablecast.operators.evaluation import classification_report, confusion_counts, macro_f1
 from tablecast.operators.roc import RocSteps
 from tablecast.plans.loans import models
 from tablecast.plans.loans.applications import read_applications, run_label_coding
 from tablecast.plans.loans.sql import LOAN_CLASS_WEIGHTS_SQL, LOAN_FEATURE_VECTORS_SQL
 from tablecast.sources.catalog import LOAN_APPLICATIONS
-from tablecast.sources.readers import MissingColumnError
 from tablecast.streaming.loans import stream_loan_scoring
 from tests import odd_tables
 from tests.support import duckdb_frame, published, roc_area, rows_of, write_tables
@@ -139,7 +138,7 @@ def test_any_layout_and_target(spark, other_layout, decisions, approved_label):
 def test_an_absent_or_many_valued_target_is_refused(spark, other_layout):
     with pytest.raises(MissingColumnError, match="loan_status"):
         read_applications(spark, other_layout, "loan_status", None)
-    with pytest.raises(ValueError, match="name the two"):
+    with pytest.raises(InputError, match="name the two"):
         read_applications(spark, other_layout, "score", None)
 
 

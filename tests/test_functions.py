@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast.functions.dates import Season, calendar_columns, season_flags
-from tablecast.functions.errors import error_measures
+from tablecast.functions.measures import error_measures
 from tablecast.functions.numeric import finite, is_finite, seeded_uniform
 from tablecast.functions.text import WHITE_SPACE, forecast_caption, normalize_label
 

@@ -5,17 +5,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tablecast.errors import UnknownKeyError
 from tablecast.operators.recommend import recommend_movies, score_movies, top_unseen
 from tablecast.operators.similarity import SimilaritySearch, UserVectors
 from tablecast.plans.movies import sql
 from tablecast.plans.movies.matrix import load_kept
 from tablecast.plans.movies.neighbors import SIMILARITY_SLACK, NeighborIndex, user_top_neighbors_approx
-from tablecast.plans.movies.recommendations import (
-    UnknownUserError,
-    movie_recommendations_approx,
-    recommend_to_user,
-    run_recommendations,
-)
+from tablecast.plans.movies.recommendations import movie_recommendations_approx, recommend_to_user, run_recommendations
 from tablecast.runtime import materialize
 from tablecast.sources.catalog import MOVIE_RATINGS
 from tests.support import assert_matches_sql, assert_same_table, duckdb_frame, published, rows_of, write_tables
@@ -110,7 +106,7 @@ def test_scores_are_divided_by_the_similarity_of_all_neighbors(spark, worked_exa
 
 def test_a_user_without_neighbors_gets_nothing_and_a_stranger_an_error(spark, worked_example):
     assert recommend_to_user(spark, *worked_example, user_id=5).isEmpty()
-    with pytest.raises(UnknownUserError, match="User 99"):
+    with pytest.raises(UnknownKeyError, match="User 99"):
         recommend_to_user(spark, *worked_example, user_id=99)
 
 

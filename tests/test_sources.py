@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import DateTimeException
 
+from tablecast.errors import MissingColumnError
 from tablecast.operators.columns import feature_columns
 from tablecast.sources import catalog, store
 from tablecast.sources.csv_text import LINES_PER_CHUNK, csv_lines
-from tablecast.sources.readers import MissingColumnError, scan
+from tablecast.sources.readers import scan
 from tablecast.sources.store import DELETED, StoredTable, current_folders, publish, publish_with
 from tests.support import rows_of
 
