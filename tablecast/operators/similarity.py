@@ -29,7 +29,7 @@ from tablecast.runtime import materialize, materialize_lookup, shuffle_partition
 NEIGHBORS = 10
 MAX_LIST_RATERS = 512
 MAX_TASK_RATINGS = 2048
-WEIGHT_BANDS = 16
+WEIGHT_BANDS = 24
 
 _PAIR = ["user_id", "neighbor_id"]
 
@@ -142,15 +142,21 @@ class SimilaritySearch:
             return shortlist.drop("floor")
 
         shortlist = materialize(shortlist)
-        candidates = self._hit_candidates(shortlist, goal, slack).where(wanted).union(shortlist.select(_PAIR))
-        hit_products = (
-            candidates.join(self.seekers.hits, "user_id")
-            .join(_as_partners(self.partners.hits), ["neighbor_id", "movie_id"])
-            .dropDuplicates([*_PAIR, "movie_id"])
-            .selectExpr(*_PAIR, "1L AS shared_movies", "weight * other_weight AS similarity")
+        candidates = self._hit_candidates(shortlist, goal, slack).where(wanted).selectExpr(*_PAIR, "0L", "0D")
+        sums = F.max("shared_movies").alias("shared_movies"), F.max("similarity").alias("similarity")
+        return self._add_hits(shortlist.drop("floor").union(candidates).groupBy(_PAIR).agg(*sums))
+
+    def _add_hits(self, pairs: DataFrame) -> DataFrame:
+        """Complete the pairs' sums over ordinary movies by those over hits."""
+        return (
+            pairs.join(self.seekers.hits, "user_id", "left")
+            .join(_as_partners(self.partners.hits), ["neighbor_id", "movie_id"], "left")
+            .groupBy(_PAIR)
+            .agg(
+                F.expr("max(shared_movies) + count(other_weight) AS shared_movies"),
+                F.expr("max(similarity) + coalesce(sum(weight * other_weight), 0) AS similarity"),
+            )
         )
-        parts = shortlist.drop("floor").unionByName(hit_products).groupBy(_PAIR)
-        return parts.agg(F.sum("shared_movies").alias("shared_movies"), F.sum("similarity").alias("similarity"))
 
     def _rater_lists(self, goal: Goal) -> DataFrame:
         """One row of :data:`RATER_LISTS` per movie: all raters of an ordinary one, the heaviest of a hit."""
@@ -203,13 +209,16 @@ class SimilaritySearch:
             probes = self.seekers.hits.withColumn("floor", F.lit(goal.threshold))
 
         band = f"floor(weight * {WEIGHT_BANDS}) * {WEIGHT_BANDS + 1} + floor(prefix_norm * {WEIGHT_BANDS}) AS band"
-        filed = _as_partners(raters, "prefix_norm AS other_norm", band)
+        filed = materialize_lookup(_as_partners(raters, "prefix_norm AS other_norm", band))
         bands = filed.groupBy("movie_id", "band").agg(
             F.max("other_weight").alias("other_weight"), F.max("other_norm").alias("other_norm")
         )
         in_reach = f"weight * other_weight + prefix_norm * other_norm >= floor - {RANKING_MARGIN}"
-        visits = probes.join(bands, "movie_id").where(in_reach).drop("other_weight", "other_norm")
-        return visits.join(filed, ["movie_id", "band"]).where(in_reach).select(_PAIR)
+        # Probes are few bytes but much work, so they are spread by hand.
+        probes = probes.repartition(shuffle_partitions(probes.sparkSession), *CELL)
+        visits = attach(probes, bands, ["movie_id"], "inner", source=self.seekers.hits).where(in_reach)
+        met = attach(visits.drop("other_weight", "other_norm"), filed, ["movie_id", "band"], "inner")
+        return met.where(in_reach).select(_PAIR)
 
 
 def _as_partners(weights: DataFrame, *extra: str) -> DataFrame:
