@@ -24,14 +24,17 @@ def test_no_file_is_loaded_twice_after_a_stop_or_a_rerun(spark, odd_dir, tmp_pat
     for _ in range(2):
         load.add_files(files)
         assert_matches_sql(load.outcomes(), odd_dir, sql.SALES_CSV_INGEST_SQL)
-    assert (2, 1, "1,2,2020-02-30,1,true") in rows_of(load.quarantine.read())
+    assert (2, 1, "1,2,2020-02-30,1,true", "export 2.csv") in rows_of(load.quarantine.read())
 
 
 def test_loading_a_folder_as_it_fills(spark, tmp_path):
+    # The damaged last line is made up for the test.
+    text = "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2020-01-03,5,false\n1,2\n"
     (tmp_path / "in").mkdir()
     for count, name in enumerate(("a.csv", "b.csv"), start=1):
-        (tmp_path / "in" / name).write_text("Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2020-01-03,5,false\n")
-        assert run_sales_load(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == count
+        (tmp_path / "in" / name).write_text(text)
+        assert run_sales_load(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 2 * count
+    assert sorted(published(spark, tmp_path / "out", "quarantine").file_name) == ["a.csv", "b.csv"]
 
 
 def test_forecasts_survive_the_csv_at_full_precision_and_a_rerun_replaces_them(spark, frame, tmp_path):
