@@ -21,7 +21,7 @@ from tablecast.plans.loans.sql import (
 )
 from tablecast.sources.store import StoredTable
 from tests import odd_tables
-from tests.support import duckdb_frame, write_tables
+from tests.support import assert_matches_sql, duckdb_frame, write_tables
 
 NUMERIC_AXES = 3
 
@@ -119,6 +119,12 @@ def test_oversampling_ignores_storage_order(run, odd_dir, tmp_path):
     pd.testing.assert_frame_equal(first.sort_index(), second.sort_index())
 
 
+def test_a_category_without_any_value_adds_no_distance(spark, tmp_path):
+    rows = [(*row[:8], None, *row[9:]) for row in odd_tables.ROWS["loan_applications"]]
+    data_dir = write_tables(tmp_path, loan_applications=rows)
+    assert_matches_sql(loan_minority_neighbors(spark, data_dir), data_dir, LOAN_MINORITY_NEIGHBORS_SQL)
+
+
 def test_a_single_minority_row_is_not_oversampled(run, tmp_path):
     rows = [(loan_id, *[None] * 11, "Approved" if loan_id else "Not Approved") for loan_id in range(5)]
     assert run(loan_smote_rows, write_tables(tmp_path, loan_applications=rows)).empty
