@@ -15,6 +15,8 @@ from tablecast.operators.quantiles import stack_numbers
 
 # Fitted statistics keep this many digits of the deviation, so that the order of a sum does not show in a model.
 _STABLE_DIGITS = 12
+# Values this close count as equal; scaling would blow up the rounding errors in, say, the means of a constant.
+_ROUNDING_NOISE = 1e-14
 
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
@@ -47,7 +49,7 @@ class Scaler:
         )
         moments = {}
         for index, mean, deviation, low, high in statistics.collect():
-            if low == high or not 0 < deviation < math.inf:
+            if math.isclose(low, high, rel_tol=_ROUNDING_NOISE) or not 0 < deviation < math.inf:
                 moments[columns[index]] = Moments(low, 1.0)
             else:
                 decimals = _STABLE_DIGITS - math.ceil(math.log10(deviation))

@@ -182,7 +182,8 @@ def _standardized(value: str, name: str, trains: str) -> str:
     def statistic(function: str) -> str:
         return f"{function}({value}) FILTER ({trains}) OVER ()"
 
-    deviation = f"if({statistic('min')} = {statistic('max')}, 1, {statistic('stddev_pop')})"
+    is_constant = f"{statistic('max')} - {statistic('min')} <= 1e-14 * abs({statistic('max')})"
+    deviation = f"if({is_constant}, 1, {statistic('stddev_pop')})"
     return f"({value} - {statistic('avg')}) / {deviation} AS {name}"
 
 
