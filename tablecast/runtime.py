@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablecast.sources.folders import remove_at_exit, remove_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +35,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RUN_ID = uuid.uuid4().hex
 _checkpoint_lock = threading.Lock()
 
 
@@ -58,8 +62,10 @@ def _single_machine_folder(master: str) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location on shared storage."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused location on shared storage, which is removed when the application ends."""
+    own_folder = f"{checkpoint_root(spark)}/work-{_RUN_ID}"
+    remove_at_exit(spark, own_folder)
+    return f"{own_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,7 +76,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """As :func:`materialize`, but as a Parquet table, whose true size lets later joins broadcast it if it is small."""
-    folder = work_folder(rows.sparkSession, "lookup")
+    return _write_and_reread(rows, work_folder(rows.sparkSession, "lookup"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`materialize_lookup` whose tables are removed at the end of the block."""
+    folder = work_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove_folder(spark, folder)
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

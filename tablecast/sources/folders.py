@@ -19,6 +19,19 @@ def create_empty_file(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a work folder that this run made."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Make a work folder that lasts until the application ends."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
