@@ -56,11 +56,12 @@ def initial_parameters(width: int) -> Parameters:
     return drawn | {name: np.zeros(size) for name, size in zeros.items()}
 
 
-def fit_pooling(instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 800) -> Parameters:
+def fit_pooling(instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 500) -> Parameters:
     random, sizes = np.random.default_rng(SEED), np.diff(bounds)
 
     def gradient(parameters: Parameters) -> Parameters:
-        bags = random.integers(len(labels), size=BAGS_PER_STEP)
-        return Pooling(parameters, instances[ranges(bounds[bags], sizes[bags])], bounds_of(sizes[bags])).gradient(labels[bags])
+        bags = random.permutation(len(labels))[:BAGS_PER_STEP]
+        chosen = instances[ranges(bounds[bags], sizes[bags])].astype(float)
+        return Pooling(parameters, chosen, bounds_of(sizes[bags])).gradient(labels[bags])
 
     return adam(initial_parameters(instances.shape[1]), gradient, steps if len(labels) else 0, rate=0.01, penalty=1e-4)

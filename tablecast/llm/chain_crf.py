@@ -33,6 +33,8 @@ class ChainCrf:
     ) -> "ChainCrf":
         """Maximise the penalised conditional likelihood, on chains cut every :data:`TRAINING_CHAIN` positions."""
         pieces = [piece for chain in chains for piece in batched(chain, TRAINING_CHAIN)]
+        if not pieces:
+            return cls({}, np.zeros((step_kinds, 2, 2)).tolist())
         positions, labels = zip(*(labelled for piece in pieces for labelled in piece), strict=True)
         bounds, states = bounds_of([len(piece) for piece in pieces]), np.array(labels, int)
         kinds, numbers = np.array([kind for _, kind in positions]), {}

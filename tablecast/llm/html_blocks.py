@@ -53,6 +53,14 @@ class Block:
     def plain_chars(self) -> int:
         return round(len(self.text) * (1 - self.link_share))
 
+    @property
+    def is_sentence(self) -> bool:
+        return self.text[-1] in ".!?。"
+
+    @property
+    def is_furniture(self) -> bool:
+        return "furniture" in self.element.context
+
 
 class Page(HTMLParser):
     """The ``blocks`` of a page in order, with references decoded and white space reduced to single spaces.
@@ -110,23 +118,27 @@ class Page(HTMLParser):
 
     def features(self) -> list[list[str]]:
         """For every block, the names of the features that hold for it."""
-        core = self._inside(self._core())
+        headings = (at for at, block in enumerate(self.blocks) if block.element.tag == "h1" and not block.is_furniture)
+        title = max(headings, key=lambda at: len(self.blocks[at].text), default=None)
+        titled = None if title is None else self._inside(self._surroundings(self.blocks[title].element))
+        core = self._inside(self._core(titled or set()))
         page = "landmarks" if any("under:article" in block.element.context for block in self.blocks) else "plain"
-        title = next((index for index, block in enumerate(self.blocks) if block.element.tag == "h1"), 0)
-        described = []
-        for index, block in enumerate(self.blocks):
+        first_sibling, described = {}, []
+        for at, block in enumerate(self.blocks):
             element, text = block.element, block.text
-            region = "furniture" if "furniture" in element.context else "core" if element in core else "fringe"
+            opener = first_sibling.setdefault(element.parent, block)
+            region = "furniture" if block.is_furniture else f"core:{element in core}/titled:{titled and element in titled}"
             shape = [
                 f"tag:{element.tag}",
                 f"length:{min(len(text).bit_length(), 9)}",
                 f"links:{round(3 * block.link_share)}",
-                f"sentence:{text[-1] in '.!?。'}",
+                f"sentence:{block.is_sentence}",
                 f"copyright:{'©' in text}",
-                f"before_title:{index < title}",
+                f"before_title:{at < (title or 0)}",
+                f"opener:{opener.element.tag}:{opener.is_sentence}",
                 f"{page}:{'under:article' in element.context}",
             ]
-            described.append([region, *element.context, *shape, *(f"{region}/{name}" for name in shape)])
+            described.append([region, *sorted(element.context), *shape, *(f"{region}/{name}" for name in shape)])
         return described
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
@@ -166,20 +178,21 @@ class Page(HTMLParser):
             if element.tag == "h1" and element.parent.furniture and "content" in element.parent.parent.context:
                 element.context = element.parent.parent.context
 
-    def _core(self) -> Element:
-        """The element with most text in and directly below it, furniture aside; the title's surroundings count more."""
+    def _core(self, titled: set[Element]) -> Element:
+        """The element with most text in its own paragraphs, furniture aside; a title or a telling name counts extra."""
         weights = Counter({self._elements[0]: 0})
         for block in self.blocks:
             element = block.element
-            if "furniture" not in element.context and element.parent:
-                weights[element if element.tag in ("div", "td") else element.parent] += block.plain_chars
-
-        def appeal(element: Element) -> float:
-            near_title = element.has_title or (element.parent and element.parent in titled)
-            return weights[element] * (4 if element in titled else 2 if near_title else 1) * (3 if element.content else 1)
-
-        titled = {element.parent for element in self._elements if element.tag == "h1"}
-        return max(weights, key=appeal)
+            if element.parent and not block.is_furniture:
+                holder = element if element.tag in ("div", "td") and element.parent not in titled else element.parent
+                weights[holder] += block.plain_chars * (4 if holder in titled else 1) * (3 if holder.content else 1)
+        return max(weights, key=weights.get)
+
+    def _surroundings(self, title: Element) -> Element:
+        """The smallest element around a title that holds other text."""
+        while title.parent and not title.chars:
+            title = title.parent
+        return title
 
     def _inside(self, top: Element) -> set[Element]:
         members = {top}

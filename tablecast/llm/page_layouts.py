@@ -57,19 +57,19 @@ class _Layout:
         return self._part("article", title + body + extras)
 
     def _passage(self) -> str:
-        passage = self._main(self._draws.choice(("p",) * 9 + ("div",)), self._sentence(1, self._draws.choice((8, 120))))
         kind = self._draws.randrange(16)
+        lead = self._main(self._draws.choice(("h2", "h3", "pre", "blockquote")), self._words(1, 8)) if kind < 2 else ""
+        tag = self._draws.choice(("p",) * 9 + ("div",))
+        passage = lead + self._main(tag, self._sentence(1, self._draws.choice((8, 120, 120))))
         if kind == 0:
-            return passage + f"<ul>{''.join(self._main('li', self._words(1, 12)) for _ in range(3))}</ul>"
-        if kind == 1:
-            return passage + f"<table><tr>{''.join(self._main('td', self._words(1, 4)) for _ in range(3))}</tr></table>"
+            return f"<section>{passage}</section>"
         if kind == 2:
-            return passage + f"<blockquote>{self._main('p', self._sentence(4, 40))}</blockquote>"
+            return passage + f"<ul>{''.join(self._main('li', self._words(1, 12)) for _ in range(3))}</ul>"
         if kind == 3:
-            return f"<section>{self._main('h2', self._words(1, 8))}{passage}</section>"
+            return passage + f"<table><tr>{''.join(self._main('td', self._words(1, 4)) for _ in range(3))}</tr></table>"
         if kind == 4:
-            return self._main(self._draws.choice(("h2", "h3", "pre", "blockquote")), self._words(1, 8)) + passage
-        if kind <= 6 and self._naming != "none":
+            return passage + f"<blockquote>{self._main('p', self._sentence(4, 40))}</blockquote>"
+        if kind in (5, 6) and self._naming != "none":
             return passage + self._draws.choice((self._advert, self._sidebar, self._form, self._notice))()
         return passage
 

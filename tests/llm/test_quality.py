@@ -37,9 +37,10 @@ def test_odd_texts_and_labels_give_the_same_model_in_any_layout(frame, documents
     docs = with_clashing_columns(documents([*ODD_TEXTS, "one", "no key"], [*range(len(ODD_TEXTS)), 3, None]), "score")
     labels = frame(LABELS, [(0, 0), (1, 0), (3, 1), (3, 0), (4, None), (7, 0), (8, 1), (8, 1), (9, 7), (None, 1), (99, 1)])
     scores, again = (
-        [row["score"] for row in by_id(QualityModel.fit(rows, labels).score(docs))] for rows in (docs, docs.repartition(7))
+        {row["doc_id"]: row["score"] for row in by_id(QualityModel.fit(rows, labels).score(docs))}
+        for rows in (docs, docs.repartition(7))
     )
-    assert scores == again and all(0 <= score <= 1 for score in scores)
+    assert scores == again and all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == pytest.approx(scores[1]) and scores[0] < 0.1 < scores[3] < 0.9 < scores[8]
 
 
