@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +62,9 @@ class Scaler:
             values[name] = moments.standardized(quoted(name))
         return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
-    def vector(self) -> Column:
-        """The standardized columns as an MLlib vector, with missing values at the training mean."""
+    def array(self) -> Column:
+        """The standardized columns as one array, with missing values at the training mean."""
         values = dict.fromkeys(self.columns, double(0))
         for name, moments in self.moments.items():
             values[name] = moments.standardized(f"coalesce({quoted(name)}, {double(moments.mean)})")
-        return array_to_vector(F.expr(f"array({', '.join(values.values())})"))
+        return F.expr(f"array({', '.join(values.values())})")

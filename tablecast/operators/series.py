@@ -5,7 +5,7 @@ shuffle. A series has one row per date, so its size is bounded by the calendar h
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,8 @@ BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 _MAX_WEIGHT_DIGITS = 200
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -61,10 +63,13 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.selectExpr("*", *(f"{expression} AS {quoted(name)}" for name, expression in expressions.items()))
 
 
-def one_row_per_date(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Remove repeated rows, using the shuffle and sort by series that the windows need anyway."""
+def one_row_per_date(rows: DataFrame, panel: Panel, arrange: Arrangement = lambda rows: rows) -> DataFrame:
+    """Remove repeated rows, using the shuffle and sort by series that the windows need anyway.
+
+    ``arrange`` may join other tables ahead of that shuffle, and make it itself.
+    """
     is_first = f"NOT {quoted(panel.date)} <=> lag({quoted(panel.date)}) {panel.over()}"
-    marked = with_expressions(collapse_hot_copies(rows, panel.keys), {"_is_first": is_first})
+    marked = with_expressions(arrange(collapse_hot_copies(rows, panel.keys)), {"_is_first": is_first})
     return marked.where("_is_first").drop("_is_first")
 
 

@@ -4,17 +4,16 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tablecast.runtime import shuffle_partitions
-
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 4_000
 MAX_TASK_ROWS = 1_000_000
 
 
 def partition_for_training(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     """Partition rows by their key and number alone; callers then sort each partition.
 
-    MLlib seeds its samples per partition, so a fixed layout gives the same model whatever the storage order, and the
-    same samples when a lost partition is recomputed. Small inputs get few tasks, as a fit runs hundreds of stages.
+    MLlib seeds its samples per partition, so a fixed layout gives the same model whatever the storage order and the
+    session's settings, and the same samples when a lost partition is recomputed. A fit runs hundreds of stages, so
+    tasks and their rows both double as the input grows fourfold, until the tasks are full.
     """
-    tasks = min(shuffle_partitions(rows.sparkSession), math.ceil(row_count / MIN_TASK_ROWS))
-    return rows.repartition(max(1, tasks, math.ceil(row_count / MAX_TASK_ROWS)), *key)
+    tasks = 2 ** int(math.log2(max(1, row_count // MIN_TASK_ROWS)) / 2)
+    return rows.repartition(max(tasks, math.ceil(row_count / MAX_TASK_ROWS)), *key)

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import finite
+from tablecast.functions.sqltext import quoted
 from tablecast.operators.columns import feature_columns
 from tablecast.operators.encoding import Vocabulary
 from tablecast.operators.quantiles import approximate_medians, exact_medians
 from tablecast.operators.scaling import Scaler, fill_missing
 from tablecast.operators.skew import attach
-from tablecast.plans.sales.panel import KEY, SALES, SalesPaths
+from tablecast.operators.training import partition_for_training
+from tablecast.plans.sales.panel import KEY, SALES, SERIES, SalesPaths
 from tablecast.runtime import materialize, run_concurrently
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES
 
 COVARIATES = tuple(name for name, data_type in STORE_FEATURES.columns.items() if data_type == "DOUBLE")
-# A column with this in its name holds spend on price cuts, where a missing value means that there was none.
+# A column with this in its name, in any case, holds spend on price cuts, where a missing value means that there was none.
 MARKDOWN = "markdown"
 
 
@@ -25,7 +27,8 @@ def clean_covariates(covariates: DataFrame) -> DataFrame:
     """Distinct rows with 0 for missing markdowns, the column's median for other missing numbers and a 0/1 flag."""
     rows = materialize(STORE_FEATURES.without_copies(covariates))
     numbers = feature_columns(rows, exclude=STORE_FEATURES.key).numeric
-    fills = dict.fromkeys(numbers, 0.0) | exact_medians(rows, [name for name in numbers if MARKDOWN not in name])
+    medians = exact_medians(rows, [name for name in numbers if MARKDOWN not in name.lower()])
+    fills = dict.fromkeys(numbers, 0.0) | medians
     return fill_missing(rows, fills).withColumn("is_holiday", F.col("is_holiday").cast("int"))
 
 
@@ -38,7 +41,7 @@ def enrich(rows: DataFrame, cleaned_covariates: DataFrame, stores: DataFrame, hi
     weekly = cleaned_covariates.withColumnRenamed("is_holiday", "is_holiday_y")
     enriched = attach(own, stores, STORES.key, source=history)
     enriched = attach(enriched, weekly, STORE_FEATURES.key, source=history)
-    return enriched.select(*dict.fromkeys([*own.columns, *weekly.columns, *stores.columns]))
+    return enriched.select(*map(quoted, dict.fromkeys([*own.columns, *weekly.columns, *stores.columns])))
 
 
 def encode_store_types(history: DataFrame, stores: DataFrame) -> DataFrame:
@@ -66,17 +69,21 @@ class StoreContext:
 
     @classmethod
     def read(cls, spark: SparkSession, paths: SalesPaths) -> Self:
-        history = SALES_HISTORY.read(spark, paths.history)
-        covariates, stores = run_concurrently(
-            spark,
-            lambda: clean_covariates(STORE_FEATURES.read(spark, paths.covariates)),
-            lambda: encode_store_types(history, STORES.read(spark, paths.stores)),
-        )
-        return cls(history, covariates, stores)
+        history, covariates = SALES_HISTORY.read(spark, paths.history), STORE_FEATURES.read(spark, paths.covariates)
+        return cls.of(history, covariates, STORES.read(spark, paths.stores))
+
+    @classmethod
+    def of(cls, history: DataFrame, covariates: DataFrame, stores: DataFrame) -> Self:
+        steps = lambda: clean_covariates(covariates), lambda: encode_store_types(history, stores)
+        return cls(history, *run_concurrently(history.sparkSession, *steps))
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         return enrich(rows, self.covariates, self.stores.drop("store_type"), self.history)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Enrich raw rows and shuffle them by series: once, for their copies, their windows and the training layout."""
+        return partition_for_training(self.enrich(rows), self.history.count(), *SERIES)
+
 
 def store_features_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly store covariates with their gaps filled."""

@@ -8,7 +8,15 @@ from tablecast.operators import series
 from tablecast.operators.recursion import add_state_features, series_state
 from tablecast.operators.scaling import Scaler
 from tablecast.plans.sales.covariates import COVARIATES, StoreContext
-from tablecast.plans.sales.panel import KEY, SALES, SERIES, SalesPaths, history_and_future, load_observations
+from tablecast.plans.sales.panel import (
+    KEY,
+    SALES,
+    SERIES,
+    SalesPaths,
+    history_and_future,
+    load_observations,
+    observations,
+)
 from tablecast.runtime import materialize, work_folder
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY
 from tablecast.sources.store import publish
@@ -30,6 +38,13 @@ def add_model_features(enriched: DataFrame) -> DataFrame:
     return series.add_series_features(enriched, SALES, change_delay=1).withColumns(calendar_columns(SALES.date))
 
 
+def model_rows(context: StoreContext, requests: DataFrame | None = None) -> DataFrame:
+    """The features of the observed weeks and of any requested ones, laid out for training by one shuffle by series."""
+    if requests is None:
+        return add_model_features(observations(context.history, context.arrange))
+    return add_model_features(history_and_future(context.history, requests, context.arrange))
+
+
 def forecast_state(observed: DataFrame, context: StoreContext) -> DataFrame:
     """The state from which each series is forecast; covariates and flags carry on from its last observation."""
     return materialize(context.enrich(series_state(observed, SALES, carry=["is_holiday"])))
@@ -46,7 +61,7 @@ def run_training_table(spark: SparkSession, paths: SalesPaths, output: str) -> D
     Scaling is learned from the observed weeks. Missing features stay null, and the scaled ids end in ``_scaled``.
     """
     requests, context = FORECAST_REQUESTS.read(spark, paths.requests), StoreContext.read(spark, paths)
-    rows = add_model_features(context.enrich(history_and_future(context.history, requests)))
+    rows = model_rows(context, requests)
     names = [f"{name}_scaled" if name in SERIES else name for name in MODEL_FEATURES]
     features = (f"{source} AS {name}" for source, name in zip(MODEL_FEATURES, names))
     table = materialize(rows.selectExpr(*KEY, "is_future", SALES.value, *features))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import is_finite
-from tablecast.operators.series import Panel, one_row_per_date
+from tablecast.functions.sqltext import quoted
+from tablecast.operators.series import Arrangement, Panel, one_row_per_date
 from tablecast.operators.skew import collapse_hot_copies
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES
 
@@ -30,23 +31,25 @@ class SalesPaths:
         return cls(*(table.path_in(data_dir) for table in (SALES_HISTORY, STORE_FEATURES, STORES, FORECAST_REQUESTS)))
 
 
-def observations(history: DataFrame) -> DataFrame:
-    """The distinct history rows that have a finite amount."""
-    return one_row_per_date(history.where(is_finite(SALES.value)), SALES)
+def observations(history: DataFrame, arrange: Arrangement = lambda rows: rows) -> DataFrame:
+    """The distinct history rows that have a finite amount; ``arrange`` is as in :func:`one_row_per_date`."""
+    return one_row_per_date(history.where(is_finite(SALES.value)), SALES, arrange)
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations(SALES_HISTORY.load(spark, data_dir))
 
 
-def history_and_future(history: DataFrame, requests: DataFrame) -> DataFrame:
+def history_and_future(
+    history: DataFrame, requests: DataFrame, arrange: Arrangement = lambda rows: rows.repartition(*SERIES)
+) -> DataFrame:
     """One row per observed or requested key, flagged ``is_future`` if it has no amount and ``is_requested``."""
     observed = history.where(is_finite(SALES.value)).withColumn("is_requested", F.lit(False))
     both = observed.unionByName(requests.withColumn("is_requested", F.lit(True)), allowMissingColumns=True)
-    by_series = collapse_hot_copies(both, SERIES).repartition(*SERIES)
+    by_series = arrange(collapse_hot_copies(both, SERIES))
+    details = [name for name in by_series.columns if name not in (*KEY, "is_requested")]
     return by_series.groupBy(KEY).agg(
         F.min("is_requested").alias("is_future"),
-        F.max(SALES.value).alias(SALES.value),
-        F.min_by("is_holiday", "is_requested").alias("is_holiday"),
+        *(F.min_by(quoted(name), "is_requested").alias(name) for name in details),
         F.max("is_requested").alias("is_requested"),
     )

@@ -7,6 +7,9 @@ import pytest
 from tablecast.plans.exams.regression import exam_random_split
 from tablecast.plans.loans.rules import credit_rule_report
 from tablecast.plans.sales import baselines, features, structure
+from tablecast.plans.sales.covariates import StoreContext
+from tablecast.plans.sales.panel import SalesPaths
+from tablecast.sources.catalog import FORECAST_REQUESTS
 from tests.support import physical_plan
 
 
@@ -35,6 +38,16 @@ def test_series_work_is_one_shuffle_and_stays_in_the_jvm(spark, small_dir, query
     assert not re.search("Python|Arrow|Join", plan)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1g", -1])
+def test_model_features_are_shuffled_by_series_once_and_last(spark, small_dir, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    context = StoreContext.read(spark, SalesPaths.in_folder(small_dir))
+    for requests in (None, FORECAST_REQUESTS.load(spark, small_dir)):
+        last, *earlier = shuffles(physical_plan(features.model_rows(context, requests)))
+        assert last == "store_id, dept_id"
+        assert sorted(earlier) == ([] if broadcast_bytes == "1g" else ["store_id"] * 2 + ["store_id, week_date"] * 2)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     assert "EqualTo(dept_id" in physical_plan(structure.longest_series_history(spark, small_dir))
