@@ -76,7 +76,8 @@ class Anchoring:
         spans = np.vstack((matched, reach[:, matched]))
 
         partial = np.flatnonzero(contexts["partial"])
-        unseen = self._first_windows(np.stack((partial, leads[partial], tails[partial])), np.stack((after, back, ahead)))
+        extents = np.stack((partial, leads[partial], tails[partial]))
+        unseen = self._first_windows(extents, np.stack((after, back, ahead)))
         sizes = unseen[1] + unseen[2]
         content = binary_array(texts.data[ranges(origins[unseen[0]] - unseen[1], sizes)], bounds_of(sizes))
         rows, back, ahead = np.concatenate((spans, unseen), axis=1)

@@ -34,7 +34,8 @@ class Pooling:
         by_product = np.outer(by_relevance, parameters["attention"])
         by_signal = by_product * self._gate * (1 - self._signal**2)
         by_gate = by_product * self._signal * self._gate * (1 - self._gate)
-        by_encoded = self.weights[:, None] * by_pooled + by_signal @ parameters["signal"].T + by_gate @ parameters["gate"].T
+        by_encoded = self.weights[:, None] * by_pooled
+        by_encoded += by_signal @ parameters["signal"].T + by_gate @ parameters["gate"].T
         by_input = by_encoded * (1 - self._encoded**2)
         return {
             "encoder": self._instances.T @ by_input,

@@ -38,7 +38,7 @@ class ChainCrf:
         positions, labels = zip(*(labelled for piece in pieces for labelled in piece), strict=True)
         bounds, states = bounds_of([len(piece) for piece in pieces]), np.array(labels, int)
         kinds, numbers = np.array([kind for _, kind in positions]), {}
-        features = np.array([numbers.setdefault(name, len(numbers)) for names, _ in positions for name in sorted(names)])
+        features = np.array([numbers.setdefault(name, len(numbers)) for names, _ in positions for name in names])
         holders = owners_of(bounds_of([len(names) for names, _ in positions]))
         inner = np.setdiff1d(np.arange(len(states)), bounds)
 
@@ -48,7 +48,7 @@ class ChainCrf:
             doubles[inner, states[inner - 1], states[inner]] -= 1
             return {
                 "weights": np.bincount(features, (singles - states)[holders]) / len(states),
-                "transitions": np.stack([doubles[kinds == kind].sum(axis=0) for kind in range(step_kinds)]) / len(states),
+                "transitions": np.tensordot(np.eye(step_kinds)[:, kinds], doubles, axes=1) / len(states),
             }
 
         start = {"weights": np.zeros(len(numbers)), "transitions": np.zeros((step_kinds, 2, 2))}

@@ -45,7 +45,8 @@ class MainTextModel:
         labelled = labelled.where("text IS NOT NULL" if main_text else "html RLIKE '(?i)<article'")
         labelled = labelled.withColumn("draw", F.xxhash64(F.lit(SEED), "html", "text"))
         size = F.octet_length(F.concat_ws("", "html", "text"))
-        sample = sorted(bounded_sample(labelled, F.col("draw"), size, max_pages, max_bytes).collect(), key=lambda row: row.draw)
+        sample = bounded_sample(labelled, F.col("draw"), size, max_pages, max_bytes).collect()
+        sample.sort(key=lambda row: row.draw)
         examples = [*((row.html, row.text) for row in sample), *layout_examples(layout_pages)]
         return cls(ChainCrf.fit([_labelled_chain(Page(markup), text) for markup, text in examples], _STEP_KINDS))
 

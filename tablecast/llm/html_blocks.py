@@ -127,7 +127,8 @@ class Page(HTMLParser):
         for at, block in enumerate(self.blocks):
             element, text = block.element, block.text
             opener = first_sibling.setdefault(element.parent, block)
-            region = "furniture" if block.is_furniture else f"core:{element in core}/titled:{titled and element in titled}"
+            place = f"core:{element in core}/titled:{titled and element in titled}"
+            region = "furniture" if block.is_furniture else place
             shape = [
                 f"tag:{element.tag}",
                 f"length:{min(len(text).bit_length(), 9)}",

@@ -158,4 +158,5 @@ class _Search:
         block = F.expr("IF(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))")
         met = F.expr("array_remove(sequence(0, IF(stray, strays + others, strays) - 1), block)")
         paired = sized.withColumn("block", block).withColumn("met", F.explode(met))
-        return paired.select(*rows.columns, F.expr(f"xxhash64({group}, least(block, met), greatest(block, met)) AS tile"))
+        tile = F.xxhash64(group, F.least("block", "met"), F.greatest("block", "met"))
+        return paired.select(*rows.columns, tile.alias("tile"))

@@ -95,7 +95,9 @@ def pack_examples(
     lost task is redone alone; the layout follows the input's partitions.
     """
     rows = examples.select(
-        column(key).alias("key"), text_of(text).alias("text"), (text_of(prompt) if prompt else F.lit("")).alias("prompt")
+        column(key).alias("key"),
+        text_of(text).alias("text"),
+        (text_of(prompt) if prompt else F.lit("")).alias("prompt"),
     )
     schema = f"key {rows.schema['key'].dataType.simpleString()}, {_PIECE_FIELDS}"
     layout = arrow_schema(schema)
@@ -151,7 +153,7 @@ def pack_pieces(examples: Iterable[Piece], limits: SequenceLimits, max_gap: int
 
 def _pack_pool(pool: list[Piece], limits: SequenceLimits, max_gap: int | None) -> Iterator[list[Piece]]:
     capacity = np.array(astuple(limits), float)
-    demands = np.array([[piece.length for piece in pool], [1] * len(pool), [piece.loss_tokens for piece in pool]], float)
+    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool], float).T.copy()
     # Demands and room count as shares of the capacity, and a scarce dimension counts more.
     weights = demands.mean(axis=1) / capacity**3
     waiting = np.ones(len(pool), bool)

@@ -116,7 +116,8 @@ class _Layout:
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
         first, space, rest = text.partition(" ")
-        return f'<{tag}><a href="#">{first}</a> {rest}</{tag}>' if space and self._chance(0.2) else f"<{tag}>{text}</{tag}>"
+        inner = f'<a href="#">{first}</a> {rest}' if space and self._chance(0.2) else text
+        return f"<{tag}>{inner}</{tag}>"
 
     def _links(self, longest: int) -> str:
         links = [f'<a href="#">{self._words(1, longest)}</a>' for _ in range(self._draws.randint(2, 7))]

@@ -103,7 +103,8 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", _held_out())
-    return LanguageModel.fit(docs.where("NOT held_out")).identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

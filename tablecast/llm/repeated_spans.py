@@ -60,9 +60,9 @@ def remove_repeated_spans(
         # Equal texts enter the sort once, so their match with each other is known from their number.
         copies = sizes.groupBy(sizes.columns).count().where("count > 1").drop("count")
         found = reduce(DataFrame.union, _repeats(texts, min_length, bucket_rows, store), copies)
-        by_text = found.groupBy(F.col("text_id").alias(text_id)).agg(F.collect_set(F.array("start", "end")).alias(spans))
+        by_text = found.groupBy("text_id").agg(F.collect_set(F.array("start", "end"))).toDF(text_id, spans)
         addressed = docs.withColumn(text_id, _digest(content))
-        marked = attach_sparse(addressed, materialize_lookup(by_text), text_id, sizes.withColumnRenamed("text_id", text_id))
+        marked = attach_sparse(addressed, materialize_lookup(by_text), text_id, sizes.select("text_id").toDF(text_id))
     return with_computed(marked, _cut_out, _RESULT_SCHEMA, content, F.col(spans)).drop(text_id, spans)
 
 

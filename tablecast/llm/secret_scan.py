@@ -40,7 +40,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
@@ -104,7 +109,8 @@ class BlobLedger:
             lambda span: F.struct(F.element_at(kinds, span["rank"]), span["start"], span["end"]),
         )
         lookup = self._findings().groupBy(F.col("blob").alias(blob)).agg(secrets.cast(_SECRETS_TYPE).alias(found))
-        joined = attach(versions.select(*map(column, paths), _address(text).alias(blob)), materialize_lookup(lookup), [blob])
+        addressed = versions.select(*map(column, paths), _address(text).alias(blob))
+        joined = attach(addressed, materialize_lookup(lookup), [blob])
         return joined.withColumn("secrets", F.coalesce(found, F.array().cast(_SECRETS_TYPE))).drop(blob, found)
 
     def redact(self, versions: DataFrame, text: str = "text", placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -125,7 +131,8 @@ class BlobLedger:
     def _findings(self) -> DataFrame:
         """The findings of the current rules, each with its rule's ``rank`` from 1."""
         findings = self.entries().select("blob", F.inline("findings"))
-        return findings.withColumn("rank", F.array_position(self._versions, F.col("rule")).cast("int")).where("rank > 0")
+        rank = F.array_position(self._versions, F.col("rule")).cast("int")
+        return findings.withColumn("rank", rank).where("rank > 0")
 
     def _scan(self, unseen: DataFrame) -> DataFrame:
         """A match ends where all matches and gaps up to it add up to, so positions cost one pass over the text."""
@@ -169,4 +176,5 @@ def _substrings(text: Column, spans: Column) -> Column:
         part = F.substr(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
         return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
-    return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(spans, lambda span: cut(wide, span)))[0]
+    encoded_once = F.array(F.encode(text, "UTF-32"))
+    return F.transform(encoded_once, lambda wide: F.transform(spans, lambda span: cut(wide, span)))[0]

@@ -60,7 +60,8 @@ def find_similar_vectors(
     rows = vectors.select(column(key).cast("long").alias("id"), group.alias("group"), values.alias("vector"))
     finite = "forall(vector, value -> coalesce(abs(value) < double('inf'), false))"
     usable = F.expr(f"id IS NOT NULL AND group IS NOT NULL AND {finite} AND exists(vector, value -> value <> 0)")
-    rows = rows.withColumns({half: F.when(usable, F.xxhash64(F.lit(half), "group", "vector")) for half in ("high", "low")})
+    digest = {half: F.when(usable, F.xxhash64(F.lit(half), "group", "vector")) for half in ("high", "low")}
+    rows = rows.withColumns(digest)
 
     with scratch_tables(vectors.sparkSession) as store:
         distinct = rows.where("high IS NOT NULL").groupBy("high", "low", "group", "vector")
@@ -129,7 +130,8 @@ def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) ->
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        return pa.concat_arrays([place(vectors[row : row + _STRIP_ROWS]) for row in range(0, len(vectors), _STRIP_ROWS)])
+        strips = (vectors[row : row + _STRIP_ROWS] for row in range(0, len(vectors), _STRIP_ROWS))
+        return pa.concat_arrays(map(place, strips))
 
     return points.withColumns({"cells": cells_of("vector"), "width": F.size("vector")})
 

@@ -41,7 +41,8 @@ class SortedSuffixes:
         while True:
             lengths[doubtful] = self._hashed_extensions(left[doubtful], right[doubtful])
             claimed = np.arange(self._width) < lengths[doubtful, None]
-            doubtful = doubtful[((self._symbols[left[doubtful]] != self._symbols[right[doubtful]]) & claimed).any(axis=1)]
+            differing = self._symbols[left[doubtful]] != self._symbols[right[doubtful]]
+            doubtful = doubtful[(differing & claimed).any(axis=1)]
             if not len(doubtful):
                 return lengths
             self._rehash()

@@ -75,7 +75,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not (splitter.add_prefix_space or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(byte in vocabulary for byte in splitter.alphabet())
-        and all(token.content.split() == [token.content] and not token.lstrip | token.rstrip for token in added.values())
+        and all(token.content.split() == [token.content] for token in added.values())
+        and not any(token.lstrip or token.rstrip for token in added.values())
     )
     if not by_word:
         return None

@@ -20,7 +20,7 @@ def ngrams_of(text: str) -> list[str]:
 
 def test_held_out_documents_get_their_language(spark, medium_dir, corpus):
     rows = by_id(language_predictions(spark, medium_dir))
-    right = [row["lang_pred"] == document["lang"] for row, document in zip(rows, corpus, strict=True) if row["held_out"]]
+    right = [row["lang_pred"] == given["lang"] for row, given in zip(rows, corpus, strict=True) if row["held_out"]]
     assert 200 < len(right) < 300 and np.mean(right) > 0.98
     assert all(0 <= row["score"] <= 1 for row in rows)
 

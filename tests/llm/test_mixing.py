@@ -42,7 +42,8 @@ def test_a_hot_source_small_sources_and_odd_texts_in_any_layout(frame, as_on_a_c
     mixed = pd.DataFrame(mixed)
     assert_near_targets(mixed)
     rest = mixed["size"].sum() - 9
-    assert mixed.groupby("source", dropna=False).target.first().tolist() == pytest.approx([9, rest * 2 / 7, 0, rest * 5 / 7])
+    targets = mixed.groupby("source", dropna=False).target.first()
+    assert targets.tolist() == pytest.approx([9, rest * 2 / 7, 0, rest * 5 / 7])
 
 
 def test_a_wanted_mean_tilts_the_rates_exponentially(frame):
@@ -75,4 +76,5 @@ def test_copies_become_rows_and_repeated_rows_are_rounded_alike(frame):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_without_words(frame, rows):
-    assert [(row.target, row.copies) for row in mix_sources(frame(SCHEMA, rows), rotating_weights).collect()] == [(0, 0)] * len(rows)
+    mixed = mix_sources(frame(SCHEMA, rows), rotating_weights)
+    assert [(row.target, row.copies) for row in mixed.collect()] == [(0, 0)] * len(rows)

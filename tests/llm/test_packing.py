@@ -65,7 +65,7 @@ def test_odd_and_repeated_rows_come_back_from_the_sequences(documents, ids_of, a
     sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(pieces).collect()}
     assert all(len(ids).bit_count() == 1 for ids in sequences.values())
     restored = [
-        (str(own[0]["doc_id"]), [int(i) for p in own for i in sequences[p["sequence_id"]][p["offset"] :][: p["length"]]])
+        (str(own[0]["doc_id"]), [i for p in own for i in sequences[p["sequence_id"]][p["offset"] :][: p["length"]]])
         for own in grouped(pieces.toArrow().to_pylist(), "example_id", "start").values()
     ]
     assert sorted(restored) == sorted((str(key), [*ids_of(text), 0]) for key, text in zip(keys, texts))
@@ -79,7 +79,7 @@ def test_instruction_examples_stay_whole_within_all_three_limits(frame, ids_of):
     pieces = pack_examples(examples, tokenizer_file(), limits, prompt="question").toArrow().to_pylist()
     assert {p["doc_id"]: p["loss_tokens"] for p in pieces} == {at: len(ids_of(answer)) + 1 for at, _, answer in rows}
     sequences = grouped(pieces, "sequence_id", "offset").values()
-    used = np.array([np.sum([(p["length"], 1, p["loss_tokens"]) for p in own], axis=0) for own in sequences]) / (256, 6, 100)
+    used = np.divide([np.sum([(p["length"], 1, p["loss_tokens"]) for p in own], 0) for own in sequences], (256, 6, 100))
     assert len(pieces) == len(rows) and used.max() <= 1 and used.mean(axis=0).max() > 0.93
 
 

@@ -11,7 +11,7 @@ LABELS = "doc_id long, quality int"
 
 
 def test_held_out_documents_get_their_label(spark, large_dir):
-    labels = dict(zip(*pq.read_table(f"{large_dir}/labels.parquet", columns=["doc_id", "quality"]).to_pydict().values()))
+    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{large_dir}/labels.parquet").to_pylist()}
     rows = [row for row in by_id(quality_predictions(spark, large_dir)) if row["held_out"] and row["doc_id"] in labels]
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if labels[row["doc_id"]] == label]) > 0.95
@@ -35,7 +35,8 @@ def test_attention_finds_the_one_bad_passage_wherever_it_is(frame, documents):
 
 def test_odd_texts_and_labels_give_the_same_model_in_any_layout(frame, documents):
     docs = with_clashing_columns(documents([*ODD_TEXTS, "one", "no key"], [*range(len(ODD_TEXTS)), 3, None]), "score")
-    labels = frame(LABELS, [(0, 0), (1, 0), (3, 1), (3, 0), (4, None), (7, 0), (8, 1), (8, 1), (9, 7), (None, 1), (99, 1)])
+    marks = [(0, 0), (1, 0), (3, 1), (3, 0), (4, None), (7, 0), (8, 1), (8, 1), (9, 7), (None, 1), (99, 1)]
+    labels = frame(LABELS, marks)
     scores, again = (
         {row["doc_id"]: row["score"] for row in by_id(QualityModel.fit(rows, labels).score(docs))}
         for rows in (docs, docs.repartition(7))

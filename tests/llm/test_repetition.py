@@ -14,7 +14,7 @@ def measured_plainly(text: str | None) -> dict:
     lines = [line for line in (text or "").split("\n") if re.search(WORD_PATTERN, line)]
     chars, line_chars = sum(map(len, words)), sum(map(len, lines))
     triples = Counter(zip(words, words[1:], words[2:]))
-    repeats = {at + step for at, gram in enumerate(zip(words, words[1:], words[2:])) if triples[gram] > 1 for step in range(3)}
+    repeats = {at + step for at in range(len(words)) if triples[tuple(words[at : at + 3])] > 1 for step in range(3)}
     shares = {"dup_line_share": (line_chars - sum(map(len, set(lines)))) / max(line_chars, 1)}
     for length in NGRAM_LIMITS:
         first, covered = {}, set()
@@ -30,7 +30,7 @@ def measured_plainly(text: str | None) -> dict:
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeats),
         "base_failed": failed,
-        "kept": not failed and all(share <= limit for share, limit in zip(shares.values(), (0.2, *NGRAM_LIMITS.values()))),
+        "kept": not failed and all(share <= top for share, top in zip(shares.values(), (0.2, *NGRAM_LIMITS.values()))),
     }
 
 
