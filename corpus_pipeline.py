@@ -45,7 +45,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, under its own id, so that the sources weigh 5, 2, 1 in turn."""
-    return _decide(docs, ["doc_id", "text", "source"], lambda rows: repeat_documents(mix_sources(rows, rotating_weights)))
+    needed = ["doc_id", "text", "source"]
+    return _decide(docs, needed, lambda rows: repeat_documents(mix_sources(rows, rotating_weights)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
