@@ -11,15 +11,17 @@ from tablecast.operators.columns import profile_columns
 from tablecast.operators.recommend import LIST_LENGTH
 from tablecast.operators.recursion import HORIZON
 from tablecast.plans.exams.regression import run_regression_report
+from tablecast.plans.loading import run_csv_load
 from tablecast.plans.loans.applications import TARGET, with_label
 from tablecast.plans.loans.models import run_model_comparison
 from tablecast.plans.movies.neighbors import run_neighbor_refresh
 from tablecast.plans.movies.recommendations import recommend_to_user, run_recommendations
-from tablecast.plans.sales import corrections, exchange, features, per_series, pooled, validation
+from tablecast.plans.sales import corrections, exchange, features, horizons, own_columns, per_series, pooled, validation
 from tablecast.plans.sales.panel import SalesPaths
 from tablecast.runtime import build_session
 from tablecast.sources import catalog
 from tablecast.sources.readers import Table, scan
+from tablecast.sources.store import BUCKETS
 from tablecast.streaming.exams import follow_exam_line
 from tablecast.streaming.loans import follow_loan_scores, pinned_model
 from tablecast.streaming.movies import follow_user_profiles
@@ -43,6 +45,9 @@ OPTIONS = {
     "movies": {"required": True, "help": "movie titles"},
     "arrivals": {"required": True, "help": "folder in which new Parquet files arrive"},
     "files-per-batch": {"type": int, "default": 1000, "help": "most files in one streaming batch"},
+    "buckets": {"type": int, "default": BUCKETS, "help": "parts of the stored rows; fixed by the first run"},
+    "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "mark-missing": {"action": "store_true", "help": "tell the model which features are missing"},
     "rounds": {"type": int, "default": pooled.GLOBAL_ROUNDS, "help": "number of trees"},
     "round-limit": {"type": int, "default": ROUND_LIMIT, "help": "most trees of a backtested model"},
     "patience": {"type": int, "default": PATIENCE, "help": "trees without gain after which boosting stops"},
@@ -90,6 +95,12 @@ def profile(spark: SparkSession, options: Options) -> DataFrame:
     return profile_columns(scan(spark, options.input, infer_types=True), options.input)
 
 
+@job("input", "output", "multi-line")
+def load_csv(spark: SparkSession, options: Options) -> DataFrame:
+    """Load any headed CSV export into a typed table, inferring the types."""
+    return run_csv_load(spark, options.input, options.output, options.multi_line)
+
+
 @job("input", "output")
 def sales_load(spark: SparkSession, options: Options) -> DataFrame:
     """Load the new files of a folder of raw sales CSV exports, quarantining invalid lines."""
@@ -120,6 +131,19 @@ def sales_forecast(spark: SparkSession, options: Options) -> DataFrame:
     return pooled.run_global_forecast(spark, _paths(options), options.output, options.rounds)
 
 
+@job(*_SALES, "requests", "rounds", "mark-missing")
+def sales_forecast_own(spark: SparkSession, options: Options) -> DataFrame:
+    """As sales-forecast, but training on whichever numeric and boolean columns the inputs have."""
+    paths = _paths(options)
+    return own_columns.run_own_columns_forecast(spark, paths, options.output, options.rounds, options.mark_missing)
+
+
+@job(*_SALES, "horizon", "rounds")
+def sales_horizons(spark: SparkSession, options: Options) -> DataFrame:
+    """Test the recursive, direct and naive forecasts week by week on the latest dates."""
+    return horizons.run_horizon_backtest(spark, _paths(options), options.output, options.horizon, options.rounds)
+
+
 @job(*_SALES, *_STOPPING)
 def sales_backtest(spark: SparkSession, options: Options) -> DataFrame:
     """Backtest both boosted models over all series."""
@@ -194,17 +218,18 @@ def follow_series(spark: SparkSession, options: Options) -> DataFrame:
     return follow_series_state(_arrivals(spark, catalog.SALES_HISTORY, options), options.output)
 
 
-@job(*_STREAM, "history")
+@job(*_STREAM, "history", "buckets")
 def follow_errors(spark: SparkSession, options: Options) -> DataFrame:
     """Bring the weekly errors of the same-week-last-year forecast up to date with the reports that have arrived."""
     reports = _arrivals(spark, catalog.SALES_REPORTS, options)
-    return follow_forecast_errors(reports, catalog.SALES_HISTORY.read(spark, options.history), options.output)
+    history = catalog.SALES_HISTORY.read(spark, options.history)
+    return follow_forecast_errors(reports, history, options.output, options.buckets)
 
 
-@job(*_STREAM)
+@job(*_STREAM, "buckets")
 def follow_ratings(spark: SparkSession, options: Options) -> DataFrame:
     """Bring the user profiles up to date with the ratings that have arrived."""
-    return follow_user_profiles(_arrivals(spark, catalog.MOVIE_RATINGS, options), options.output)
+    return follow_user_profiles(_arrivals(spark, catalog.MOVIE_RATINGS, options), options.output, options.buckets)
 
 
 @job(*_STREAM, "input")

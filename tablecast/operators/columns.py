@@ -23,12 +23,17 @@ class FeatureColumns(NamedTuple):
     categorical: tuple[str, ...]
 
 
+def is_unnamed(name: str) -> bool:
+    """Whether a column had a blank header."""
+    return bool(_UNNAMED.fullmatch(name))
+
+
 def feature_columns(rows: DataFrame, exclude: Collection[str] = ()) -> FeatureColumns:
     """Sort columns into numeric and categorical, leaving out ids, unnamed index columns and ``exclude``."""
     fields = [
         field
         for field in rows.schema
-        if field.name not in exclude and field.name not in ID_COLUMNS and not _UNNAMED.fullmatch(field.name)
+        if field.name not in exclude and field.name not in ID_COLUMNS and not is_unnamed(field.name)
     ]
     return FeatureColumns(
         numeric=tuple(field.name for field in fields if _role(field) == "numeric"),

@@ -1,15 +1,12 @@
-"""Cosine similarity between users, without pairing up all raters of a hit movie.
+"""Cosine similarity between users, without making a row of every pair of raters of a movie.
 
-With rating vectors scaled to unit length, a similarity is the sum of weight products over shared movies. That sum is
-found in two parts:
+Rating vectors are scaled to unit length and ordered from the most popular movie to the least. Each rating goes to its
+movie's task with its *prefix*, the vector up to that movie. The product of two prefixes is the users' similarity at
+the rarest movie they share, and less at any other, so a task hands on only each rater's best few partners.
 
-* An *ordinary* movie has a bounded list of raters. Each rating is joined to its movie's list and sent to its user's
-  task, which adds up the products and emits only the partners that can still qualify.
-* A *hit* may be rated by everyone. Its few heaviest raters only serve to raise each user's *floor*, the similarity
-  that a partner has to reach. The other raters are filed by weight, and looked at only where an upper bound on the
-  similarity reaches that floor. The bound is the prefix-norm bound of Anastasiu and Karypis, "L2AP" (ICDE 2014).
-
-The surviving pairs then get their exact sum over hits, so no qualifying pair is lost.
+The raters of a hit are cut into bounded blocks by their *reach*, the length of their prefix. Everyone meets the first
+block, which gives each user a *floor* that further partners have to attain. Other blocks are visited only where the
+product of the reaches allows that, as in Anastasiu and Karypis, "L2AP" (ICDE 2014). No qualifying pair is lost.
 """
 
 from dataclasses import dataclass, replace
@@ -21,16 +18,17 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
 from tablecast.operators.ordering import top_per_group
+from tablecast.operators.rater_tiles import PAIR_SCHEMA, TILE, Goal, best_pairs
 from tablecast.operators.ratings import CELL, user_profiles
-from tablecast.operators.shortlist import OWN_COLUMNS, RATER_LISTS, SHORTLIST_SCHEMA, Goal, shortlist_partners
 from tablecast.operators.skew import attach
 from tablecast.runtime import materialize, materialize_lookup, shuffle_partitions
 
 NEIGHBORS = 10
-MAX_LIST_RATERS = 512
+BLOCK_RATERS = 1024
 MAX_TASK_RATINGS = 2048
-WEIGHT_BANDS = 24
+REACH_BANDS = 256
 
+_SEEKERS_PER_RATER = 16
 _PAIR = ["user_id", "neighbor_id"]
 
 
@@ -57,58 +55,46 @@ def neighbors_of_user(kept: DataFrame, user_id: int, count: int = NEIGHBORS) ->
 
 @dataclass(frozen=True)
 class UserVectors:
-    """Unit-length rating vectors, prepared for searching.
-
-    ``weights`` has all ratings, with ``is_hit`` and with ``hit_norm``, the length of the user's vector over hits
-    alone. ``hits`` repeats the ratings of hit movies with their prefixes, and is None if no movie is a hit.
-    """
+    """Unit-length rating vectors: one ``weight`` per rating, with its user's ``watched`` and its movie's ``raters``."""
 
     weights: DataFrame
-    hits: DataFrame | None
+    block_raters: int
 
     @classmethod
-    def of(cls, kept: DataFrame, max_list_raters: int = MAX_LIST_RATERS) -> Self:
+    def of(cls, kept: DataFrame, block_raters: int = BLOCK_RATERS) -> Self:
         """``kept`` has one positive rating per user and movie. It is read repeatedly and is best materialized."""
         popularity = kept.groupBy("movie_id").agg(F.count("*").alias("raters"))
-        hit_movies = materialize_lookup(popularity.where(F.col("raters") > max_list_raters))
-        ratings = attach(kept, hit_movies, ["movie_id"]).withColumn("is_hit", F.expr("raters IS NOT NULL"))
-        users = ratings.groupBy("user_id").agg(
-            F.count("*").alias("watched"),
-            F.expr("sqrt(sum(rating * rating)) AS norm"),
-            F.expr("sqrt(sum(IF(is_hit, rating * rating, 0)) / sum(rating * rating)) AS hit_norm"),
-        )
-        scaled = attach(ratings, users, ["user_id"], "inner", source=kept).withColumn("weight", F.expr("rating / norm"))
-        weights = materialize(scaled.select(*CELL, "weight", "watched", "raters", "is_hit", "hit_norm"))
-        return cls(weights, None if hit_movies.isEmpty() else materialize(_with_prefixes(weights.where("is_hit"))))
+        ratings = attach(kept, popularity, ["movie_id"], "inner")
+        scaled = attach(ratings, user_profiles(kept), ["user_id"], "inner", source=kept)
+        return cls(materialize(scaled.selectExpr(*CELL, "rating / norm AS weight", "watched", "raters")), block_raters)
 
     def only(self, users: DataFrame) -> Self:
         """The vectors of the users in a table of ``user_id``."""
-        return self._filtered(users, "left_semi")
+        return replace(self, weights=self.weights.join(users, "user_id", "left_semi"))
 
     def without(self, users: DataFrame) -> Self:
         """The vectors of all other users."""
-        return self._filtered(users, "left_anti")
-
-    def _filtered(self, users: DataFrame, how: str) -> Self:
-        hits = None if self.hits is None else self.hits.join(users, "user_id", how)
-        return replace(self, weights=self.weights.join(users, "user_id", how), hits=hits)
-
-
-def _with_prefixes(hit_weights: DataFrame) -> DataFrame:
-    """Add the norm and a hash of each user's weights on the hits that are more popular than the row's."""
-    by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
-    prefix = by_popularity.rowsBetween(Window.unboundedPreceding, -1)
-    return hit_weights.select(
-        *CELL,
-        "weight",
-        F.sqrt(F.coalesce(F.expr("sum(weight * weight)").over(prefix), F.lit(0.0))).alias("prefix_norm"),
-        F.bit_xor(F.xxhash64("movie_id", "weight")).over(prefix).alias("prefix_hash"),
-    )
+        return replace(self, weights=self.weights.join(users, "user_id", "left_anti"))
+
+    def prefixes(self, longest: int) -> DataFrame:
+        """The ratings of all users with at most ``longest`` of them, each with its prefix and its reach."""
+        by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
+        prefix = by_popularity.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.weights.where(F.col("watched") <= longest).select(
+            *CELL,
+            "raters",
+            F.collect_list("movie_id").over(prefix).alias("movies"),
+            F.collect_list("weight").over(prefix).alias("weights"),
+            F.sqrt(F.expr("sum(weight * weight)").over(prefix)).alias("reach"),
+        )
 
 
 @dataclass(frozen=True)
 class SimilaritySearch:
-    """A search among ``partners`` on behalf of ``seekers``, both taken from the same :class:`UserVectors`."""
+    """A search among ``partners`` on behalf of ``seekers``, both taken from the same :class:`UserVectors`.
+
+    Users with more than ``max_task_ratings`` would have prefixes too long to carry; their products are summed by joins.
+    """
 
     seekers: UserVectors
     partners: UserVectors
@@ -123,103 +109,89 @@ class SimilaritySearch:
     def top_neighbors(self, count: int = NEIGHBORS, slack: float = 0.0) -> DataFrame:
         """Each seeker's ``count`` most similar other users who share a movie, as :func:`rank_neighbors` gives them.
 
-        Similarities are always exact. With ``slack`` 0 so is the choice; otherwise far fewer raters of hits are
-        examined, and a user who is missed is at most ``1 + slack`` times as similar as the last one returned.
+        Similarities are always exact. With ``slack`` 0 so is the choice; otherwise fewer blocks of hits are visited,
+        and a user who is missed is at most ``1 + slack`` times as similar as the last one returned.
         """
-        return rank_neighbors(self._pairs(Goal(count=count), slack), count)
+        best = rank_neighbors(self._pairs(Goal(count=count), slack), count)
+        if not slack:
+            return best
+        # The block of a pair's rarest shared movie may have been skipped, so its sum is taken anew.
+        own = best.select(_PAIR).join(self.seekers.weights, "user_id")
+        products = own.join(_as_partners(self.partners.weights), ["neighbor_id", "movie_id"])
+        return rank_neighbors(_summed(products), count)
 
     def pairs_from(self, threshold: float) -> DataFrame:
         """``(user_id, neighbor_id, shared_movies, similarity)``, smaller id first, from a positive threshold up."""
         if threshold <= 0:
             raise ValueError(f"The similarity threshold must be positive, not {threshold}")
-        return self._pairs(Goal(threshold=threshold)).where(for_ranking("similarity") >= threshold)
+        pairs = self._pairs(Goal(threshold=threshold)).where("user_id < neighbor_id")
+        return pairs.where(for_ranking("similarity") >= threshold)
 
     def _pairs(self, goal: Goal, slack: float = 0.0) -> DataFrame:
         """Every pair that meets the goal, with its exact similarity, among some that do not."""
-        wanted = "user_id != neighbor_id" if goal.count else "user_id < neighbor_id"
-        shortlist = self._shortlist(goal).where(wanted)
-        if self.seekers.hits is None:
-            return shortlist.drop("floor")
-
-        shortlist = materialize(shortlist)
-        candidates = self._hit_candidates(shortlist, goal, slack).where(wanted).selectExpr(*_PAIR, "0L", "0D")
-        sums = F.max("shared_movies").alias("shared_movies"), F.max("similarity").alias("similarity")
-        return self._add_hits(shortlist.drop("floor").union(candidates).groupBy(_PAIR).agg(*sums))
-
-    def _add_hits(self, pairs: DataFrame) -> DataFrame:
-        """Complete the pairs' sums over ordinary movies by those over hits."""
-        return (
-            pairs.join(self.seekers.hits, "user_id", "left")
-            .join(_as_partners(self.partners.hits), ["neighbor_id", "movie_id"], "left")
-            .groupBy(_PAIR)
-            .agg(
-                F.expr("max(shared_movies) + count(other_weight) AS shared_movies"),
-                F.expr("max(similarity) + coalesce(sum(weight * other_weight), 0) AS similarity"),
-            )
-        )
-
-    def _rater_lists(self, goal: Goal) -> DataFrame:
-        """One row of :data:`RATER_LISTS` per movie: all raters of an ordinary one, the heaviest of a hit."""
-        raters = self.partners.weights
-        listed = raters.where("NOT is_hit")
+        seekers = raters = materialize_lookup(self.seekers.prefixes(self.max_task_ratings))
+        if self.partners is not self.seekers:
+            raters = materialize_lookup(self.partners.prefixes(self.max_task_ratings))
+        is_hit = F.col("raters") > self.partners.block_raters
+        hit_raters = self._in_blocks(raters.where(is_hit), goal)
+        first_block = {"block": F.lit(0).cast("long")}
+        first_raters = raters.where(~is_hit).withColumns(first_block).unionByName(hit_raters.where("block = 0"))
+        found = self._meet(seekers.withColumns(first_block | {"floor": F.lit(goal.threshold)}), first_raters, goal)
+        found = _fullest(found.union(self._prolific_pairs()))
+        later_raters = hit_raters.where("block > 0")
+        if later_raters.isEmpty():
+            return found
+
+        probes = seekers.where(is_hit).withColumn("floor", F.lit(goal.threshold))
         if goal.count:
-            by_weight = [F.desc("weight"), "user_id"]
-            heaviest = top_per_group(raters.where("is_hit"), ["movie_id"], by_weight, goal.count + 1)
-            listed = listed.union(heaviest.drop("rank"))
-        entries = F.collect_list(F.struct("user_id", "weight", "hit_norm"))
-        lists = listed.groupBy("movie_id").agg(entries["user_id"], entries["weight"], entries["hit_norm"])
-        return lists.toDF("movie_id", *RATER_LISTS)
-
-    def _shortlist(self, goal: Goal) -> DataFrame:
-        """The partners met on rater lists that can still qualify, with their sums over ordinary movies."""
-        ratings, lists = self.seekers.weights, self._rater_lists(goal)
-        is_prolific = F.col("watched") > self.max_task_ratings
-        whole = attach(ratings.where(~is_prolific), lists, ["movie_id"], "inner")
-        # The partners of a user with very many ratings are divided among several tasks.
-        shard = f"pmod(hash(ids), ceil(watched / {self.max_task_ratings}))"
-        divided = (
-            ratings.where(is_prolific)
-            .join(lists, "movie_id")
-            .select(*OWN_COLUMNS, "watched", F.inline(F.arrays_zip(*RATER_LISTS)))
-            .where("ids != user_id")
-            .selectExpr(*OWN_COLUMNS, shard, *(f"array({name})" for name in RATER_LISTS))
-        )
-        return (
-            whole.selectExpr(*OWN_COLUMNS, "0L AS shard", *RATER_LISTS)
-            .union(divided)
-            .repartition(shuffle_partitions(lists.sparkSession), "user_id", "shard")
-            .sortWithinPartitions("user_id", "shard")
-            .mapInArrow(partial(shortlist_partners, goal), SHORTLIST_SCHEMA)
-        )
-
-    def _hit_candidates(self, shortlist: DataFrame, goal: Goal, slack: float) -> DataFrame:
-        """The pairs that may qualify by their shared hits alone.
-
-        At the least popular hit that two users share, that sum is at most the product of their weights plus the
-        product of their prefix norms. The bound is tried on whole bands of similar raters first.
-        """
-        raters = self.partners.hits
+            found = materialize(rank_neighbors(found, goal.count))
+            floors = found.where(F.col("rank") == goal.count).selectExpr("user_id", "similarity AS last")
+            probes = probes.join(floors, "user_id", "left")
+            probes = probes.withColumn("floor", F.greatest("floor", F.col("last") * (1 + slack)))
+        blocks = later_raters.groupBy("movie_id", "block").agg(F.max("reach").alias("reach"))
+        blocks = blocks.groupBy("movie_id").agg(F.collect_list(F.struct("block", "reach")).alias("blocks"))
+        in_reach = F.expr(f"filter(blocks, other -> reach * other.reach >= floor - {RANKING_MARGIN}).block")
+        visits = attach(probes, blocks, ["movie_id"], "inner", seekers).withColumn("block", F.explode(in_reach))
+        return _fullest(found.drop("rank").union(self._meet(visits, later_raters, goal)))
+
+    def _in_blocks(self, raters: DataFrame, goal: Goal) -> DataFrame:
+        """Number the raters of each movie into blocks by falling reach, from counts per band instead of a sort."""
         if goal.count:
-            floors = shortlist.groupBy("user_id").agg((F.max("floor") * (1 + slack)).alias("floor"))
-            probes = self.seekers.hits.join(floors, "user_id")
-            # Raters with equal prefixes have equal sums, so only their smallest ids can win the tie.
-            alike = ["movie_id", "weight", "prefix_norm", "prefix_hash"]
-            raters = top_per_group(raters, alike, ["user_id"], goal.count + 1)
-        else:
-            probes = self.seekers.hits.withColumn("floor", F.lit(goal.threshold))
-
-        band = f"floor(weight * {WEIGHT_BANDS}) * {WEIGHT_BANDS + 1} + floor(prefix_norm * {WEIGHT_BANDS}) AS band"
-        filed = materialize_lookup(_as_partners(raters, "prefix_norm AS other_norm", band))
-        bands = filed.groupBy("movie_id", "band").agg(
-            F.max("other_weight").alias("other_weight"), F.max("other_norm").alias("other_norm")
-        )
-        in_reach = f"weight * other_weight + prefix_norm * other_norm >= floor - {RANKING_MARGIN}"
-        # Probes are few bytes but much work, so they are spread by hand.
-        probes = probes.repartition(shuffle_partitions(probes.sparkSession), *CELL)
-        visits = attach(probes, bands, ["movie_id"], "inner", source=self.seekers.hits).where(in_reach)
-        met = attach(visits.drop("other_weight", "other_norm"), filed, ["movie_id", "band"], "inner")
-        return met.where(in_reach).select(_PAIR)
-
-
-def _as_partners(weights: DataFrame, *extra: str) -> DataFrame:
-    return weights.selectExpr("user_id AS neighbor_id", "movie_id", "weight AS other_weight", *extra)
+            # Raters with equal prefixes have equal products, so only their smallest ids can win the tie.
+            raters = top_per_group(raters, ["movies", "weights"], ["user_id"], goal.count + 1).drop("rank")
+        banded = materialize(raters.withColumn("band", F.floor(F.col("reach") * REACH_BANDS)))
+        ahead = "sum(count) OVER (PARTITION BY movie_id ORDER BY band DESC) - count AS ahead"
+        bands = banded.groupBy("movie_id", "band").count().selectExpr("*", ahead)
+        block = f"(ahead + pmod(xxhash64(user_id), count)) DIV {self.partners.block_raters} AS block"
+        placed = attach(banded, bands, ["movie_id", "band"], "inner")
+        return materialize_lookup(placed.selectExpr(*raters.columns, block))
+
+    def _meet(self, visits: DataFrame, raters: DataFrame, goal: Goal) -> DataFrame:
+        """The best partners of each visit to a block. A block with very many visitors is repeated in shards."""
+        shards = f"ceil(raters / {_SEEKERS_PER_RATER * self.partners.block_raters})"
+        vectors = "movie_id", "block", "user_id", "movies", "weights"
+        hosts = raters.selectExpr(*vectors, f"explode(sequence(0, {shards} - 1)) shard", "false seeks", "0D floor")
+        tiles = hosts.union(visits.selectExpr(*vectors, f"pmod(xxhash64(user_id), {shards})", "true", "floor"))
+        # Tiles are few bytes but much work, so their number of tasks is not left to adaptive execution.
+        tiles = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE).sortWithinPartitions(*TILE, "seeks")
+        return tiles.mapInArrow(partial(best_pairs, goal), PAIR_SCHEMA)
+
+    def _prolific_pairs(self) -> DataFrame:
+        own, others, is_prolific = self.seekers.weights, self.partners.weights, F.col("watched") > self.max_task_ratings
+        seeking = own.where(is_prolific).join(_as_partners(others), "movie_id")
+        sought = own.where(~is_prolific).join(_as_partners(others.where(is_prolific)), "movie_id")
+        return _summed(seeking.union(sought).where("user_id != neighbor_id"))
+
+
+def _as_partners(weights: DataFrame) -> DataFrame:
+    return weights.selectExpr("user_id AS neighbor_id", "movie_id", "weight AS other_weight")
+
+
+def _summed(products: DataFrame) -> DataFrame:
+    sums = "count(*) AS shared_movies", "sum(weight * other_weight) AS similarity"
+    return products.groupBy(_PAIR).agg(*map(F.expr, sums))
+
+
+def _fullest(pairs: DataFrame) -> DataFrame:
+    """Of the sums that a pair got at several movies, the one over most of them."""
+    return pairs.groupBy(_PAIR).agg(*(F.max(name).alias(name) for name in ("shared_movies", "similarity")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.operators import balancing
-from tablecast.operators.balancing import ClassSizes
+from tablecast.operators.balancing import NEIGHBOR_SLACK, ClassSizes
 from tablecast.operators.preparation import Preparation
 from tablecast.operators.scaling import fill_missing
 from tablecast.operators.splits import random_split, stratified_folds
@@ -12,9 +12,6 @@ from tablecast.plans.loans.applications import LOAN_FEATURES, LOAN_ID, decided,
 from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.store import publish
 
-# An approximate neighbour is at most 1 + this times as far as the true one; in practice nearly all are the true ones.
-NEIGHBOR_SLACK = 0.25
-
 
 def loan_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80/20 split with exact sizes and the same class shares on both sides."""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.functions.numeric import for_ranking
 from tablecast.operators.ratings import CELL, kept_ratings
-from tablecast.operators.similarity import SimilaritySearch, UserVectors, rank_neighbors
+from tablecast.operators.similarity import NEIGHBORS, SimilaritySearch, UserVectors, rank_neighbors
 from tablecast.operators.skew import attach
 from tablecast.plans.movies.matrix import load_kept, read_ratings
-from tablecast.runtime import materialize, materialize_lookup, run_concurrently, work_folder
+from tablecast.runtime import materialize, materialize_lookup, work_folder
 from tablecast.sources.catalog import MOVIE_RATINGS
 from tablecast.sources.store import DELETED, StoredTable
 
@@ -60,18 +61,25 @@ class NeighborIndex:
 def _updated_lists(old: DataFrame, kept: DataFrame, changed: DataFrame) -> DataFrame:
     """All neighbour lists after the ``changed`` users rated something.
 
-    Only similarities that involve a changed user can differ. A user who neither changed nor lists one who did keeps
-    the stored list and merges the best of the changed users into it; the others are searched anew.
+    Only similarities that involve a changed user can differ. Everyone else keeps their unchanged neighbours and merges
+    the best of the changed users in. A user who was not listed ranks below the old last place, so a new search is
+    needed only where the merged list has fallen below that.
     """
-    listing_changed = attach(old, changed.toDF("neighbor_id"), ["neighbor_id"], "left_semi").select("user_id")
-    unsettled = materialize_lookup(changed.union(listing_changed).distinct())
     everyone = UserVectors.of(kept)
-    searched, challengers = run_concurrently(
-        kept.sparkSession,
-        lambda: SimilaritySearch(everyone.only(unsettled), everyone).top_neighbors(),
-        lambda: SimilaritySearch(everyone.without(unsettled), everyone.only(changed)).top_neighbors(),
+    standing = old.join(changed, "user_id", "left_anti")
+    challengers = SimilaritySearch(everyone.without(changed), everyone.only(changed)).top_neighbors()
+    unaffected = attach(standing, changed.toDF("neighbor_id"), ["neighbor_id"], "left_anti")
+    merged = materialize(rank_neighbors(unaffected.unionByName(challengers)))
+
+    strength = F.struct(for_ranking("similarity"), -F.col("neighbor_id"))
+    before, after = (
+        lists.where(F.col("rank") == NEIGHBORS).select("user_id", strength.alias(name))
+        for lists, name in ((standing, "before"), (merged, "after"))
     )
-    return rank_neighbors(old.join(unsettled, "user_id", "left_anti").unionByName(challengers).unionByName(searched))
+    fallen = before.join(after, "user_id", "left").where("after IS NULL OR after < before").select("user_id")
+    unsettled = materialize_lookup(changed.union(fallen))
+    searched = SimilaritySearch(everyone.only(unsettled), everyone).top_neighbors()
+    return merged.join(unsettled, "user_id", "left_anti").unionByName(searched)
 
 
 def run_neighbor_refresh(spark: SparkSession, ratings_path: str, output: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tablecast.runtime import materialize, run_concurrently
 from tablecast.sources.catalog import FORECAST_REQUESTS, SALES_HISTORY, STORE_FEATURES, STORES
 
 COVARIATES = tuple(name for name, data_type in STORE_FEATURES.columns.items() if data_type == "DOUBLE")
-# A column with this in its name, in any case, holds spend on price cuts, where a missing value means that there was none.
+# A column with this in its name, in any case, holds spend on price cuts, where a missing value means none.
 MARKDOWN = "markdown"
 
 
@@ -29,7 +29,8 @@ def clean_covariates(covariates: DataFrame) -> DataFrame:
     numbers = feature_columns(rows, exclude=STORE_FEATURES.key).numeric
     medians = exact_medians(rows, [name for name in numbers if MARKDOWN not in name.lower()])
     fills = dict.fromkeys(numbers, 0.0) | medians
-    return fill_missing(rows, fills).withColumn("is_holiday", F.col("is_holiday").cast("int"))
+    flags = {name: F.col(quoted(name)).cast("int") for name, data_type in rows.dtypes if data_type == "boolean"}
+    return fill_missing(rows, fills).withColumns(flags)
 
 
 def enrich(rows: DataFrame, cleaned_covariates: DataFrame, stores: DataFrame, history: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,12 @@ def create_empty_file(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a work folder that this run made."""
     file_system, path = _locate(spark, folder)

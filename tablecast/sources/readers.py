@@ -6,20 +6,60 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecast.errors import MissingColumnError
 from tablecast.functions.sqltext import quoted
 from tablecast.sources.folders import matching_paths
 
 CSV_DIALECT = {"header": True, "escape": '"'}
+# The ways in which spreadsheets, databases and statistics tools write a missing value.
+MISSING_SPELLINGS = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+# The text of each type that a column may be found to have, narrowest first.
+_INFERRED_TYPES = {
+    "BIGINT": r"[+-]?\d+",
+    "DOUBLE": r"[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|inf|infinity)",
+    "BOOLEAN": "true|false",
+}
 _CSV_SUFFIX = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False) -> DataFrame:
-    """Read a headed CSV file or folder. Empty and ``NA`` fields are null; a malformed line fails the read."""
-    return spark.read.csv(
-        path, schema, inferSchema=infer_types, nullValue="NA", enforceSchema=False, mode="FAILFAST", **CSV_DIALECT
-    )
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """Read a headed CSV file or folder. The :data:`MISSING_SPELLINGS` are null; a malformed line fails the read.
+
+    Fields stay text unless a ``schema`` is given or types are inferred, which takes one pass over all rows.
+    """
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    reader = spark.read.options(multiLine=multi_line, mode="FAILFAST", **CSV_DIALECT)
+    names = list(types) or reader.csv(path).columns
+    # Every file's header is checked, which needs a blank one under its real name. Several blanks rule the check out.
+    headers = ["" if name == f"_c{index}" else name for index, name in enumerate(names)]
+    unchecked = headers.count("") > 1
+    as_text = StructType([StructField(name, StringType()) for name in (names if unchecked else headers)])
+    raw = reader.csv(path, as_text, enforceSchema=unchecked).toDF(*names)
+    fields = {name: F.col(quoted(name)) for name in raw.columns}
+    texts = raw.select(*(F.when(~field.isin(*MISSING_SPELLINGS), field).alias(name) for name, field in fields.items()))
+    types = _infer_types(texts) if infer_types and not schema else types
+    return texts.withColumns({name: fields[name].cast(data_type) for name, data_type in types.items()})
+
+
+def _infer_types(texts: DataFrame) -> dict[str, str]:
+    """The narrowest type that all present fields of a column have, for the columns that are not plain text."""
+
+    def narrowest(field: Column) -> Column:
+        fits = {
+            name: field.isNull() | (field.rlike(rf"(?i)\A *({pattern}) *\z") & field.try_cast(name).isNotNull())
+            for name, pattern in _INFERRED_TYPES.items()
+        }
+        return F.coalesce(*(F.when(F.bool_and(fit), name) for name, fit in fits.items()))
+
+    found = texts.select(*(narrowest(F.col(quoted(name))) for name in texts.columns)).first() or ()
+    return {name: data_type for name, data_type in zip(texts.columns, found) if data_type}
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
@@ -65,8 +105,16 @@ class Table:
         return self.read(spark, self.path_in(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read headed CSV or Parquet into this schema; text that does not fit its column's type fails the job."""
-        raw = scan(spark, path)
+        """Read just this schema from headed CSV or Parquet; text that does not fit its column's type fails the job."""
+        return self._declared(scan(spark, path), path)
+
+    def read_all(self, spark: SparkSession, path: str) -> DataFrame:
+        """As :meth:`read`, but followed by all other columns, whose types are inferred in CSV."""
+        raw = scan(spark, path, infer_types=True)
+        declared = self.match(raw.columns).values()
+        return self._declared(raw, path, *(quoted(header) for header in raw.columns if header not in declared))
+
+    def _declared(self, raw: DataFrame, path: str, *others: str) -> DataFrame:
         headers = self.match(raw.columns)
         missing = [name for name in self.columns if name not in headers and name not in self.optional]
         if missing:
@@ -74,9 +122,8 @@ class Table:
         if raw.dtypes == [(name, data_type.lower()) for name, data_type in self.columns.items()]:
             return raw
         types = dict(raw.dtypes)
-        return raw.select(
-            *(_typed(header, types[header], self.columns[name]).alias(name) for name, header in headers.items())
-        )
+        typed = (_typed(header, types[header], self.columns[name]).alias(name) for name, header in headers.items())
+        return raw.select(*typed, *others)
 
     def match(self, headers: Sequence[str]) -> dict[str, str]:
         """The first header that stands for each column, for the columns that have one."""

@@ -3,19 +3,26 @@
 Every write goes to a new numbered sub-folder and counts only once it is marked with ``_SUCCESS``. A reader therefore
 sees the old content or the new, never a part of either, and nothing is ever deleted. Folders before the newest
 ``full`` one are no longer read and can be left to the storage's retention rules.
+
+Other tools find an output through its text file ``_CURRENT``, which names the current folders, one to a line.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.errors import InputError
 from tablecast.runtime import map_concurrently, materialize
-from tablecast.sources.folders import create_empty_file, matching_paths
+from tablecast.sources.folders import create_empty_file, matching_paths, write_text
 from tablecast.sources.readers import CSV_DIALECT
 
 MAX_CHANGE_FOLDERS = 16
+BUCKETS = 16
+POINTER = "_CURRENT"
 DELETED = "_deleted"
 _SEQUENCE = "_sequence"
 _MARKER = "/_SUCCESS"
@@ -42,6 +49,8 @@ def publish_with(spark: SparkSession, path: str, write: Callable[[str], None], i
     folder = f"{path}/{sequence:09d}-{'full' if is_full or not current else 'changes'}-{uuid.uuid4().hex[:8]}"
     write(folder)
     create_empty_file(spark, folder + _MARKER)
+    names = (name.rsplit("/", 1)[1] for name in ([folder] if is_full else [*current, folder]))
+    write_text(spark, f"{path}/{POINTER}", "".join(f"{name}\n" for name in names))
     return folder
 
 
@@ -65,32 +74,58 @@ def publish_csv(rows: DataFrame, path: str, order: Sequence[str]) -> str:
     return publish_with(rows.sparkSession, path, writer.csv)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Divides a table among ``count`` folders by a hash of ``columns``, so that a key is read without the rest."""
+
+    columns: Sequence[str]
+    count: int = BUCKETS
+
+    @property
+    def name(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(*self.columns), F.lit(self.count))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.select(self.number()).distinct().collect()]
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        numbered = rows.withColumn(self.name, self.number())
+        numbered.hint("rebalance", self.name).write.partitionBy(self.name).parquet(folder)
+        if not any(matching_paths(rows.sparkSession, folder, f"{self.name}=*")):
+            rows.limit(0).write.parquet(f"{folder}/{self.name}=0")
+
+
 class StoredTable:
     """A Parquet table with one writer, which grows by writing only the rows that changed.
 
     With a ``key``, a later row replaces the earlier one of its key, so writing the same rows twice changes nothing.
-    Without one, rows are appended. The key is stored with the changes, so a reader need not know it.
+    Without one, rows are appended. Accumulated changes are folded into a new full write now and then, which keeps
+    reads short. A reader of the whole table need know neither its key nor its ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), buckets: Buckets | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.buckets = buckets
 
     def exists(self) -> bool:
         return bool(current_folders(self.spark, self.path))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
+    def read(self, only_buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some of its buckets; later writes do not change the returned DataFrame."""
         folders = current_folders(self.spark, self.path)
         if not folders:
             raise FileNotFoundError(f"No complete write under {self.path}")
-        newest = self.spark.read.parquet(folders[-1])
+        newest = self.spark.read.parquet(folders[-1], recursiveFileLookup=True)
         if _SEQUENCE not in newest.columns:
-            return self.spark.read.schema(newest.schema).parquet(*folders)
+            return self._scan(folders, newest, only_buckets)
         key = newest.schema[_SEQUENCE].metadata["key"]
-        base = self.spark.read.schema(newest.drop(DELETED, _SEQUENCE).schema).parquet(folders[0])
-        changes = latest = self.spark.read.schema(newest.schema).parquet(*folders[1:])
+        base = self._scan(folders[:1], newest.drop(DELETED, _SEQUENCE), only_buckets)
+        changes = latest = self._scan(folders[1:], newest, only_buckets)
         if len(folders) > 2:
             values = (name for name in (*base.columns, DELETED) if name not in key)
             latest = changes.groupBy(key).agg(*(F.max_by(name, _SEQUENCE).alias(name) for name in values))
@@ -99,25 +134,41 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        publish(rows, self.path)
+        self._write(rows, is_full=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        publish(rows, self.path, is_full=False)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or replace one row per key, and return the rows as stored.
+        self._compact()
+        self._write(rows, is_full=False)
 
-        A row whose optional :data:`DELETED` column is true removes its key. Accumulated changes are folded into a
-        new full write now and then, which keeps reads short.
-        """
+    def upsert(self, rows: DataFrame) -> None:
+        """Add or replace one row per key. A row whose optional :data:`DELETED` column is true removes its key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
+        if writes := self._compact():
+            self._write(rows.select("*", F.lit(writes).alias(_SEQUENCE, metadata={"key": self.key})), is_full=False)
+        else:
+            self.replace(rows.where(f"NOT {DELETED}").drop(DELETED))
+
+    def _compact(self) -> int:
+        """Fold the changes into a full write if they are many, and return the number of current folders."""
         writes = len(current_folders(self.spark, self.path))
-        if not writes:
-            return publish(rows.where(f"NOT {DELETED}").drop(DELETED), self.path)
-        if writes > MAX_CHANGE_FOLDERS:
-            self.replace(self.read())
-            writes = 1
-        sequence = F.lit(writes).alias(_SEQUENCE, metadata={"key": self.key})
-        return publish(rows.select("*", sequence), self.path, is_full=False)
+        if writes <= MAX_CHANGE_FOLDERS:
+            return writes
+        self.replace(self.read())
+        return 1
+
+    def _write(self, rows: DataFrame, is_full: bool) -> None:
+        write = partial(self.buckets.write, rows) if self.buckets else rows.write.parquet
+        publish_with(self.spark, self.path, write, is_full)
+
+    def _scan(self, folders: Sequence[str], like: DataFrame, only_buckets: Collection[int] | None) -> DataFrame:
+        if only_buckets is not None:
+            pattern = f"{self.buckets.name}=*"
+            parts = [part for folder in folders for part in matching_paths(self.spark, folder, pattern)]
+            if not parts:
+                raise InputError(f"{self.path} was not written in {self.buckets.count} buckets")
+            folders = [part for part in parts if int(part.rsplit("=", 1)[1]) in only_buckets]
+        if not folders:
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet(*folders, recursiveFileLookup=True)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored results current as rows arrive.
 
-No row is ever too late, so there are no watermarks: state grows with the keys, and a large deployment should keep it
-in RocksDB (``spark.sql.streaming.stateStore.providerClass``). Each batch writes the present value of the rows it
-affects, so replaying a batch after a stop changes nothing.
+No row is ever too late, so there are no watermarks: state grows with the keys, and is kept in RocksDB or in bucketed
+tables, never on the heap. Each batch writes the present value of the rows it affects, so replaying a batch after a
+stop changes nothing.
 """

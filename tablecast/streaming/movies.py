@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecast.operators.ratings import CELL, RATING_PRECEDENCE, is_usable, user_profiles
 from tablecast.runtime import work_folder
 from tablecast.sources.catalog import MOVIE_RATINGS
-from tablecast.sources.store import StoredTable
+from tablecast.sources.store import BUCKETS, Buckets, StoredTable
 from tablecast.streaming.rollup import LatestRollup
 from tablecast.streaming.runner import replay
 
 
-def follow_user_profiles(ratings: DataFrame, output: str) -> DataFrame:
+def follow_user_profiles(ratings: DataFrame, output: str, buckets: int = BUCKETS) -> DataFrame:
     """Keep the kept ``ratings`` and the ``user_profiles`` over them; a new rating of a movie replaces the older one."""
     spark = ratings.sparkSession
     return LatestRollup(
-        StoredTable(spark, f"{output}/ratings", CELL),
+        StoredTable(spark, f"{output}/ratings", CELL, Buckets(["user_id"], buckets)),
         RATING_PRECEDENCE,
         StoredTable(spark, f"{output}/user_profiles", ["user_id"]),
         user_profiles,

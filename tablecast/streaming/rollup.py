@@ -1,7 +1,8 @@
 """Summaries over rows that later rows may replace.
 
 Spark cannot stack one streaming aggregate on the updates of another, which "latest row per key, then totals per
-group" would need. The winning rows are kept in a stored table instead, and each batch recomputes the groups it touches.
+group" would need. The winning rows are kept in a stored table instead, and nowhere else. A batch reads only the buckets
+of that table which it touches, and recomputes only its own groups.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tablecast.operators.ordering import latest_per_key
 from tablecast.operators.skew import attach
+from tablecast.runtime import materialize, materialize_lookup
 from tablecast.sources.store import StoredTable
 from tablecast.streaming.runner import catch_up
 
@@ -19,19 +21,30 @@ from tablecast.streaming.runner import catch_up
 class LatestRollup:
     """Keeps ``summaries`` equal to ``summarize`` of the greatest row by ``precedence`` for each key of ``winners``.
 
-    The key of ``summaries`` must be part of the key of ``winners``.
+    The key of ``summaries`` must be part of the key of ``winners``, and ``winners`` must be bucketed by it.
+    ``extend`` may add columns to a batch, or drop rows of it; it is told which buckets the batch touches.
     """
 
     winners: StoredTable
     precedence: Sequence[str]
     summaries: StoredTable
     summarize: Callable[[DataFrame], DataFrame]
+    extend: Callable[[DataFrame, Sequence[int]], DataFrame] | None = None
 
     def follow(self, stream: DataFrame, output: str) -> DataFrame:
         """Catch up with the stream and return the summaries."""
-        catch_up(latest_per_key(stream, self.winners.key, self.precedence), output, "update", self._store)
+        catch_up(stream, output, "append", self.merge)
         return self.summaries.read()
 
-    def _store(self, changed: DataFrame) -> None:
-        groups = self.winners.upsert(changed).select(self.summaries.key).distinct()
-        self.summaries.upsert(self.summarize(attach(self.winners.read(), groups, self.summaries.key, "left_semi")))
+    def merge(self, batch: DataFrame) -> None:
+        """Take in some rows. Taking them in again, as after a stop, changes nothing."""
+        key = self.winners.key
+        arrivals = materialize_lookup(latest_per_key(batch, key, self.precedence))
+        touched = self.winners.buckets.touched_by(arrivals)
+        current = self.extend(arrivals, touched) if self.extend else arrivals
+        if self.winners.exists():
+            groups = arrivals.select(self.summaries.key).distinct()
+            rivals = attach(self.winners.read(touched), groups, self.summaries.key, "left_semi")
+            current = materialize(latest_per_key(rivals.unionByName(current), key, self.precedence))
+        self.winners.upsert(current.join(arrivals, key, "left_semi"))
+        self.summaries.upsert(self.summarize(current))

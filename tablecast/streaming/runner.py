@@ -10,10 +10,23 @@ from tablecast.runtime import work_folder
 from tablecast.sources.readers import Table
 
 REPLAY_BATCHES = 3
+# State lives on the executors' disks, and a batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, read with the table's schema."""
+    """The Parquet files that arrive in a folder, read with the table's schema.
+
+    The session gets those :data:`STATE_SETTINGS` that it has not chosen itself.
+    """
+    for name, value in STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -12,7 +12,7 @@ from tablecast.plans.sales.corrections import REPORT_PRECEDENCE, has_whole_key
 from tablecast.plans.sales.panel import KEY, SALES, SERIES, observations
 from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.catalog import SALES_HISTORY, SALES_REPORTS, STORES
-from tablecast.sources.store import DELETED, StoredTable
+from tablecast.sources.store import BUCKETS, DELETED, Buckets, StoredTable
 from tablecast.streaming.rollup import LatestRollup
 from tablecast.streaming.runner import catch_up, replay
 
@@ -73,12 +73,15 @@ def follow_series_state(history: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def follow_forecast_errors(reports: DataFrame, history: DataFrame, output: str) -> DataFrame:
-    """Keep ``weekly_errors`` of forecasting each reported amount by the same week of the year before."""
-    spark = reports.sparkSession
-    forecasts = observations(history).selectExpr(
-        *SERIES, f"date_add({SALES.date}, {SEASONAL_LAG_DAYS}) AS {SALES.date}", f"{SALES.value} AS forecast"
-    )
+def follow_forecast_errors(reports: DataFrame, history: DataFrame, output: str, buckets: int = BUCKETS) -> DataFrame:
+    """Keep ``weekly_errors`` of forecasting each reported amount by the same week of the year before.
+
+    The forecasts are filed by week once per run, so that a batch reads only those of its own weeks' buckets.
+    """
+    spark, by_week = reports.sparkSession, Buckets([SALES.date], buckets)
+    forecasts = StoredTable(spark, work_folder(spark, "forecasts"), buckets=by_week)
+    next_year = f"date_add({SALES.date}, {SEASONAL_LAG_DAYS}) AS {SALES.date}"
+    forecasts.replace(observations(history).selectExpr(*SERIES, next_year, f"{SALES.value} AS forecast"))
 
     def summarize(winners: DataFrame) -> DataFrame:
         measures = error_measures("actual", "forecast", "n", "zero_actuals", "mae", "rmse", "mape")
@@ -86,11 +89,12 @@ def follow_forecast_errors(reports: DataFrame, history: DataFrame, output: str)
 
     actuals = reports.select(*KEY, *REPORT_PRECEDENCE, finite(SALES.value).alias("actual"))
     return LatestRollup(
-        StoredTable(spark, f"{output}/actuals", KEY),
+        StoredTable(spark, f"{output}/actuals", KEY, by_week),
         REPORT_PRECEDENCE,
         StoredTable(spark, f"{output}/weekly_errors", [SALES.date]),
         summarize,
-    ).follow(actuals.join(materialize(forecasts), KEY), output)
+        lambda arrivals, touched: arrivals.join(forecasts.read(touched), KEY),
+    ).follow(actuals, output)
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:

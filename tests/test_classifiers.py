@@ -107,6 +107,10 @@ def test_cross_validation_counts_every_real_row_once(run, odd_dir):
         np.testing.assert_allclose(folds.std_macro_f1, folds.macro_f1.std(ddof=0), atol=1e-12)
 
 
+def test_every_cross_validated_model_is_useful(run, medium_dir):
+    assert run(models.loan_cross_validation, medium_dir).mean_macro_f1.min() > 0.7
+
+
 def test_a_single_class_cannot_be_learned(spark, run, tmp_path):
     data_dir = write_tables(tmp_path, loan_applications=[(loan_id, *[None] * 11, "Approved") for loan_id in range(20)])
     assert run(models.loan_logistic_weighted, data_dir).empty

@@ -4,7 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecast.operators.nearest import nearest_neighbors
+from tablecast.operators import balancing
+from tablecast.operators.columns import FeatureColumns
+from tablecast.operators.nearest import nearest_neighbors, plan_search
+from tablecast.operators.preparation import Preparation
 from tablecast.operators.space_partition import SpacePartition, squared_distances
 from tablecast.plans.loans.applications import LOAN_FEATURES, load_applications
 from tablecast.plans.loans.sampling import (
@@ -53,7 +56,7 @@ def search(frame, points: np.ndarray, **options) -> pd.DataFrame:
 @pytest.mark.parametrize(
     ("count", "options"),
     [(1, {}), (4, {}), (900, {"cell_sites": 20}), (900, {"cell_sites": 20, "max_cells": 4})],
-    ids=["alone", "fewer than wanted", "many cells", "cells in blocks"],
+    ids=["alone", "fewer than wanted", "many cells", "two levels"],
 )
 def test_exact_search_equals_brute_force(frame, as_on_a_cluster, count, options):
     points = scattered_points(count)
@@ -61,6 +64,25 @@ def test_exact_search_equals_brute_force(frame, as_on_a_cluster, count, options)
     pd.testing.assert_frame_equal(found, brute_force(points, 5), check_dtype=False, atol=1e-8)
 
 
+def test_visits_per_point_stay_flat_beyond_the_broadcast_tree(frame):
+    visits_per_point = []
+    for count in (4000, 16_000):
+        points = np.random.default_rng(count).random((count, 2)).tolist()
+        sites = frame("point ARRAY<DOUBLE>, ids ARRAY<BIGINT>", [(point, [at]) for at, point in enumerate(points)])
+        _, visits = plan_search(sites, numeric_axes=2, wanted=6, slack=0.0, cell_sites=256, max_cells=4)
+        visits_per_point.append(visits.count() / count)
+    assert visits_per_point[1] < 1.15 * visits_per_point[0] < 2
+
+
+def test_a_wide_category_gives_sparse_synthetic_rows(spark):
+    rows = spark.range(5000).selectExpr("id", "int(id % 5 < 2) AS label", "sin(id) AS x", "string(id) AS town")
+    preparation, sizes = Preparation.fit(rows, FeatureColumns(("x",), ("town",))), balancing.ClassSizes.of(rows)
+    draws = balancing.draw_synthetic_rows(balancing.minority_neighbors(rows, "id", preparation, sizes), sizes)
+    synthetic = balancing.oversample(rows, "id", preparation, sizes, draws).where("sample_no IS NOT NULL").collect()
+    assert {(row.features.size, len(row.features.indices)) for row in synthetic} == {(5001, 3)}
+    assert [row.features.values[1:].sum() for row in synthetic] == pytest.approx([1] * 1000)
+
+
 def test_slack_bounds_the_error_at_every_rank(frame):
     points = np.c_[np.random.default_rng(1).normal(size=(1500, NUMERIC_AXES)), np.arange(1500) % 2]
     found, exact = search(frame, points, slack=1.0, cell_sites=100), brute_force(points, 5)

@@ -39,10 +39,10 @@ def test_series_work_is_one_shuffle_and_stays_in_the_jvm(spark, small_dir, query
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["1g", -1])
-def test_model_features_are_shuffled_by_series_once_and_last(spark, small_dir, setting, broadcast_bytes):
+def test_model_features_are_shuffled_by_series_once_and_last(spark, medium_dir, setting, broadcast_bytes):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
-    context = StoreContext.read(spark, SalesPaths.in_folder(small_dir))
-    for requests in (None, FORECAST_REQUESTS.load(spark, small_dir)):
+    context = StoreContext.read(spark, SalesPaths.in_folder(medium_dir))
+    for requests in (None, FORECAST_REQUESTS.load(spark, medium_dir)):
         last, *earlier = shuffles(physical_plan(features.model_rows(context, requests)))
         assert last == "store_id, dept_id"
         assert sorted(earlier) == ([] if broadcast_bytes == "1g" else ["store_id"] * 2 + ["store_id, week_date"] * 2)

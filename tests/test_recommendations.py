@@ -39,11 +39,11 @@ def worked_example(tmp_path) -> tuple[str, str]:
 
 
 @pytest.mark.parametrize(
-    ("folder", "max_list_raters"), [("skewed_dir", 30), ("skewed_dir", 1), ("small_dir", 25), ("odd_dir", 8)]
+    ("folder", "block_raters"), [("skewed_dir", 30), ("skewed_dir", 1), ("small_dir", 25), ("odd_dir", 8)]
 )
-def test_bounding_the_hits_loses_no_pair(spark, request, as_on_a_cluster, folder, max_list_raters):
+def test_bounding_the_hits_loses_no_pair(spark, request, as_on_a_cluster, folder, block_raters):
     data_dir = request.getfixturevalue(folder)
-    vectors = UserVectors.of(load_kept(spark, data_dir), max_list_raters)
+    vectors = UserVectors.of(load_kept(spark, data_dir), block_raters)
     search = SimilaritySearch(vectors, vectors, max_task_ratings=9)
     assert_matches_sql(search.top_neighbors(), data_dir, sql.USER_TOP_NEIGHBORS_SQL)
     pairs = search.pairs_from(0.5).withColumnRenamed("neighbor_id", "other_id")
@@ -59,7 +59,7 @@ def test_looking_up_a_prolific_neighbor_changes_no_recommendation(spark, request
 
 
 def test_a_search_among_some_users_on_behalf_of_others(spark, skewed_dir):
-    vectors = UserVectors.of(load_kept(spark, skewed_dir), max_list_raters=30)
+    vectors = UserVectors.of(load_kept(spark, skewed_dir), block_raters=30)
     seekers, partners = (vectors.only(spark.range(0, 400, step).toDF("user_id")) for step in (2, 3))
     restricted = sql.USER_TOP_NEIGHBORS_SQL.replace("FROM pairs", "FROM pairs WHERE user_id % 2 + neighbor_id % 3 = 0")
     assert_matches_sql(SimilaritySearch(seekers, partners).top_neighbors(), skewed_dir, restricted)
@@ -76,7 +76,7 @@ def test_a_movie_with_billions_of_rater_pairs(spark):
 
 def test_slack_bounds_what_is_missed(spark, skewed_dir):
     exact = duckdb_frame(skewed_dir, sql.USER_TOP_NEIGHBORS_SQL)
-    vectors = UserVectors.of(load_kept(spark, skewed_dir), max_list_raters=30)
+    vectors = UserVectors.of(load_kept(spark, skewed_dir), block_raters=30)
     found = SimilaritySearch(vectors, vectors).top_neighbors(slack=SIMILARITY_SLACK)
     both = exact.merge(found.toPandas(), on=["user_id", "rank"], suffixes=("_exact", ""))
     assert len(both) == len(exact)

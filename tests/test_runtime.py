@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,6 +13,14 @@ def test_work_folders_are_new_and_lie_in_the_configured_checkpoint_folder(spark)
     assert spark.conf.get("spark.checkpoint.dir") in first
 
 
+def test_scratch_tables_last_for_their_block(spark):
+    with runtime.scratch_tables(spark) as store:
+        table = store(spark.range(3))
+        files = [Path(urlparse(name).path) for name in table.inputFiles()]
+        assert table.count() == 3 and files
+    assert not any(map(Path.exists, files))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

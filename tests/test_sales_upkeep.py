@@ -2,6 +2,7 @@
 
 import sys
 
+import pandas as pd
 import pytest
 
 from tablecast.plans.sales import sql
@@ -45,6 +46,9 @@ def test_forecasts_survive_the_csv_at_full_precision_and_a_rerun_replaces_them(s
         write_forecast_csv(frame(schema, written), str(tmp_path))
         [folder] = current_folders(spark, str(tmp_path))
         assert rows_of(read_forecast_csv(spark, folder)) == written[::-1]
+        # A reader without the library follows the pointer.
+        files = (tmp_path / (tmp_path / "_CURRENT").read_text().strip()).glob("*.csv")
+        assert len(pd.concat(map(pd.read_csv, files))) == len(written)
 
 
 def test_validation_lists_the_failing_keys(spark, odd_dir, tmp_path):

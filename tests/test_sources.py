@@ -3,13 +3,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import DateTimeException
+from pyspark.sql import functions as F
 
-from tablecast.errors import MissingColumnError
+from tablecast.errors import InputError, MissingColumnError
 from tablecast.operators.columns import feature_columns
 from tablecast.sources import catalog, store
-from tablecast.sources.csv_text import LINES_PER_CHUNK, csv_lines
-from tablecast.sources.readers import scan
-from tablecast.sources.store import DELETED, StoredTable, current_folders, publish, publish_with
+from tablecast.sources.csv_text import LINES_PER_CHUNK, csv_lines, read_csv_files
+from tablecast.sources.readers import MISSING_SPELLINGS, read_csv, scan
+from tablecast.sources.store import DELETED, Buckets, StoredTable, current_folders, publish, publish_with
 from tests.support import rows_of
 
 
@@ -56,6 +57,26 @@ def test_inferred_types_decide_the_feature_roles(spark, tmp_path):
     assert feature_columns(scan(spark, path, infer_types=True), exclude=["y"]) == (("ID", " income"), ("flag", "town"))
 
 
+def test_every_usual_spelling_of_a_missing_value_is_null(spark, tmp_path):
+    lines = ["whole,part,text", "1,2,none", "-3,1e3, NA", *(",".join([spelling] * 3) for spelling in MISSING_SPELLINGS)]
+    path = write(tmp_path / "gaps.csv", "\n".join(lines))
+    expected = [(None, None, None)] * len(MISSING_SPELLINGS) + [(-3, 1000.0, " NA"), (1, 2.0, "none")]
+    declared = read_csv(spark, path, "whole LONG, part DOUBLE, text STRING")
+    for rows in (read_csv(spark, path, infer_types=True), declared):
+        assert [data_type for _, data_type in rows.dtypes] == ["bigint", "double", "string"]
+        assert rows_of(rows) == expected
+
+
+def test_a_large_file_is_read_in_splits_and_keeps_its_header_and_line_numbers(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 4000)
+    ends = ("\n", "\r\n\r\n", "\r")
+    path = write(tmp_path / "large.csv", "\N{BYTE ORDER MARK}" + "".join(f"{n}{ends[n % 3]}" for n in range(3000)))
+    files = read_csv_files(spark, path)
+    assert files.select("split").distinct().count() > 3
+    lines = csv_lines(files, {"first": F.col("header")[0]}).select("line_no", "line", "first")
+    assert rows_of(lines) == [(number, str(number), "0") for number in range(3000)]
+
+
 def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(frame, as_on_a_cluster):
     count = 6 * LINES_PER_CHUNK
     files = frame("file_id BIGINT, csv_text STRING", [(1, "\n".join(map(str, range(count))))])
@@ -79,9 +100,30 @@ def test_publishing_again_replaces_the_output_and_a_stopped_write_does_not(spark
     assert rows_of(StoredTable(spark, path).read()) == [(0,), (1,)]
 
 
-def test_upserts_replace_and_delete_by_key_across_compactions(spark, frame, tmp_path, monkeypatch):
+def test_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    names = [Path(folder).name for folder in current_folders(spark, str(tmp_path))]
+    assert len(names) == 2 and (tmp_path / "_CURRENT").read_text().split() == names
+
+
+def test_buckets_are_read_by_themselves_and_their_number_cannot_change(spark, tmp_path):
+    buckets = Buckets(["id"], 4)
+    table = StoredTable(spark, str(tmp_path), ["id"], buckets)
+    table.upsert(spark.range(0))
+    table.upsert(spark.range(40))
+    assert rows_of(table.read([1, 2])) == rows_of(spark.range(40).where(buckets.number().isin(1, 2)))
+    with pytest.raises(InputError, match="not written in 5 buckets"):
+        StoredTable(spark, str(tmp_path), ["id"], Buckets(["id"], 5)).read([1])
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets(["key"], 3)])
+def test_upserts_replace_and_delete_by_key_across_compactions(spark, frame, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 3)
-    table, expected = StoredTable(spark, str(tmp_path), ["key"]), {}
+    table, expected = StoredTable(spark, str(tmp_path), ["key"], buckets), {}
     batches = [{1: "a", 2: "b", 3: None}, {2: "c", 4: "d"}, {1: None, 4: None}, {1: "e"}, {1: "e"}, {2: None, 5: "f"}]
     for batch in batches:
         rows = [(key, value, value is None) for key, value in batch.items()]

@@ -66,6 +66,28 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_dir, tmp_path, deliver,
         assert sorted(published(spark, tmp_path, "quarantine").report_id) == [11, 12]
 
 
+def test_state_is_kept_in_rocksdb_with_change_logs(tmp_path, deliver):
+    follow_series_state(deliver(catalog.SALES_HISTORY, odd_tables.ROWS["sales_history"][:9]), str(tmp_path))
+    assert any(tmp_path.glob("progress/state/**/*.changelog")) and not any(tmp_path.glob("progress/state/**/*.delta"))
+
+
+@pytest.mark.parametrize("follow", [follow_user_profiles, follow_forecast_errors], ids=lambda follow: follow.__name__)
+def test_a_batch_of_one_key_reads_only_its_own_bucket(spark, odd_dir, tmp_path, deliver, monkeypatch, follow):
+    table, static_tables, _ = JOBS[follow]
+    arguments = (*(static.load(spark, odd_dir) for static in static_tables), str(tmp_path))
+    follow(deliver(table, odd_tables.ROWS[table.name]), *arguments)
+    buckets_read = set()
+
+    def recording_read(stored, *buckets, read=store.StoredTable.read):
+        rows = read(stored, *buckets)
+        buckets_read.update(name.split("/")[-2] for name in rows.inputFiles() if stored.buckets)
+        return rows
+
+    monkeypatch.setattr(store.StoredTable, "read", recording_read)
+    follow(deliver(table, odd_tables.ROWS[table.name][:1]), *arguments)
+    assert len(buckets_read) == 1 < len({folder.name for folder in tmp_path.glob("*/*/bucket_*")})
+
+
 def test_a_week_disappears_when_its_only_amount_is_withdrawn(spark, odd_dir, tmp_path, deliver):
     amount, withdrawal = (report for report in odd_tables.ROWS["sales_reports"] if report[0] in (6, 7))
     history = catalog.SALES_HISTORY.load(spark, odd_dir)
