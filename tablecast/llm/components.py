@@ -1,5 +1,6 @@
-"""Connected components of a table of links, without bringing the links or any one component into a single task."""
+"""Connected components of a table of links, of which no task holds more than a bounded number."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,25 +27,30 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def connected_components(links: DataFrame, contracted_links: int = CONTRACTED_LINKS) -> DataFrame:
-    """For links ``(node, parent)`` in either direction, every node with the smallest node it reaches as ``parent``.
+    """For stored links ``(node, parent)`` in either direction, every node with the smallest it reaches as ``parent``.
 
     The smallest node of a component has no row. Tasks reduce ``contracted_links`` links at a time to stars, and
     between such passes every node hands its neighbours to its lowest one (Kiveris et al., 2014).
     """
+    stored = links
     with scratch_tables(links.sparkSession) as store:
         while True:
-            links = store(_contract(links.select("node", "parent").distinct(), contracted_links))
-            nodes = store(links.groupBy("node").agg(F.min("parent").alias("low"), F.max("parent").alias("high")))
-            lowest = nodes.selectExpr("node", "low AS parent")
-            forks = nodes.where("low < high").select("node", "low")
-            chains = nodes.selectExpr("low AS node").distinct().join(nodes, "node", "left_semi")
-            if not forks.select("node").union(chains).count():
-                return materialize_lookup(lowest)
-            handed = links.join(forks, "node").where("parent > low").selectExpr("parent AS node", "low AS parent")
-            onward = attach(lowest.union(handed), nodes.selectExpr("node AS parent", "low"), ["parent"], source=links)
+            tasks = max(1, math.ceil(stored.count() / contracted_links))
+            stored = store(_contract(links.select("node", "parent").distinct().coalesce(tasks), contracted_links))
+            if _is_star_forest(stored):
+                return materialize_lookup(stored)
+            lowest = store(stored.groupBy("node").agg(F.min("parent").alias("low")))
+            handed = stored.join(lowest, "node").selectExpr("IF(parent > low, parent, node) AS node", "low AS parent")
+            onward = attach(handed, lowest.withColumnRenamed("node", "parent"), ["parent"], source=stored)
             links = onward.selectExpr("node", "coalesce(low, parent) AS parent")
 
 
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (end, parents, has_child)")
+    return not ends.groupBy("end").agg(F.expr("sum(parents) + max(has_child) AS roles")).where("roles > 1").count()
+
+
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """Add the component of the column ``node``; a node without links is its own."""
     found = attach(rows, components.select(F.col("node").alias(node), F.col("parent").alias(name)), [node])
