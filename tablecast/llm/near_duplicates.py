@@ -11,19 +11,18 @@ A link passes the union-sketch estimate and then the Jaccard test on full sets.
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.llm.arrays import list_array
 from tablecast.llm.components import LINK_SCHEMA, connected_components, with_component
-from tablecast.llm.frames import Columns, Store, column, map_groups, possibly_in, text_of, unused_name, with_computed
+from tablecast.llm.frames import Store, column, map_groups, possibly_in, text_of, unused_name, with_computed
 from tablecast.llm.sketches import SKETCH_SCHEMA, Resemblance
+from tablecast.llm.texts import WORD_PATTERN
 from tablecast.operators.skew import attach
 from tablecast.runtime import materialize_lookup, scratch_tables
 
 BLOCK_ROWS = 256
-_RARE_COUNT = 8
+_RARE_COUNT = 64
 _SHINGLES_PER_ROW = 2048
 _SCREENED_SCHEMA = "value long, node long, n_shingles long, bitmap binary, head long, partner long"
 _MEMBER_SCHEMA = "family long, node long, n_shingles long, component long"
@@ -95,23 +94,21 @@ class _Search:
     def _postings(self, nodes: DataFrame) -> DataFrame:
         """The inverted lists in tiles of bounded size. In a list of several tiles, ``head`` is its smallest node."""
         retained = nodes.select("node", F.explode("sketch").alias("value"))
-        counts = retained.groupBy("value").agg(F.count("*").alias("count"), F.min("node").alias("head"))
+        head = F.when(F.count("*") > self.block_rows, F.min("node"))
+        counts = retained.groupBy("value").agg(F.count("*").alias("count"), head.alias("head"))
         common = self.store(counts.where(F.col("count") > min(_RARE_COUNT, self.block_rows)))
         held = attach(possibly_in(retained, common, "value"), common, ["value"], "inner", retained)
         by_count = held.groupBy("node").agg(F.expr("sort_array(collect_set(struct(count, value, head))) AS common"))
 
         size, percent, overlap = self.resemblance.sketch_size, self.resemblance.percent, self.resemblance.least_overlap
         shared = f"IF(100 * n_shingles <= {percent * size}, ({percent} * n_shingles + 99) DIV 100, {overlap})"
-        rare = "transform(array_except(sketch, common.value), value -> struct(1L AS count, value, 0L AS head))"
+        rare = "transform(array_except(sketch, common.value), value -> struct(1L count, value, bigint(NULL) head))"
         own = "filter(common, entry -> array_contains(sketch, entry.value))"
         rarest = F.expr(f"slice(concat({rare}, {own}), 1, CAST(size(sketch) - {shared} + 1 AS INT))")
         ranked = nodes.join(by_count, "node", "left").withColumn("common", F.coalesce("common", F.array()))
-        blocks = F.ceil(F.col("count") / self.block_rows)
-        return ranked.select("node", "n_shingles", "bitmap", F.inline(rarest)).select(
-            (F.col("value").bitwiseXOR(F.pmod(F.xxhash64("node", "value"), blocks))).alias("tile"),
-            *("value", "node", F.col("node").alias("component"), "n_shingles", "bitmap"),
-            F.when(blocks > 1, F.col("head")).alias("head"),
-        )
+        block = F.pmod(F.xxhash64("node", "value"), F.ceil(F.col("count") / self.block_rows))
+        postings = ranked.select("node", F.col("node").alias("component"), "n_shingles", "bitmap", F.inline(rarest))
+        return postings.withColumn("tile", F.col("value").bitwiseXOR(block)).drop("count")
 
     def _likely_groups(self, suspects: DataFrame) -> DataFrame:
         """Every node follows its smallest partner; one that leads in a tile of a long list follows the list's head."""
@@ -135,17 +132,11 @@ class _Search:
         return self.store(members.withColumn("stray", F.expr("component <> family")))
 
     def _confirmed(self, members: DataFrame) -> DataFrame:
-        """The links within families. Only the texts of members are read again, and only their shingle hashes move."""
-        resemblance = self.resemblance
-
-        def shingles(strings: pa.Array) -> Columns:
-            return {"shingles": list_array(*resemblance.shingle_sets(strings))}
-
-        texts = possibly_in(self.texts, members, "node")
-        sets = with_computed(texts, shingles, "shingles array<long>", F.col("text")).where(F.size("shingles") > 0)
+        """The links within families. Only the texts of members enter a shuffle."""
+        texts = possibly_in(self.texts, members, "node").where(F.col("text").rlike(WORD_PATTERN))
         tiles = self._tiles(members, "family", F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1)))
-        filled = tiles.join(sets, "node").select("tile", "node", "component", "shingles")
-        return self.store(map_groups(filled, "tile", resemblance.confirm, LINK_SCHEMA))
+        filled = tiles.join(texts, "node").select("tile", "node", "component", "text")
+        return self.store(map_groups(filled, "tile", self.resemblance.confirm, LINK_SCHEMA))
 
     def _tiles(self, rows: DataFrame, group: str, weight: Column) -> DataFrame:
         """Repeat rows into tiles of two blocks, such that every ``stray`` meets each other row of its group.
@@ -154,7 +145,8 @@ class _Search:
         """
         totals = (F.sum(F.when(side, weight).otherwise(0)) for side in (F.col("stray"), ~F.col("stray")))
         strays, others = (F.greatest(F.ceil(total / self.block_rows), F.lit(1)) for total in totals)
-        sized = attach(rows, rows.groupBy(group).agg(strays.alias("strays"), others.alias("others")), [group], "inner")
+        sizes = rows.groupBy(group).agg(strays.alias("strays"), others.alias("others"))
+        sized = attach(rows, self.store(sizes.where("strays + others > 2")), [group]).fillna(1, ["strays", "others"])
         block = F.expr("IF(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))")
         met = F.expr("array_remove(sequence(0, IF(stray, strays + others, strays) - 1), block)")
         paired = sized.withColumn("block", block).withColumn("met", F.explode(met))

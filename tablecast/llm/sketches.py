@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 
 from tablecast.llm.arrays import binary_array, bounds_of, flatten, list_array, owners_of, ranges, scramble
-from tablecast.llm.frames import Columns
+from tablecast.llm.frames import Columns, text_slices
 from tablecast.llm.texts import Texts
 
 SKETCH_SCHEMA = "n_shingles long, digest binary, sketch array<long>, bitmap binary"
@@ -93,15 +93,17 @@ class Resemblance:
         return postings.append_column("partner", pa.array(partners, mask=partners == _NOTHING))
 
     def confirm(self, members: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        """Links that join the components of each group as far as the full ``shingles`` allow.
+        """Links that join the components of each group as far as the full sets of their texts allow.
 
         Members that are joined already are not compared, so a group of near copies costs one pass, not all its pairs.
         """
         nodes, components = members["node"].to_numpy(), members["component"].to_numpy()
+        texts = members["text"]
+        sets = pa.concat_arrays([list_array(*self.shingle_sets(texts[part])) for part in text_slices(texts)])
         links = [
             (nodes[start + member], nodes[start + other])
             for start, end in pairwise(bounds.tolist())
-            for member, other in self._spanning_links(*flatten(members["shingles"][start:end]), components[start:end])
+            for member, other in self._spanning_links(*flatten(sets[start:end]), components[start:end])
         ]
         return dict(zip(("node", "parent"), np.array(links, np.int64).reshape(-1, 2).T, strict=True))
 
