@@ -146,6 +146,8 @@ def _solve_dual(cells: DataFrame, sources: _Sources, targets: np.ndarray, width:
     wanted = targets > 0
     tilt = accepted = _Tilt(np.where(wanted, 0.0, -np.inf), np.zeros(width), max_repeats)
     lowest, step = np.inf, np.zeros(len(targets) + width)
+    # If any rates meet the constraints, their entropy keeps the dual above this value.
+    bottom = -sources.sizes.sum() * max_repeats * math.log(max_repeats + 1)
     for _ in range(MAX_EVALUATIONS):
         potential, moments, curvature = _dual_terms(cells, sources, tilt)
         excess, imbalance = moments[:, 0] - targets, moments[:, 1:].sum(axis=0)
@@ -154,6 +156,8 @@ def _solve_dual(cells: DataFrame, sources: _Sources, targets: np.ndarray, width:
             # Sums in another order differ in their last digits, which must not reach the rounding.
             return _Tilt(tilt.multipliers.round(10), tilt.slopes.astype(np.float32).astype(float), max_repeats)
         objective = potential - tilt.multipliers[wanted] @ targets[wanted]
+        if objective < bottom:
+            break
         if objective <= lowest + 1e-12 * targets.sum():
             accepted, lowest, step = tilt, objective, _newton_step(excess, imbalance, curvature)
         else:
