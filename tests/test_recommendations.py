@@ -1,5 +1,6 @@
 import random
 import sys
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -74,6 +75,24 @@ def test_a_movie_with_billions_of_rater_pairs(spark):
     assert rows_of(neighbors.groupBy(in_own_run).count()) == [(True, 600_000)]
 
 
+def test_twice_the_users_of_a_long_tailed_catalogue_cost_less_than_thrice_the_work(spark, monkeypatch):
+    work = Counter()
+
+    def counting_meet(search, visits, raters, goal, meet=SimilaritySearch._meet):
+        sizes = raters.groupBy("movie_id", "block").count()
+        rows, pairs = visits.join(sizes, ["movie_id", "block"]).selectExpr("count(*)", "sum(count)").first()
+        work.update({("rows", users): rows, ("pairs", users): pairs or 0})
+        return meet(search, visits, raters, goal)
+
+    monkeypatch.setattr(SimilaritySearch, "_meet", counting_meet)
+    for users in (5000, 10_000):
+        movie = "floor(pow(2000, pmod(xxhash64(id), 1000000) / 1000000)) AS movie_id"
+        cells = spark.range(20 * users).selectExpr("id DIV 20 AS user_id", movie).distinct()
+        ratings = cells.selectExpr("*", "1D + pmod(hash(user_id, movie_id), 5) AS rating")
+        SimilaritySearch.among(materialize(ratings)).top_neighbors()
+    assert all(work[measure, 10_000] < 3 * work[measure, 5000] for measure in ("rows", "pairs"))
+
+
 def test_slack_bounds_what_is_missed(spark, skewed_dir):
     exact = duckdb_frame(skewed_dir, sql.USER_TOP_NEIGHBORS_SQL)
     vectors = UserVectors.of(load_kept(spark, skewed_dir), block_raters=30)
