@@ -25,7 +25,7 @@ _SECRETS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 class Rule:
     """The leftmost, non-overlapping matches of a Java ``pattern`` whose ``group`` has ``min_length`` characters.
 
-    A finding is the whole match. The pattern must not match the empty string.
+    A finding is that group, the secret itself, which has to end the match. The pattern must not match the empty string.
     """
 
     kind: str
@@ -55,8 +55,8 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{20,}"),
-    Rule("bearer", r"Bearer [\w.~+/-]{32,}=*"),
-    Rule("url_login", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("bearer", r"Bearer ([\w.~+/-]{32,}=*)", group=1),
+    Rule("url_login", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
@@ -139,7 +139,7 @@ class BlobLedger:
         matches = F.flatten(F.array_compact(F.array(*map(_matches, self._rules))))
         so_far = Window.partitionBy("blob", "rule").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
         placed = unseen.select("blob", "rules", F.inline_outer(matches))
-        placed = placed.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+        placed = placed.withColumn("end", F.sum("advance").over(so_far))
         finding = F.expr("IF(long_enough, struct(rule, end - length AS start, end), NULL)")
         return placed.groupBy("blob", "rules").agg(F.collect_list(finding).alias("findings"))
 
@@ -161,8 +161,8 @@ def _matches(rule: Rule) -> Column:
         return F.struct(
             F.lit(rule.version).alias("rule"),
             index.alias("index"),
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["match"]).alias("length"),
+            (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(part["secret"]).alias("length"),
             (F.length(part["secret"]) >= rule.min_length).alias("long_enough"),
         )
 

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "Two words",
-    "naïve café 😀 文字 no-break em \x1f\x00 end",
+    "naïve café 😀 文字\xa0no-break\u2003em \x1f\x00 end",
     "line\nline\n\n\nline \nline\r\n \n \n# $5 <b>",
     "la " * 70,
     prose(1, 80),

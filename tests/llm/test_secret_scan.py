@@ -17,14 +17,14 @@ HEX, ACCESS = "0123456789abcdef", "AKIA" + "MADEUP0" * 2
 LEAKS = [
     f"😀é API_KEY' : \"{HEX}\" and {ACCESS}, not {ACCESS[:-1]} or {HEX[1:]}",
     "token=secret: swallowed-by-the-short-match ſecret=not-folded-like-s",
-    f"﻿{HEX}{ACCESS}﻿ {HEX}",
+    f"\ufeff{HEX}{ACCESS}\ufeff {HEX}",
     f"{HEX} " * 30_000,
 ]
 
 
 def found_plainly(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,16 +58,17 @@ def test_odd_texts_and_many_copies(ledger, documents, as_on_a_cluster):
 
 
 def test_published_formats(ledger, documents):
-    texts = {
-        "private_key": "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY-----",
-        "jwt": "eyJmadeup00.eyJmadeup00.signature0",
-        "github": "ghp_" + "X" * 36,
-        "slack": "xoxb-" + "X" * 20,
-        "bearer": "Bearer " + "X" * 32,
-        "url_login": "://someone:madeup@",
+    cases = {
+        "private_key": ("", "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY-----", " and more"),
+        "jwt": ("(", "eyJmadeup00.eyJmadeup00.signature0", ")"),
+        "github": ("", "ghp_" + "X" * 36, ""),
+        "slack": ("", "xoxb-" + "X" * 20, ""),
+        "bearer": ("Bearer ", "X" * 32, "\n"),
+        "url_login": ("ftp://someone:", "madeup", "@example.org"),
     }
-    found = ledger.find_secrets(documents([f"( {text} )" for text in texts.values()]), ["doc_id"])
-    assert spans_of(by_id(found)) == [[(kind, 2, 2 + len(text))] for kind, text in texts.items()]
+    found = ledger.find_secrets(documents(list(map("".join, cases.values()))), ["doc_id"])
+    expected = [[(kind, len(before), len(before + secret))] for kind, (before, secret, _) in cases.items()]
+    assert spans_of(by_id(found)) == expected
 
 
 def test_only_unseen_pairs_of_content_and_rule_are_scanned(spark, frame, tmp_path):
