@@ -53,9 +53,10 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_dir, tmp_path, deliver,
     first, second = shuffled_halves(table)
     follow(deliver(table, first), *arguments)
 
-    def fail_after_marking(*location, mark=store.create_empty_file):
-        mark(*location)
-        raise OSError("stopped after the batch's first write")
+    def fail_after_marking(session, location, mark=store.create_empty_file):
+        mark(session, location)
+        if location.startswith(str(tmp_path)):
+            raise OSError("stopped after the batch's first write")
 
     stream = deliver(table, second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
