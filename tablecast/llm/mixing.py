@@ -26,7 +26,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 MAX_SOURCES = 1_000_000
 MAX_EVALUATIONS = 200
 TOLERANCE = 1e-9
-_MAX_STEP = 4.0
+_MAX_FACTOR = 50.0
 _CAPPED_CURVATURE = 1e-3
 _DRAW_BITS = 50
 _BITS_PER_PASS = 10
@@ -184,8 +184,9 @@ def _newton_step(excess: np.ndarray, imbalance: np.ndarray, curvature: np.ndarra
     diagonal, coupling = np.where(curvature[:, 0, 0] > 0, curvature[:, 0, 0], 1.0), curvature[:, 0, 1:]
     complement = curvature[:, 1:, 1:].sum(axis=0) - coupling.T @ (coupling / diagonal[:, None])
     slopes = np.linalg.pinv(complement) @ (coupling.T @ (excess / diagonal) - imbalance)
-    step = np.concatenate((-(excess + coupling @ slopes) / diagonal, slopes))
-    return step / max(1.0, np.abs(excess / diagonal).max() / _MAX_STEP)
+    # A source's own correction is taken as a factor on its rates; added to the exponent, it would overshoot the cap.
+    corrections = np.log(np.clip(1 - excess / diagonal, 1 / _MAX_FACTOR, _MAX_FACTOR))
+    return np.concatenate((corrections - coupling @ slopes / diagonal, slopes))
 
 
 def _draw(rate: Column, chance: Column) -> Column:

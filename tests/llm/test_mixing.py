@@ -46,6 +46,12 @@ def test_a_hot_source_small_sources_and_odd_texts_in_any_layout(frame, as_on_a_c
     assert targets.tolist() == pytest.approx([9, rest * 2 / 7, 0, rest * 5 / 7])
 
 
+def test_thousands_of_sources_of_very_different_sizes(frame):
+    draws = random.Random(2)
+    rows = [(at, "w " * int(3000 ** draws.random()), f"host{at % 3000}") for at in range(5000)]
+    assert_near_targets(mix_sources(frame(SCHEMA, rows), rotating_weights).drop("text").toArrow().to_pandas())
+
+
 def test_a_wanted_mean_tilts_the_rates_exponentially(frame):
     draws = random.Random(1)
     rows = [(at, "w " * draws.randint(1, 20), "abc"[at % 3], draws.random()) for at in range(3000)]
