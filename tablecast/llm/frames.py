@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 SLICE_BYTES = 1 << 20
 GROUP_BATCH_ROWS = 4096
+GROUP_BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
 _FILTER_WORDS = 1 << 18
 
@@ -47,10 +48,17 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise keep the peak of all its earlier tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, so that working memory does not depend on Arrow's batch size."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    return (slice(*ends) for ends in pairwise(chunk_bounds(bounds_of(lengths), size).tolist()))
+    yield from (slice(*ends) for ends in pairwise(chunk_bounds(bounds_of(lengths), size).tolist()))
+    release_memory()
 
 
 def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
@@ -92,20 +100,23 @@ def map_groups(
     def process_whole(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys = batch[key].to_numpy()
         bounds = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
-        for first, last in pairwise(chunk_bounds(bounds, GROUP_BATCH_ROWS)):
+        most_rows = min(GROUP_BATCH_ROWS, 1 + GROUP_BATCH_BYTES * len(batch) // batch.nbytes)
+        for first, last in pairwise(chunk_bounds(bounds, most_rows)):
             part = batch[bounds[first] : bounds[last]]
             yield record_batch(process(part, bounds[first : last + 1] - bounds[first]), layout)
 
+    def cut_off_ends(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        keys = batch[key].to_numpy()
+        cuts = {0, np.searchsorted(keys, keys[0], "right"), np.searchsorted(keys, keys[-1]), len(keys)}
+        return [batch[start:end] for start, end in pairwise(sorted(cuts))]
+
     def process_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            if last_start := int(np.searchsorted(keys, keys[-1])):
-                yield from process_whole(pa.concat_batches([*waiting, batch[:last_start]]))
-                waiting = []
-            waiting.append(batch[last_start:])
-        if waiting:
-            yield from process_whole(pa.concat_batches(waiting))
+        # Only a batch's first and last groups can reach into other batches, so only they are ever copied.
+        runs = groupby(chain.from_iterable(map(cut_off_ends, filter(len, batches))), lambda part: part[key][0].as_py())
+        for _, parts in runs:
+            first, *rest = parts
+            yield from process_whole(pa.concat_batches([first, *rest]) if rest else first)
+        release_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(process_groups, schema)
 

@@ -16,13 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.llm.frames import arrow_schema, column, record_batch, text_of, text_slices
+from tablecast.llm.frames import arrow_schema, column, record_batch, release_memory, text_of, text_slices
 from tablecast.llm.tokenization import TextEncoder
 
 POOL_PIECES = 1024
 _ID_TYPE = np.dtype("<u4")
 _TASK_BITS = 36
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 3 << 20
 _SEQUENCES_PER_BATCH = 1024
 _PIECE_FIELDS = (
     "example_id long, example_tokens long, start long, length long, loss_tokens long, token_ids binary, "
@@ -182,6 +182,7 @@ def _tokenize(
     def encoded(strings: pa.Array) -> Iterator[np.ndarray]:
         for part in text_slices(strings, _ENCODED_BYTES):
             ids, bounds = encoder.encode(strings[part])
+            release_memory()
             yield from np.split(ids, bounds[1:-1])
 
     end = np.array([end_id], _ID_TYPE)
