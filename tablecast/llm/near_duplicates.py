@@ -39,7 +39,7 @@ def find_near_duplicates(
 
     Words are compared with A-Z lower-cased. A row without words or without a key links with nothing and is kept.
     Rows that share a key are one node, and each is returned. Other input columns are left out. A task holds about
-    twice ``block_rows`` members of any one list or group.
+    twice ``block_rows`` members of any one list or group, each with the distinct texts of its key.
     """
     docs = docs.select(column(key).cast("long").alias("id"), text_of(text).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
@@ -47,7 +47,9 @@ def find_near_duplicates(
         can_link = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
         same = (F.first(name).alias(name) for name in ("n_shingles", "sketch", "bitmap"))
         nodes = store(sketches.where(can_link).groupBy("digest").agg(F.min("id").alias("node"), *same))
-        components = _Search(docs.withColumnRenamed("id", "node"), resemblance, block_rows, store).components(nodes)
+        repeated = store(sketches.where(can_link).groupBy("id").count().where("count > 1"))
+        texts = _distinct_texts(docs, repeated).withColumnRenamed("id", "node")
+        components = _Search(texts, resemblance, block_rows, store).components(nodes)
 
         classes = with_component(nodes.select("digest", "node"), components, "node", "component_id")
         linkable = attach(sketches.where(can_link).select("id", "n_shingles", "digest"), classes, ["digest"])
@@ -73,6 +75,13 @@ def drop_near_duplicates(
     return possibly_in(keyed, affected, node, "left_anti").unionByName(survivors).drop(node)
 
 
+def _distinct_texts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Collapse equal rows, which would all land in one tile. Only the texts of ``repeated`` ids are shuffled."""
+    if repeated.isEmpty():
+        return docs
+    return possibly_in(docs, repeated, "id", "left_anti").union(possibly_in(docs, repeated, "id").distinct())
+
+
 @dataclass(frozen=True)
 class _Search:
     texts: DataFrame

@@ -4,6 +4,8 @@ from itertools import combinations
 
 import pytest
 
+from tablecast.llm import near_duplicates
+from tablecast.llm.frames import map_groups
 from tablecast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tablecast.llm.queries import near_duplicate_groups
 from tablecast.llm.sketches import Resemblance
@@ -65,5 +67,19 @@ def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     assert [row["doc_id"] for row in by_id(survivors) if row["kept"] == "mine"] == [1, 2, 3, 5, 7, None]
 
 
+def test_a_row_repeated_many_times_takes_one_place_in_a_tile(documents, monkeypatch):
+    sizes = []
+
+    def measured(rows, key, *rest):
+        sizes.extend(size for _, size in rows.groupBy(key).count().collect())
+        return map_groups(rows, key, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", measured)
+    story = prose(8, 200)
+    found = by_id(find_near_duplicates(documents([story + " more", *[story] * 900], [1, *[2] * 900])))
+    assert [row["component_id"] for row in found] == [1] * 901
+    assert max(sizes) == 2
+
+
 def test_empty_table(documents):
     assert find_near_duplicates(documents([])).collect() == []
