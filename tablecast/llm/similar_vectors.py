@@ -67,7 +67,7 @@ def find_similar_vectors(
         distinct = rows.where("high IS NOT NULL").groupBy("high", "low", "group", "vector")
         points = store(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
         placed = store(_with_cells(points, _fit_centroids(points, cells), min_cosine))
-        tiles = _tiles(placed, cells.block_rows).groupBy("group", "width", "cell", "tile")
+        tiles = cell_tiles(placed, cells.block_rows).groupBy("group", "width", "cell", "tile")
         tallies = store(tiles.applyInArrow(lambda tile: _compare(tile, min_cosine), _TALLY_SCHEMA))
 
         classes = with_component(points, connected_components(tallies), "node", "component_id")
@@ -136,14 +136,23 @@ def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) ->
     return points.withColumns({"cells": cells_of("vector"), "width": F.size("vector")})
 
 
-def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each cell into blocks; every pair of blocks, and every block by itself, is a ``tile`` for one task."""
+def cell_tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each cell into blocks. A block of residents, by itself or with any other block, is a ``tile`` for one task.
+
+    Visitors need not meet each other. Unless the whole cell fits one block they get blocks of their own, so the rows
+    to shuffle grow with their number and not with its square.
+    """
     cell = ["group", "width", "cell"]
-    entries = placed.withColumn("cell", F.explode("cells"))
-    sizes = entries.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocked = attach(entries, materialize_lookup(sizes), cell, "inner").withColumn("block", F.pmod("low", "blocks"))
-    tiles = F.expr("transform(sequence(0, blocks - 1), met -> least(block, met) * blocks + greatest(block, met))")
-    return blocked.withColumn("tile", F.explode(tiles))
+    entries = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
+    residents, visitors = (F.ceil(F.count_if(F.expr(side)) / block_rows) for side in ("visit = 0", "visit > 0"))
+    blocks = F.when(F.count("*") > block_rows, residents + visitors).otherwise(1)
+    sizes = entries.groupBy(cell).agg(residents.alias("resident_blocks"), blocks.alias("blocks"))
+    sized = attach(entries, materialize_lookup(sizes.where("resident_blocks > 0")), cell, "inner")
+    visitor_block = "resident_blocks + pmod(low, blocks - resident_blocks)"
+    block = F.expr(f"IF(visit = 0 OR blocks = 1, pmod(low, resident_blocks), {visitor_block})")
+    met = "sequence(0, IF(visit = 0, blocks, resident_blocks) - 1)"
+    tiles = F.expr(f"transform({met}, met -> least(block, met) * blocks + greatest(block, met))")
+    return sized.withColumn("block", block).withColumn("tile", F.explode(tiles)).drop("visit", "resident_blocks")
 
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
