@@ -22,9 +22,9 @@ LEAKS = [
 ]
 
 
-def found_plainly(text: str | None) -> list[tuple[str, int, int]]:
+def found_plainly(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,13 +44,20 @@ def ledger(spark, tmp_path) -> BlobLedger:
 def test_the_report_equals_plain_matching(spark, medium_dir, corpus):
     report = secret_report(spark, medium_dir)
     for row, document in zip(by_id(report), corpus, strict=True):
-        spans = found_plainly(document["text"])
+        spans = found_plainly(document["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
         assert list(row.values())[1:] == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
     assert not re.search("Python|Arrow", report._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, documents, tmp_path):
+    documents([f"😀 token = '{HEX}' {ACCESS}"]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:27,hex:11:27,access:29:47"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert secret_report(spark, str(tmp_path)).first()[1:] == (1, 1, 1, digest, listed)
+
+
 def test_odd_texts_and_many_copies(ledger, documents, as_on_a_cluster):
     texts = [*ODD_TEXTS, *LEAKS, *[LEAKS[0]] * 50]
     found = ledger.find_secrets(with_clashing_columns(documents(texts), "blob", "secrets"), ["doc_id", "blob", "a.b"])
