@@ -8,7 +8,7 @@ from tablecast.operators import balancing
 from tablecast.operators.columns import FeatureColumns
 from tablecast.operators.nearest import nearest_neighbors, plan_search
 from tablecast.operators.preparation import Preparation
-from tablecast.operators.space_partition import SpacePartition, squared_distances
+from tablecast.operators.space_partition import SpacePartition, radius_search, squared_distances
 from tablecast.plans.loans.applications import LOAN_FEATURES, load_applications
 from tablecast.plans.loans.sampling import (
     balance_classes,
@@ -150,3 +150,13 @@ def test_a_category_without_any_value_adds_no_distance(spark, tmp_path):
 def test_a_single_minority_row_is_not_oversampled(run, tmp_path):
     rows = [(loan_id, *[None] * 11, "Approved" if loan_id else "Not Approved") for loan_id in range(5)]
     assert run(loan_smote_rows, write_tables(tmp_path, loan_applications=rows)).empty
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_a_radius_search_keeps_the_hosts_at_the_very_radius(offset):
+    generator = np.random.default_rng(3)
+    points = np.c_[generator.normal(size=(200, 3)).round(1) + offset, generator.integers(2, size=200)]
+    squares = squared_distances(points[:50], points, 3)
+    radii = np.append(np.sqrt(np.sort(squares)[:48, 6]), [0, np.inf])
+    within = squares <= radii[:, None] ** 2
+    np.testing.assert_array_equal(radius_search(points, 3)(points[:50], radii), (*np.nonzero(within), squares[within]))
