@@ -19,3 +19,9 @@ from tests.support import physical_plan, rows_of
 def test_model_rows_are_stored_by_column(spark, odd_dir):
     files = pooled.PooledStudy.read(spark, SalesPaths.in_folder(odd_dir)).rows.inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_the_training_table_checkpoints_no_features(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "materialize", pytest.fail)
+    assert features.run_training_table(spark, SalesPaths.in_folder(odd_dir), str(tmp_path)).count()
+    assert not list(Path(urlparse(runtime.checkpoint_root(spark)).path).glob("work-*/scratch-*"))
