@@ -25,3 +25,14 @@ def test_the_training_table_checkpoints_no_features(spark, odd_dir, tmp_path, mo
     monkeypatch.setattr(features, "materialize", pytest.fail)
     assert features.run_training_table(spark, SalesPaths.in_folder(odd_dir), str(tmp_path)).count()
     assert not list(Path(urlparse(runtime.checkpoint_root(spark)).path).glob("work-*/scratch-*"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [features.history_future_features, features.ema_features, structure.sales_seasonal_decomposition],
+    ids=lambda query: query.__name__,
+)
+def test_series_are_dealt_to_tasks_by_their_rows(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(skew, "TASK_ROWS", 2)
+    [tasks] = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", physical_plan(query(spark, odd_dir)))
+    assert int(tasks) > SALES_HISTORY.load(spark, odd_dir).count() / 3
