@@ -1,12 +1,14 @@
 """The in-task step of the similarity search, which keeps the many weak pairs of users from ever becoming rows.
 
-A tile is a bounded block of one movie's raters, followed by any number of users who seek partners among them. Each
-row carries a sparse vector as ``movies`` and ``weights``.
+A tile is a bounded block of one movie's raters, followed by any number of users who seek partners among them. A rater
+may seek as well, so that one row serves both ends. Each row carries a sparse vector as ``entries`` and its ``norm``.
+An entry is a movie's number times the length of the rating scale, plus the rating's place on it. Without a scale it
+is the movie's number alone, and the row has ``ratings`` too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,6 +20,7 @@ TILE = ("movie_id", "block", "shard")
 PAIR_COLUMNS = ("user_id", "neighbor_id", "shared_movies", "similarity")
 PAIR_SCHEMA = "user_id BIGINT, neighbor_id BIGINT, shared_movies BIGINT, similarity DOUBLE"
 _STRIP_ENTRIES = 4096
+_BATCH_PAIRS = 1 << 16
 _ENTRIES_PER_ROW = 16
 # A movie that this share of all pairs have in common is cheaper in a dense product than pair by pair.
 _DENSE_SHARE = 1 / 128
@@ -41,11 +44,12 @@ class _Vectors(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch) -> Self:
-        bounds = np.asarray(rows["movies"].offsets)
-        entries = rows["movies"].flatten(), rows["weights"].flatten()
-        columns = rows["user_id"], rows["floor"], bounds - bounds[0], *entries
-        return cls(*map(np.asarray, columns))
+    def of(cls, rows: pa.RecordBatch, scale: Sequence[float]) -> Self:
+        bounds = np.asarray(rows["entries"].offsets)
+        movies, places = np.divmod(np.asarray(rows["entries"].flatten()), max(1, len(scale)))
+        ratings = np.take(scale, places) if scale else np.asarray(rows["ratings"].flatten())
+        weights = ratings / np.asarray(rows["norm"]).repeat(np.diff(bounds))
+        return cls(np.asarray(rows["user_id"]), np.asarray(rows["floor"]), bounds - bounds[0], movies, weights)
 
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.users)), np.diff(self.bounds))
@@ -58,22 +62,34 @@ class _Vectors(NamedTuple):
             yield _Vectors(self.users[own], self.floors[own], bounds, self.movies[entries], self.weights[entries])
 
 
-def best_pairs(goal: Goal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each seeker's qualifying partners in each tile, from rows sorted by :data:`TILE` and ``seeks``."""
-    tile, block = None, []
-    for batch in filter(len, batches):
-        *keys, seeks = (np.asarray(batch[name]) for name in (*TILE, "seeks"))
-        found = []
-        for start, end in _runs(*keys, seeks):
-            if tile != (tile := [key[start] for key in keys]):
-                block = []
-            if not seeks[start]:
-                block.append(batch[start:end])
-            elif block:
-                partners = _Vectors.of(pa.concat_batches(block))
-                found += [_best(goal, seekers, partners) for seekers in _Vectors.of(batch[start:end]).strips()]
-        if found:
+def best_pairs(goal: Goal, scale: Sequence[float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each seeker's qualifying partners in each tile, from rows sorted by :data:`TILE` and ``visits``."""
+    found, size = [], 0
+    for pairs in chain(_tile_pairs(goal, scale, batches), [None]):
+        if pairs:
+            found.append(pairs)
+            size += _ENTRIES_PER_ROW + len(pairs[0])
+        if found and (not pairs or size >= _BATCH_PAIRS):
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), PAIR_COLUMNS)
+            found, size = [], 0
+
+
+def _tile_pairs(goal: Goal, scale: Sequence[float], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    hosted, partners = None, None
+    for (*tile, visits), runs in groupby(_keyed_runs(batches), lambda run: run[0]):
+        parts = (rows for _, rows in runs)
+        if not visits:
+            block = pa.concat_batches(list(parts))
+            hosted, partners, parts = tile, _Vectors.of(block, scale), [block.filter(block["seeks"])]
+        if tile == hosted:
+            for rows in filter(len, parts):
+                yield from (_best(goal, seekers, partners) for seekers in _Vectors.of(rows, scale).strips())
+
+
+def _keyed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        keys = [np.asarray(batch[name]) for name in (*TILE, "visits")]
+        yield from (([key[start] for key in keys], batch[start:end]) for start, end in _runs(*keys))
 
 
 def _runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -2,33 +2,37 @@
 
 Rating vectors are scaled to unit length and ordered from the most popular movie to the least. Each rating goes to its
 movie's task with its *prefix*, the vector up to that movie. The product of two prefixes is the users' similarity at
-the rarest movie they share, and less at any other, so a task hands on only each rater's best few partners.
+the rarest movie they share, and less at any other, so a task hands on only each rater's best few partners, and of
+those only the ones that attain the user's *floor*, a similarity that enough partners are known to have.
 
 The raters of a hit are cut into bounded blocks by their *reach*, the length of their prefix. Everyone meets the first
-block, which gives each user a *floor* that further partners have to attain. Other blocks are visited only where the
-product of the reaches allows that, as in Anastasiu and Karypis, "L2AP" (ICDE 2014). No qualifying pair is lost.
+block, which raises the floors. Other blocks are visited only where the product of the reaches attains the floor, as
+in Anastasiu and Karypis, "L2AP" (ICDE 2014). No qualifying pair is lost.
 """
 
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
-from tablecast.operators.ordering import top_per_group
+from tablecast.operators.ordering import number_rows, top_per_group
 from tablecast.operators.rater_tiles import PAIR_SCHEMA, TILE, Goal, best_pairs
 from tablecast.operators.ratings import CELL, user_profiles
-from tablecast.operators.skew import attach
+from tablecast.operators.skew import attach, bounded_tasks, spread_by
 from tablecast.runtime import materialize, materialize_lookup, shuffle_partitions
 
 NEIGHBORS = 10
 BLOCK_RATERS = 1024
 MAX_TASK_RATINGS = 2048
 REACH_BANDS = 256
+MAX_SCALE_RATINGS = 128
 
 _SEEKERS_PER_RATER = 16
+# A rating with its prefix takes about as much memory as this many plain rows.
+_PREFIX_ROWS = 2
 _PAIR = ["user_id", "neighbor_id"]
 
 
@@ -55,18 +59,30 @@ def neighbors_of_user(kept: DataFrame, user_id: int, count: int = NEIGHBORS) ->
 
 @dataclass(frozen=True)
 class UserVectors:
-    """Unit-length rating vectors: one ``weight`` per rating, with its user's ``watched`` and its movie's ``raters``."""
+    """Unit-length rating vectors: one ``weight`` per rating, with its user's ``watched`` and its movie's ``raters``.
+
+    ``scale`` lists the ratings that occur, if they are few; ``entry`` then holds movie and rating in one integer.
+    """
 
     weights: DataFrame
     block_raters: int
+    scale: tuple[float, ...]
+    rating_count: int
 
     @classmethod
     def of(cls, kept: DataFrame, block_raters: int = BLOCK_RATERS) -> Self:
         """``kept`` has one positive rating per user and movie. It is read repeatedly and is best materialized."""
-        popularity = kept.groupBy("movie_id").agg(F.count("*").alias("raters"))
+        values = sorted(row.rating for row in kept.select("rating").distinct().limit(MAX_SCALE_RATINGS + 1).collect())
+        scale = tuple(map(float, values)) if len(values) <= MAX_SCALE_RATINGS else ()
+        popularity = number_rows(kept.groupBy("movie_id").agg(F.count("*").alias("raters")), ["movie_id"], "entry")
+        entry = F.col("entry")
+        if scale:
+            entry = entry * len(scale) + F.array_position(F.lit(list(scale)), F.col("rating").cast("double")) - 1
+        entry = entry.cast("int" if popularity.count() * len(values) < 2**31 else "long").alias("entry")
         ratings = attach(kept, popularity, ["movie_id"], "inner")
         scaled = attach(ratings, user_profiles(kept), ["user_id"], "inner", source=kept)
-        return cls(materialize(scaled.selectExpr(*CELL, "rating / norm AS weight", "watched", "raters")), block_raters)
+        weights = scaled.select(*CELL, "rating", "norm", "watched", "raters", entry)
+        return cls(materialize(weights).selectExpr("*", "rating / norm AS weight"), block_raters, scale, kept.count())
 
     def only(self, users: DataFrame) -> Self:
         """The vectors of the users in a table of ``user_id``."""
@@ -76,17 +92,10 @@ class UserVectors:
         """The vectors of all other users."""
         return replace(self, weights=self.weights.join(users, "user_id", "left_anti"))
 
-    def prefixes(self, longest: int) -> DataFrame:
-        """The ratings of all users with at most ``longest`` of them, each with its prefix and its reach."""
-        by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
-        prefix = by_popularity.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self.weights.where(F.col("watched") <= longest).select(
-            *CELL,
-            "raters",
-            F.collect_list("movie_id").over(prefix).alias("movies"),
-            F.collect_list("weight").over(prefix).alias("weights"),
-            F.sqrt(F.expr("sum(weight * weight)").over(prefix)).alias("reach"),
-        )
+    @property
+    def arrays(self) -> dict[str, str]:
+        """The arrays in which a vector travels, each with the column that it lists."""
+        return {"entries": "entry"} if self.scale else {"entries": "entry", "ratings": "rating"}
 
 
 @dataclass(frozen=True)
@@ -115,10 +124,11 @@ class SimilaritySearch:
         best = rank_neighbors(self._pairs(Goal(count=count), slack), count)
         if not slack:
             return best
-        # The block of a pair's rarest shared movie may have been skipped, so its sum is taken anew.
-        own = best.select(_PAIR).join(self.seekers.weights, "user_id")
-        products = own.join(_as_partners(self.partners.weights), ["neighbor_id", "movie_id"])
-        return rank_neighbors(_summed(products), count)
+        # The block of a pair's rarest shared movie may have been skipped. All they share is then hits, summed anew.
+        best = materialize(best)
+        own = best.select(_PAIR).join(self.seekers.weights.where(self._is_hit()), "user_id")
+        products = own.join(_as_partners(self.partners.weights.where(self._is_hit())), ["neighbor_id", "movie_id"])
+        return rank_neighbors(self._fullest(best.drop("rank").union(_summed(products))), count)
 
     def pairs_from(self, threshold: float) -> DataFrame:
         """``(user_id, neighbor_id, shared_movies, similarity)``, smaller id first, from a positive threshold up."""
@@ -129,20 +139,20 @@ class SimilaritySearch:
 
     def _pairs(self, goal: Goal, slack: float = 0.0) -> DataFrame:
         """Every pair that meets the goal, with its exact similarity, among some that do not."""
-        seekers = raters = materialize_lookup(self.seekers.prefixes(self.max_task_ratings))
-        if self.partners is not self.seekers:
-            raters = materialize_lookup(self.partners.prefixes(self.max_task_ratings))
-        is_hit = F.col("raters") > self.partners.block_raters
+        prefixes, is_hit = self._prefixes(self._users(goal)), self._is_hit()
+        seekers, raters = prefixes.where("seeks"), prefixes.where("hosts")
         hit_raters = self._in_blocks(raters.where(is_hit), goal)
         first_block = {"block": F.lit(0).cast("long")}
         first_raters = raters.where(~is_hit).withColumns(first_block).unionByName(hit_raters.where("block = 0"))
-        found = self._meet(seekers.withColumns(first_block | {"floor": F.lit(goal.threshold)}), first_raters, goal)
-        found = _fullest(found.union(self._prolific_pairs()))
+        found = self._meet(seekers.withColumns(first_block), first_raters, goal)
+        if self.seekers.weights.union(self.partners.weights).where(F.col("watched") > self.max_task_ratings).count():
+            found = found.union(self._prolific_pairs(goal))
+        found = self._fullest(found)
         later_raters = hit_raters.where("block > 0")
         if later_raters.isEmpty():
             return found
 
-        probes = seekers.where(is_hit).withColumn("floor", F.lit(goal.threshold))
+        probes = seekers.where(is_hit)
         if goal.count:
             found = materialize(rank_neighbors(found, goal.count))
             floors = found.where(F.col("rank") == goal.count).selectExpr("user_id", "similarity AS last")
@@ -152,13 +162,53 @@ class SimilaritySearch:
         blocks = blocks.groupBy("movie_id").agg(F.collect_list(F.struct("block", "reach")).alias("blocks"))
         in_reach = F.expr(f"filter(blocks, other -> reach * other.reach >= floor - {RANKING_MARGIN}).block")
         visits = attach(probes, blocks, ["movie_id"], "inner", seekers).withColumn("block", F.explode(in_reach))
-        return _fullest(found.drop("rank").union(self._meet(visits, later_raters, goal)))
+        return self._fullest(found.drop("rank").union(self._meet(visits, later_raters, goal)))
+
+    def _is_hit(self) -> Column:
+        return F.col("raters") > self.partners.block_raters
+
+    def _users(self, goal: Goal) -> DataFrame:
+        """One row per user who ``seeks`` or ``hosts``, with a first ``floor`` and the ratings as ``cells``.
+
+        Any one movie gives a floor: its heaviest raters, of whom one may be the seeker, are at least as similar as
+        their product on that movie alone.
+        """
+        cells, floor, is_mutual = self.seekers.weights, F.lit(goal.threshold), self.partners is self.seekers
+        if goal.count:
+            weights = self.partners.weights.where(F.col("raters") > goal.count).select("movie_id", "weight")
+            heaviest = top_per_group(weights, ["movie_id"], [F.desc("weight")], goal.count + 1)
+            assured = heaviest.where(F.col("rank") > goal.count).selectExpr("movie_id", "weight AS assured")
+            cells, floor = attach(cells, assured, ["movie_id"]), F.greatest(floor, F.expr("weight * assured"))
+        cells = cells.withColumns({"floor": floor, "seeks": F.lit(True), "hosts": F.lit(is_mutual)}).drop("assured")
+        if not is_mutual:
+            hosts = self.partners.weights.selectExpr("*", "0D AS floor", "false AS seeks", "true AS hosts")
+            cells = cells.unionByName(hosts)
+        is_prolific = F.col("watched") > self.max_task_ratings
+        cells = spread_by(cells.where(~is_prolific).drop("weight"), ["user_id"], self.partners.rating_count)
+        if not is_mutual:
+            cells = cells.groupBy(*CELL).agg(*(F.max(name).alias(name) for name in cells.columns if name not in CELL))
+
+        by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
+        prefix = by_popularity.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cells = cells.withColumn("reach", F.sqrt(F.expr("sum((rating / norm) * (rating / norm))").over(prefix)))
+        cell = F.struct((-F.col("raters")).alias("rarity"), "movie_id", "reach", *self.partners.arrays.values())
+        traits = (F.max(name).alias(name) for name in ("norm", "floor", "seeks", "hosts"))
+        return materialize(cells.groupBy("user_id").agg(*traits, F.sort_array(F.collect_list(cell)).alias("cells")))
+
+    def _prefixes(self, users: DataFrame) -> DataFrame:
+        """Each rating with its prefix and its reach. One that is ``at_home`` seeks in the only block that it hosts."""
+        arrays, traits = self.partners.arrays, ("user_id", "norm", "floor", "seeks", "hosts")
+        vectors = users.selectExpr("*", *(f"cells.{column} AS {name}" for name, column in arrays.items()))
+        cells = vectors.selectExpr(*traits, *arrays, "posexplode(cells) AS (place, cell)")
+        cut = (f"slice({name}, 1, place + 1) AS {name}" for name in arrays)
+        prefixes = cells.selectExpr(*traits, "cell.movie_id", "-cell.rarity AS raters", "cell.reach", *cut)
+        return prefixes.withColumn("at_home", F.expr("seeks AND hosts") & ~self._is_hit())
 
     def _in_blocks(self, raters: DataFrame, goal: Goal) -> DataFrame:
         """Number the raters of each movie into blocks by falling reach, from counts per band instead of a sort."""
         if goal.count:
             # Raters with equal prefixes have equal products, so only their smallest ids can win the tie.
-            raters = top_per_group(raters, ["movies", "weights"], ["user_id"], goal.count + 1).drop("rank")
+            raters = top_per_group(raters, [*self.partners.arrays, "norm"], ["user_id"], goal.count + 1).drop("rank")
         banded = materialize(raters.withColumn("band", F.floor(F.col("reach") * REACH_BANDS)))
         ahead = "sum(count) OVER (PARTITION BY movie_id ORDER BY band DESC) - count AS ahead"
         bands = banded.groupBy("movie_id", "band").count().selectExpr("*", ahead)
@@ -169,18 +219,28 @@ class SimilaritySearch:
     def _meet(self, visits: DataFrame, raters: DataFrame, goal: Goal) -> DataFrame:
         """The best partners of each visit to a block. A block with very many visitors is repeated in shards."""
         shards = f"ceil(raters / {_SEEKERS_PER_RATER * self.partners.block_raters})"
-        vectors = "movie_id", "block", "user_id", "movies", "weights"
-        hosts = raters.selectExpr(*vectors, f"explode(sequence(0, {shards} - 1)) shard", "false seeks", "0D floor")
-        tiles = hosts.union(visits.selectExpr(*vectors, f"pmod(xxhash64(user_id), {shards})", "true", "floor"))
+        vectors = "movie_id", "block", "user_id", "norm", "floor", *self.partners.arrays
+        every_shard, own_shard = f"explode(sequence(0, {shards} - 1))", f"pmod(xxhash64(user_id), {shards})"
+        hosts = raters.selectExpr(*vectors, f"{every_shard} AS shard", "at_home AS seeks", "false AS visits")
+        tiles = hosts.union(visits.where("NOT at_home").selectExpr(*vectors, own_shard, "true", "true"))
         # Tiles are few bytes but much work, so their number of tasks is not left to adaptive execution.
-        tiles = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE).sortWithinPartitions(*TILE, "seeks")
-        return tiles.mapInArrow(partial(best_pairs, goal), PAIR_SCHEMA)
+        widths = shuffle_partitions(tiles.sparkSession), *bounded_tasks(tiles, _PREFIX_ROWS * self.seekers.rating_count)
+        tiles = tiles.repartition(max(widths), *TILE).sortWithinPartitions(*TILE, "visits")
+        return tiles.mapInArrow(partial(best_pairs, goal, self.partners.scale), PAIR_SCHEMA)
 
-    def _prolific_pairs(self) -> DataFrame:
+    def _prolific_pairs(self, goal: Goal) -> DataFrame:
         own, others, is_prolific = self.seekers.weights, self.partners.weights, F.col("watched") > self.max_task_ratings
         seeking = own.where(is_prolific).join(_as_partners(others), "movie_id")
         sought = own.where(~is_prolific).join(_as_partners(others.where(is_prolific)), "movie_id")
-        return _summed(seeking.union(sought).where("user_id != neighbor_id"))
+        pairs = _summed(seeking.union(sought).where("user_id != neighbor_id"))
+        if goal.count:
+            return rank_neighbors(pairs, goal.count).drop("rank")
+        return pairs.where(for_ranking("similarity") >= goal.threshold)
+
+    def _fullest(self, pairs: DataFrame) -> DataFrame:
+        """Of the sums that a pair got at several movies, the one over most of them; partitioned for ranking."""
+        by_user = spread_by(pairs, ["user_id"], self.partners.rating_count)
+        return by_user.groupBy(_PAIR).agg(*(F.max(name).alias(name) for name in ("shared_movies", "similarity")))
 
 
 def _as_partners(weights: DataFrame) -> DataFrame:
@@ -190,8 +250,3 @@ def _as_partners(weights: DataFrame) -> DataFrame:
 def _summed(products: DataFrame) -> DataFrame:
     sums = "count(*) AS shared_movies", "sum(weight * other_weight) AS similarity"
     return products.groupBy(_PAIR).agg(*map(F.expr, sums))
-
-
-def _fullest(pairs: DataFrame) -> DataFrame:
-    """Of the sums that a pair got at several movies, the one over most of them."""
-    return pairs.groupBy(_PAIR).agg(*(F.max(name).alias(name) for name in ("shared_movies", "similarity")))

@@ -149,3 +149,21 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop_and_is_idempotent(spark, s
     for _ in range(2):
         assert index.refresh(ratings.where(arrives_late)).isEmpty()
         assert_matches_sql(index.neighbors.read(), small_dir, sql.USER_TOP_NEIGHBORS_SQL)
+
+
+@pytest.mark.parametrize("different_ratings", [5, 5000])
+def test_tiles_hand_on_few_more_pairs_than_are_sought(spark, tmp_path, monkeypatch, different_ratings):
+    handed_on, generator, day = [], random.Random(7), datetime(2024, 1, 1)
+
+    def counting_meet(*arguments, meet=SimilaritySearch._meet):
+        pairs = materialize(meet(*arguments))
+        handed_on.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(SimilaritySearch, "_meet", counting_meet)
+    cells = [(user, movie) for user in range(1500) for movie in generator.sample(range(600), generator.randint(2, 24))]
+    rows = [(*cell, generator.randint(1, different_ratings) * 5 / different_ratings, day) for cell in cells]
+    data_dir = write_tables(tmp_path, movie_ratings=rows)
+    found = SimilaritySearch.among(load_kept(spark, data_dir)).top_neighbors()
+    assert_matches_sql(found, data_dir, sql.USER_TOP_NEIGHBORS_SQL)
+    assert sum(handed_on) < 6 * len(rows)
