@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tablecast.functions.numeric import for_ranking, ratio_or_zero
 from tablecast.operators.ordering import RANGE, OrderedGroups, top_per_group
 from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked
-from tablecast.operators.skew import attach
+from tablecast.operators.skew import attach, spread_by
 from tablecast.runtime import materialize, materialize_lookup
 
 LIST_LENGTH = 10
 HELD_OUT_ONE_IN = 5
 MAX_COPIED_RATINGS = 5000
 FAVORITES = 1000
+# About how many plain rows' memory the votes take that a user gets for each rating of their own.
+_VOTE_ROWS = 3
 
 
 def score_movies(neighbors: DataFrame, kept: DataFrame, own: DataFrame | None = None) -> DataFrame:
@@ -38,8 +40,12 @@ def _votes(shares: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _tally(votes: DataFrame, own: DataFrame) -> DataFrame:
-    """Sum the votes per cell. A user's own ratings join in as rows without a vote, which saves an anti-join."""
-    cells = votes.unionByName(own.select(*CELL), allowMissingColumns=True).groupBy(*CELL)
+    """Sum the votes per cell. A user's own ratings join in as rows without a vote, which saves an anti-join.
+
+    Few votes share a cell, so they are shuffled as they are, by user, and that shuffle serves the ranking as well.
+    """
+    rows = votes.unionByName(own.select(*CELL), allowMissingColumns=True)
+    cells = spread_by(rows, ["user_id"], _VOTE_ROWS * own.count()).groupBy(*CELL)
     totals = "sum(vote) AS score", "int(count(vote)) AS raters", "bool_or(vote IS NULL) AS watched"
     return cells.agg(*map(F.expr, totals)).where("raters > 0")
 

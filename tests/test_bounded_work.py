@@ -36,3 +36,10 @@ def test_series_are_dealt_to_tasks_by_their_rows(spark, odd_dir, monkeypatch, qu
     monkeypatch.setattr(skew, "TASK_ROWS", 2)
     [tasks] = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", physical_plan(query(spark, odd_dir)))
     assert int(tasks) > SALES_HISTORY.load(spark, odd_dir).count() / 3
+
+
+def test_votes_are_summed_and_ranked_after_one_shuffle(spark):
+    kept = spark.range(99).selectExpr("id % 9 AS user_id", "id AS movie_id", "4D AS rating")
+    neighbors = spark.range(9).selectExpr("id AS user_id", "8 - id AS neighbor_id", "1D AS similarity")
+    after_the_votes = physical_plan(top_unseen(score_movies(neighbors, kept))).split("Union")[0]
+    assert after_the_votes.count("Exchange") == 1
