@@ -1,5 +1,7 @@
 """Sales tables that follow the streams of reports and of weekly amounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from tablecast.functions.measures import error_measures
 from tablecast.functions.numeric import finite, is_finite
 from tablecast.operators.recursion import DAYS_PER_STEP, RECENT, add_state_features, smoothed
 from tablecast.operators.series import EMA_SPANS
-from tablecast.operators.skew import attach
+from tablecast.operators.skew import attach, possibly_among
 from tablecast.plans.sales.corrections import REPORT_PRECEDENCE, has_whole_key
-from tablecast.plans.sales.panel import KEY, SALES, SERIES, observations
+from tablecast.plans.sales.panel import KEY, SALES, SERIES
 from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.catalog import SALES_HISTORY, SALES_REPORTS, STORES
 from tablecast.sources.store import BUCKETS, DELETED, Buckets, StoredTable
@@ -76,12 +78,19 @@ def follow_series_state(history: DataFrame, output: str) -> DataFrame:
 def follow_forecast_errors(reports: DataFrame, history: DataFrame, output: str, buckets: int = BUCKETS) -> DataFrame:
     """Keep ``weekly_errors`` of forecasting each reported amount by the same week of the year before.
 
-    The forecasts are filed by week once per run, so that a batch reads only those of its own weeks' buckets.
+    The forecasts are filed by week once per run, so that a batch reads only those of its own weeks' buckets. It
+    shuffles only those that may belong to one of its keys, and repeated history rows collapse there.
     """
     spark, by_week = reports.sparkSession, Buckets([SALES.date], buckets)
     forecasts = StoredTable(spark, work_folder(spark, "forecasts"), buckets=by_week)
     next_year = f"date_add({SALES.date}, {SEASONAL_LAG_DAYS}) AS {SALES.date}"
-    forecasts.replace(observations(history).selectExpr(*SERIES, next_year, f"{SALES.value} AS forecast"))
+    observed = history.where(is_finite(SALES.value))
+    forecasts.replace(observed.selectExpr(*SERIES, next_year, f"{SALES.value} AS forecast"))
+
+    def with_forecasts(arrivals: DataFrame, touched: Sequence[int]) -> DataFrame:
+        filed = forecasts.read(touched)
+        keys = arrivals.select(*(F.col(name).try_cast(filed.schema[name].dataType).alias(name) for name in KEY))
+        return arrivals.join(possibly_among(filed, keys, KEY).dropDuplicates(KEY), KEY)
 
     def summarize(winners: DataFrame) -> DataFrame:
         measures = error_measures("actual", "forecast", "n", "zero_actuals", "mae", "rmse", "mape")
@@ -93,7 +102,7 @@ def follow_forecast_errors(reports: DataFrame, history: DataFrame, output: str,
         REPORT_PRECEDENCE,
         StoredTable(spark, f"{output}/weekly_errors", [SALES.date]),
         summarize,
-        lambda arrivals, touched: arrivals.join(forecasts.read(touched), KEY),
+        with_forecasts,
     ).follow(actuals, output)
 
 

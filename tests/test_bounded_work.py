@@ -38,6 +38,12 @@ def test_series_are_dealt_to_tasks_by_their_rows(spark, odd_dir, monkeypatch, qu
     assert int(tasks) > SALES_HISTORY.load(spark, odd_dir).count() / 3
 
 
+def test_rows_without_a_wanted_key_are_dropped_before_any_shuffle(spark):
+    rows = spark.range(10_000).selectExpr("id % 100 AS a", "id DIV 100 AS b")
+    passed = rows_of(skew.possibly_among(rows, rows.where("a = b"), ["a", "b"]))
+    assert {(key, key) for key in range(100)} <= set(passed) and len(passed) < 110
+
+
 def test_votes_are_summed_and_ranked_after_one_shuffle(spark):
     kept = spark.range(99).selectExpr("id % 9 AS user_id", "id AS movie_id", "4D AS rating")
     neighbors = spark.range(9).selectExpr("id AS user_id", "8 - id AS neighbor_id", "1D AS similarity")
