@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import finite
 from tablecast.operators.ordering import latest_per_key
-from tablecast.operators.series import LAG_FEATURES, LAGS, add_lags, with_expressions
+from tablecast.operators.series import LAG_FEATURES, LAGS, WHOLE_SERIES, add_lags, with_expressions
+from tablecast.operators.skew import collapse_hot_copies, fits_broadcast, spread_by
 from tablecast.plans.sales.panel import KEY, SALES, SERIES, observations
 from tablecast.runtime import materialize, run_concurrently, work_folder
 from tablecast.sources.catalog import SALES_HISTORY, SALES_REPORTS
@@ -39,13 +40,16 @@ class SalesLedger:
     def create(self, history: DataFrame) -> None:
         """Store the history unless it is stored already."""
         if not self.table.exists():
-            rows = SALES_HISTORY.without_copies(history).withColumn(SALES.value, finite(SALES.value))
+            by_series = spread_by(collapse_hot_copies(history, SERIES), SERIES)
+            rows = SALES_HISTORY.without_copies(by_series).withColumn(SALES.value, finite(SALES.value))
             origin = "bigint(NULL) AS report_id", "'kept' AS action", "CAST(NULL AS TIMESTAMP_NTZ) AS reported_at"
             self.table.replace(rows.selectExpr("*", *origin))
 
     def merge(self, reports: DataFrame) -> None:
         """Write the reports that are newer than the stored row of their key."""
         stored, winners = self.table.read(), winning_reports(reports)
+        if not fits_broadcast(winners.select(KEY)):
+            stored = spread_by(stored, KEY, self.table.written_rows())
         precedence = F.struct(*REPORT_PRECEDENCE)
         rivals = stored.join(winners, KEY, "left_semi").select(*KEY, "action", precedence.alias("to_beat"))
         newer = winners.join(rivals, KEY, "left").where(F.col("to_beat").isNull() | (precedence > F.col("to_beat")))

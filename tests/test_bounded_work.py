@@ -38,6 +38,15 @@ def test_series_are_dealt_to_tasks_by_their_rows(spark, odd_dir, monkeypatch, qu
     assert int(tasks) > SALES_HISTORY.load(spark, odd_dir).count() / 3
 
 
+def test_the_ledger_removes_copies_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    columns = "id DIV 2 store_id", "1L dept_id", "DATE '2021-01-01' week_date", "1D weekly_sales", "false is_holiday"
+    ledger = corrections.SalesLedger(spark, str(tmp_path))
+    ledger.create(spark.range(1000).selectExpr(*columns))
+    sizes = [size for _, size in ledger.table.read().groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 500 and max(sizes) <= 50
+
+
 def test_rows_without_a_wanted_key_are_dropped_before_any_shuffle(spark):
     rows = spark.range(10_000).selectExpr("id % 100 AS a", "id DIV 100 AS b")
     passed = rows_of(skew.possibly_among(rows, rows.where("a = b"), ["a", "b"]))
