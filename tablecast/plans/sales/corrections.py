@@ -75,13 +75,19 @@ class LagFeatureTable:
     def apply(self, amounts: DataFrame) -> DataFrame:
         """Set one amount per key, where null removes the key, and return the feature rows that changed."""
         numbers = [SALES.value, *LAG_FEATURES]
-        touched = self.table.read().join(amounts, SERIES, "left_semi")
+        touched, series = self.table.read(), amounts.select(SERIES)
+        # Too many series for a broadcast are picked after the shuffle by series, which spares the table a second one.
+        if fits_broadcast(series):
+            touched = touched.join(F.broadcast(series), SERIES, "left_semi")
         old = touched.selectExpr(*KEY, f"struct({', '.join(numbers)}) AS old", SALES.value, "false AS is_new")
         both = old.unionByName(amounts.selectExpr(*KEY, SALES.value, "true AS is_new"), allowMissingColumns=True)
         merged = (
-            both.repartition(*SERIES)
+            spread_by(both, SERIES, self.table.written_rows())
             .groupBy(KEY)
-            .agg(F.max("old").alias("old"), F.max_by(SALES.value, "is_new").alias(SALES.value))
+            .agg(F.max("old"), F.max_by(SALES.value, "is_new"), F.max("is_new"))
+            .toDF(*KEY, "old", SALES.value, "is_new")
+            .withColumn("is_touched", F.expr(f"max(is_new) {SALES.over(WHOLE_SERIES)}"))
+            .where("is_touched")
         )
         lags = {
             name: f"IF({SALES.value} IS NULL, NULL, lag({SALES.value}, {lag}) IGNORE NULLS {SALES.over()})"

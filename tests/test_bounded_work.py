@@ -47,6 +47,14 @@ def test_the_ledger_removes_copies_in_bounded_tasks(spark, tmp_path, monkeypatch
     assert sum(sizes) == 500 and max(sizes) <= 50
 
 
+def test_a_refresh_shuffles_the_stored_lags_once(spark, odd_dir, tmp_path, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(corrections, "materialize", lambda rows: rows)
+    history, lags = SALES_HISTORY.load(spark, odd_dir), corrections.LagFeatureTable(spark, str(tmp_path))
+    lags.create(history)
+    assert physical_plan(lags.apply(history.where("store_id = -77"))).count("Exchange") == 1
+
+
 def test_rows_without_a_wanted_key_are_dropped_before_any_shuffle(spark):
     rows = spark.range(10_000).selectExpr("id % 100 AS a", "id DIV 100 AS b")
     passed = rows_of(skew.possibly_among(rows, rows.where("a = b"), ["a", "b"]))
