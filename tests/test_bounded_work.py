@@ -55,6 +55,13 @@ def test_a_refresh_shuffles_the_stored_lags_once(spark, odd_dir, tmp_path, setti
     assert physical_plan(lags.apply(history.where("store_id = -77"))).count("Exchange") == 1
 
 
+def test_a_csv_is_sorted_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    folder = publish_csv(spark.range(1000).selectExpr("999 - id AS id"), str(tmp_path), ["id"])
+    files = [path.read_text().split()[1:] for path in sorted(Path(urlparse(folder).path).glob("*.csv"))]
+    assert sum(files, []) == list(map(str, range(1000))) and max(map(len, files)) <= 100
+
+
 def test_rows_without_a_wanted_key_are_dropped_before_any_shuffle(spark):
     rows = spark.range(10_000).selectExpr("id % 100 AS a", "id DIV 100 AS b")
     passed = rows_of(skew.possibly_among(rows, rows.where("a = b"), ["a", "b"]))
