@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from tablecast.llm import near_duplicates
-from tablecast.llm.frames import map_groups
+from tablecast.llm.frames import map_groups, possibly_in
 from tablecast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tablecast.llm.queries import near_duplicate_groups
 from tablecast.llm.sketches import Resemblance
@@ -83,3 +83,21 @@ def test_a_row_repeated_many_times_takes_one_place_in_a_tile(documents, monkeypa
 
 def test_empty_table(documents):
     assert find_near_duplicates(documents([])).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_values", [1000, 20])
+def test_a_large_group_joins_only_the_values_that_are_not_broadcast(documents, monkeypatch, broadcast_values):
+    joined = []
+
+    def measured(rows, lookup, key, *rest):
+        passed = possibly_in(rows, lookup, key, *rest)
+        joined.extend([passed.count()] if key == "value" else [])
+        return passed
+
+    monkeypatch.setattr(near_duplicates, "possibly_in", measured)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_VALUES", broadcast_values)
+    texts = [f"{prose(story, 200)} end{at}" for story, copies in ((8, 40), (9, 25)) for at in range(copies)]
+    texts += [f"{prose(6, 15)} end{at}" for at in range(50)]
+    found = find_near_duplicates(documents(texts), block_rows=16)
+    assert [tuple(row.values()) for row in by_id(found)] == compared_plainly(texts, 5)
+    assert bool(sum(joined)) == (broadcast_values < 1000)
