@@ -42,7 +42,7 @@ def test_the_ledger_removes_copies_in_bounded_tasks(spark, tmp_path, monkeypatch
     monkeypatch.setattr(skew, "TASK_ROWS", 50)
     columns = "id DIV 2 store_id", "1L dept_id", "DATE '2021-01-01' week_date", "1D weekly_sales", "false is_holiday"
     ledger = corrections.SalesLedger(spark, str(tmp_path))
-    ledger.create(spark.range(1000).selectExpr(*columns))
+    ledger.create(runtime.materialize(spark.range(1000).selectExpr(*columns)))
     sizes = [size for _, size in ledger.table.read().groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 500 and max(sizes) <= 50
 
