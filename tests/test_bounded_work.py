@@ -4,10 +4,11 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from tablecast import runtime
-from tablecast.operators import skew
+from tablecast.operators import binning, skew
 from tablecast.operators.recommend import score_movies, top_unseen
 from tablecast.plans.sales import corrections, features, pooled, structure
 from tablecast.plans.sales.panel import SalesPaths
@@ -73,3 +74,25 @@ def test_votes_are_summed_and_ranked_after_one_shuffle(spark):
     neighbors = spark.range(9).selectExpr("id AS user_id", "8 - id AS neighbor_id", "1D AS similarity")
     after_the_votes = physical_plan(top_unseen(score_movies(neighbors, kept))).split("Union")[0]
     assert after_the_votes.count("Exchange") == 1
+
+
+def stored_paths(spark, pattern: str) -> set[Path]:
+    return set(Path(urlparse(runtime.checkpoint_root(spark)).path).glob(pattern))
+
+
+def test_a_long_fit_keeps_one_checkpoint_and_leaves_none(spark, monkeypatch):
+    monkeypatch.setattr(binning, "UPDATES_PER_CHECKPOINT", 1)
+    others = stored_paths(spark, "rdd-*")
+    examples = spark.range(0, 9, numPartitions=1).selectExpr("array(double(id)) AS values", "id AS label", "id AS draw")
+    with binning.BinnedRows(binning.Examples(examples, 9, [np.zeros(1)])) as rows:
+        for _ in range(3):
+            rows.update(lambda block: block)
+            assert rows.total(lambda blocks: {0: sum(labels[0].sum() for *_, labels in blocks)}) == {0: 36}
+            assert len(stored_paths(spark, "rdd-*") - others) == 1
+    assert stored_paths(spark, "rdd-*") <= others
+
+
+def test_a_global_forecast_leaves_no_feature_table(spark, odd_dir, tmp_path):
+    others = stored_paths(spark, "work-*/**/*.zstd.parquet")
+    assert pooled.run_global_forecast(spark, SalesPaths.in_folder(odd_dir), str(tmp_path), rounds=1).count()
+    assert stored_paths(spark, "work-*/**/*.zstd.parquet") <= others
