@@ -13,6 +13,7 @@ LIST_LENGTH = 10
 HELD_OUT_ONE_IN = 5
 MAX_COPIED_RATINGS = 5000
 FAVORITES = 1000
+LIST_RATINGS = 4096
 # About how many plain rows' memory the votes take that a user gets for each rating of their own.
 _VOTE_ROWS = 3
 
@@ -23,7 +24,10 @@ def score_movies(neighbors: DataFrame, kept: DataFrame, own: DataFrame | None =
     The score is the similarity-weighted mean over all the user's neighbours, with 0 for those who did not rate the
     movie. ``own`` narrows the ratings that are searched for ``watched`` when only some users are served.
     """
-    return _tally(_votes(_shares(neighbors), kept), kept if own is None else own)
+    lists = materialize(_in_lists(kept))
+    if own is None:
+        return _tally(_votes(_shares(neighbors), lists), lists, kept.count())
+    return _tally(_votes(_shares(neighbors), lists), _in_lists(own), own.count())
 
 
 def _shares(neighbors: DataFrame) -> DataFrame:
@@ -35,17 +39,26 @@ def _as_neighbors(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("user_id AS neighbor_id", "movie_id", "rating")
 
 
-def _votes(shares: DataFrame, ratings: DataFrame) -> DataFrame:
-    return shares.join(_as_neighbors(ratings), "neighbor_id").selectExpr(*CELL, "share * rating AS vote")
+def _in_lists(ratings: DataFrame) -> DataFrame:
+    """``(user_id, movies, ratings)``, with up to :data:`LIST_RATINGS` of a user's ratings in a row."""
+    part = f"(row_number() OVER (PARTITION BY user_id ORDER BY movie_id) - 1) DIV {LIST_RATINGS} AS part"
+    parts = spread_by(ratings.select(*CELL, "rating"), ["user_id"]).selectExpr("*", part).groupBy("user_id", "part")
+    lists = parts.agg(F.collect_list(F.struct("movie_id", "rating")).alias("cells"))
+    return lists.selectExpr("user_id", "cells.movie_id AS movies", "cells.rating AS ratings")
 
 
-def _tally(votes: DataFrame, own: DataFrame) -> DataFrame:
-    """Sum the votes per cell. A user's own ratings join in as rows without a vote, which saves an anti-join.
+def _votes(shares: DataFrame, lists: DataFrame) -> DataFrame:
+    return shares.join(lists.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id").drop("neighbor_id")
 
-    Few votes share a cell, so they are shuffled as they are, by user, and that shuffle serves the ranking as well.
+
+def _tally(votes: DataFrame, own: DataFrame, own_ratings: int) -> DataFrame:
+    """Sum the votes per cell. A user's own lists join in without a share, which saves an anti-join.
+
+    Few votes share a cell, so they are shuffled as whole lists, by user, and that shuffle serves the ranking as well.
     """
-    rows = votes.unionByName(own.select(*CELL), allowMissingColumns=True)
-    cells = spread_by(rows, ["user_id"], _VOTE_ROWS * own.count()).groupBy(*CELL)
+    lists = spread_by(votes.unionByName(own, allowMissingColumns=True), ["user_id"], _VOTE_ROWS * own_ratings)
+    rows = lists.selectExpr("user_id", "share", "inline(arrays_zip(movies, ratings)) AS (movie_id, rating)")
+    cells = rows.selectExpr(*CELL, "share * rating AS vote").groupBy(*CELL)
     totals = "sum(vote) AS score", "int(count(vote)) AS raters", "bool_or(vote IS NULL) AS watched"
     return cells.agg(*map(F.expr, totals)).where("raters > 0")
 
@@ -75,8 +88,10 @@ def recommend_movies(
     deferred = top_per_group(links, ["user_id"], [F.desc("watched"), "neighbor_id"], 1).select(shares.columns)
     best_first = [F.desc("rating"), "movie_id"]
     favorite_ratings = top_per_group(kept.join(prolific, "user_id", "left_semi"), ["user_id"], best_first, favorites)
-    votes = _votes(shares.join(deferred, ["user_id", "neighbor_id"], "left_anti"), kept)
-    scores = _tally(votes.union(_votes(deferred.withColumn("share", F.lit(0.0)), favorite_ratings)), kept)
+    lists = materialize(_in_lists(kept))
+    votes = _votes(shares.join(deferred, ["user_id", "neighbor_id"], "left_anti"), lists)
+    candidates = _votes(deferred.withColumn("share", F.lit(0.0)), _in_lists(favorite_ratings))
+    scores = _tally(votes.unionByName(candidates), lists, kept.count())
     looked_up = scores.join(deferred, "user_id", "left").join(_as_neighbors(kept), ["neighbor_id", "movie_id"], "left")
     return top_unseen(looked_up.withColumn("score", F.expr("score + coalesce(share * rating, 0)")), length)
 

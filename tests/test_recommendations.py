@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast.errors import UnknownKeyError
+from tablecast.operators import recommend
 from tablecast.operators.recommend import recommend_movies, score_movies, top_unseen
 from tablecast.operators.similarity import SimilaritySearch, UserVectors
 from tablecast.plans.movies import sql
@@ -167,3 +168,20 @@ def test_tiles_hand_on_few_more_pairs_than_are_sought(spark, tmp_path, monkeypat
     found = SimilaritySearch.among(load_kept(spark, data_dir)).top_neighbors()
     assert_matches_sql(found, data_dir, sql.USER_TOP_NEIGHBORS_SQL)
     assert sum(handed_on) < 6 * len(rows)
+
+
+@pytest.fixture
+def shuffled_by_user(monkeypatch) -> list:
+    """The tables that the scoring of movies shuffles."""
+    tables, spread_by = [], recommend.spread_by
+    monkeypatch.setattr(recommend, "spread_by", lambda rows, *rest: tables.append(rows) or spread_by(rows, *rest))
+    return tables
+
+
+def test_votes_are_shuffled_as_bounded_lists(spark, shuffled_by_user, monkeypatch):
+    monkeypatch.setattr(recommend, "LIST_RATINGS", 25)
+    kept = spark.range(100).selectExpr("id % 2 AS user_id", "id AS movie_id", "1D + id % 5 AS rating")
+    neighbors = spark.range(2).selectExpr("id AS user_id", "1 - id AS neighbor_id", "0.3D AS similarity")
+    expected = sorted((1 - movie % 2, movie, 1 + movie % 5, 1, False) for movie in range(100))
+    assert rows_of(score_movies(neighbors, kept)) == expected
+    assert shuffled_by_user[-1].count() == 8
