@@ -1,7 +1,11 @@
 """The rating matrix in sparse form: one row ``(user_id, movie_id, rating, rated_at)`` per non-zero cell."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType
 
 from tablecast.functions.numeric import finite, is_finite
 from tablecast.operators.ordering import latest_per_key, number_rows
@@ -10,6 +14,7 @@ from tablecast.runtime import run_concurrently
 
 CELL = ("user_id", "movie_id")
 LIKED_RATING = 4.0
+MAX_SCALE_RATINGS = 128
 # Of several ratings for one cell, the greatest in these columns counts.
 RATING_PRECEDENCE = ("rated_at", "rating")
 
@@ -38,6 +43,40 @@ def user_profiles(kept: DataFrame) -> DataFrame:
     )
 
 
+def rating_scale(kept: DataFrame) -> tuple[float, ...]:
+    """The ratings that occur, in order; none if there are more than :data:`MAX_SCALE_RATINGS`."""
+    values = sorted(row.rating for row in kept.select("rating").distinct().limit(MAX_SCALE_RATINGS + 1).collect())
+    return tuple(map(float, values)) if len(values) <= MAX_SCALE_RATINGS else ()
+
+
+def place_on(scale: tuple[float, ...]) -> Column:
+    """The place of each rating on a :func:`rating_scale`, from 0."""
+    return (F.array_position(F.lit(list(scale)), F.col("rating").cast("double")) - 1).cast("tinyint")
+
+
+@dataclass(frozen=True)
+class NarrowCells:
+    """A lossless short form of ratings: a byte for those on a scale, and four for movie ids that need no more."""
+
+    scale: tuple[float, ...]
+    id_type: DataType
+    narrow_id_type: DataType
+
+    @classmethod
+    def fit(cls, kept: DataFrame) -> Self:
+        id_type = kept.schema["movie_id"].dataType
+        fits = id_type == LongType() and kept.where(~F.col("movie_id").between(-(2**31), 2**31 - 1)).count() == 0
+        return cls(rating_scale(kept), id_type, IntegerType() if fits else id_type)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        rating = place_on(self.scale) if self.scale else F.col("rating")
+        return rows.withColumns({"movie_id": F.col("movie_id").cast(self.narrow_id_type), "rating": rating})
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        rating = F.lit(list(self.scale))[F.col("rating")] if self.scale else F.col("rating")
+        return rows.withColumns({"movie_id": F.col("movie_id").cast(self.id_type), "rating": rating})
+
+
 def conflicting_cells(ratings: DataFrame) -> DataFrame:
     """The cells that more than one raw row claims, with the spread of their ratings and the one that is kept."""
     by_value = ratings.groupBy(*CELL, finite("rating").alias("rating")).agg(

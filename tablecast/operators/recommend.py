@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import for_ranking, ratio_or_zero
 from tablecast.operators.ordering import RANGE, OrderedGroups, top_per_group
-from tablecast.operators.ratings import CELL, LIKED_RATING, is_liked
+from tablecast.operators.ratings import CELL, LIKED_RATING, NarrowCells, is_liked
 from tablecast.operators.skew import attach, spread_by
 from tablecast.runtime import materialize, materialize_lookup
 
@@ -24,10 +24,11 @@ def score_movies(neighbors: DataFrame, kept: DataFrame, own: DataFrame | None =
     The score is the similarity-weighted mean over all the user's neighbours, with 0 for those who did not rate the
     movie. ``own`` narrows the ratings that are searched for ``watched`` when only some users are served.
     """
-    lists = materialize(_in_lists(kept))
+    form = NarrowCells.fit(kept)
+    lists = materialize(_in_lists(form.encode(kept)))
     if own is None:
-        return _tally(_votes(_shares(neighbors), lists), lists, kept.count())
-    return _tally(_votes(_shares(neighbors), lists), _in_lists(own), own.count())
+        return _tally(_votes(_shares(neighbors), lists), lists, kept.count(), form)
+    return _tally(_votes(_shares(neighbors), lists), _in_lists(form.encode(own)), own.count(), form)
 
 
 def _shares(neighbors: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def _votes(shares: DataFrame, lists: DataFrame) -> DataFrame:
     return shares.join(lists.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id").drop("neighbor_id")
 
 
-def _tally(votes: DataFrame, own: DataFrame, own_ratings: int) -> DataFrame:
+def _tally(votes: DataFrame, own: DataFrame, own_ratings: int, form: NarrowCells) -> DataFrame:
     """Sum the votes per cell. A user's own lists join in without a share, which saves an anti-join.
 
     Few votes share a cell, so they are shuffled as whole lists, by user, and that shuffle serves the ranking as well.
     """
     lists = spread_by(votes.unionByName(own, allowMissingColumns=True), ["user_id"], _VOTE_ROWS * own_ratings)
     rows = lists.selectExpr("user_id", "share", "inline(arrays_zip(movies, ratings)) AS (movie_id, rating)")
-    cells = rows.selectExpr(*CELL, "share * rating AS vote").groupBy(*CELL)
+    cells = form.decode(rows).selectExpr(*CELL, "share * rating AS vote").groupBy(*CELL)
     totals = "sum(vote) AS score", "int(count(vote)) AS raters", "bool_or(vote IS NULL) AS watched"
     return cells.agg(*map(F.expr, totals)).where("raters > 0")
 
@@ -88,10 +89,11 @@ def recommend_movies(
     deferred = top_per_group(links, ["user_id"], [F.desc("watched"), "neighbor_id"], 1).select(shares.columns)
     best_first = [F.desc("rating"), "movie_id"]
     favorite_ratings = top_per_group(kept.join(prolific, "user_id", "left_semi"), ["user_id"], best_first, favorites)
-    lists = materialize(_in_lists(kept))
+    form = NarrowCells.fit(kept)
+    lists = materialize(_in_lists(form.encode(kept)))
     votes = _votes(shares.join(deferred, ["user_id", "neighbor_id"], "left_anti"), lists)
-    candidates = _votes(deferred.withColumn("share", F.lit(0.0)), _in_lists(favorite_ratings))
-    scores = _tally(votes.unionByName(candidates), lists, kept.count())
+    candidates = _votes(deferred.withColumn("share", F.lit(0.0)), _in_lists(form.encode(favorite_ratings)))
+    scores = _tally(votes.unionByName(candidates), lists, kept.count(), form)
     looked_up = scores.join(deferred, "user_id", "left").join(_as_neighbors(kept), ["neighbor_id", "movie_id"], "left")
     return top_unseen(looked_up.withColumn("score", F.expr("score + coalesce(share * rating, 0)")), length)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
 from tablecast.operators.ordering import number_rows, top_per_group
 from tablecast.operators.rater_tiles import PAIR_SCHEMA, TILE, Goal, best_pairs
-from tablecast.operators.ratings import CELL, user_profiles
+from tablecast.operators.ratings import CELL, place_on, rating_scale, user_profiles
 from tablecast.operators.skew import attach, bounded_tasks, spread_by
 from tablecast.runtime import materialize, materialize_lookup, shuffle_partitions
 
@@ -28,7 +28,6 @@ NEIGHBORS = 10
 BLOCK_RATERS = 1024
 MAX_TASK_RATINGS = 2048
 REACH_BANDS = 256
-MAX_SCALE_RATINGS = 128
 
 _SEEKERS_PER_RATER = 16
 # A rating with its prefix takes about as much memory as this many plain rows.
@@ -72,13 +71,12 @@ class UserVectors:
     @classmethod
     def of(cls, kept: DataFrame, block_raters: int = BLOCK_RATERS) -> Self:
         """``kept`` has one positive rating per user and movie. It is read repeatedly and is best materialized."""
-        values = sorted(row.rating for row in kept.select("rating").distinct().limit(MAX_SCALE_RATINGS + 1).collect())
-        scale = tuple(map(float, values)) if len(values) <= MAX_SCALE_RATINGS else ()
+        scale = rating_scale(kept)
         popularity = number_rows(kept.groupBy("movie_id").agg(F.count("*").alias("raters")), ["movie_id"], "entry")
         entry = F.col("entry")
         if scale:
-            entry = entry * len(scale) + F.array_position(F.lit(list(scale)), F.col("rating").cast("double")) - 1
-        entry = entry.cast("int" if popularity.count() * len(values) < 2**31 else "long").alias("entry")
+            entry = entry * len(scale) + place_on(scale)
+        entry = entry.cast("int" if popularity.count() * max(1, len(scale)) < 2**31 else "long").alias("entry")
         ratings = attach(kept, popularity, ["movie_id"], "inner")
         scaled = attach(ratings, user_profiles(kept), ["user_id"], "inner", source=kept)
         weights = scaled.select(*CELL, "rating", "norm", "watched", "raters", entry)

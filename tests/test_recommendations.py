@@ -185,3 +185,15 @@ def test_votes_are_shuffled_as_bounded_lists(spark, shuffled_by_user, monkeypatc
     expected = sorted((1 - movie % 2, movie, 1 + movie % 5, 1, False) for movie in range(100))
     assert rows_of(score_movies(neighbors, kept)) == expected
     assert shuffled_by_user[-1].count() == 8
+
+
+@pytest.mark.parametrize(
+    ("first_id", "different_ratings", "types"), [(-9, 128, ["int", "tinyint"]), (2**31 - 9, 129, ["bigint", "double"])]
+)
+def test_votes_travel_in_the_narrowest_lossless_types(frame, shuffled_by_user, first_id, different_ratings, types):
+    cells = [(first_id + number, (number + 1) / 7) for number in range(different_ratings)]
+    kept = frame("user_id BIGINT, movie_id BIGINT, rating DOUBLE", [(1, *cell) for cell in cells])
+    scores = score_movies(frame("user_id BIGINT, neighbor_id BIGINT, similarity DOUBLE", [(2, 1, 0.5)]), kept)
+    assert rows_of(scores) == [(2, *cell, 1, False) for cell in cells] and dict(scores.dtypes)["movie_id"] == "bigint"
+    travelling = dict(shuffled_by_user[-1].dtypes)
+    assert [travelling["movies"], travelling["ratings"]] == [f"array<{name}>" for name in types]
