@@ -58,12 +58,14 @@ def neighbors_of_user(kept: DataFrame, user_id: int, count: int = NEIGHBORS) ->
 
 @dataclass(frozen=True)
 class UserVectors:
-    """Unit-length rating vectors: one ``weight`` per rating, with its user's ``watched`` and its movie's ``raters``.
+    """Unit-length rating vectors: one ``weight`` per rating, with its user's ``watched``.
 
-    ``scale`` lists the ratings that occur, if they are few; ``entry`` then holds movie and rating in one integer.
+    ``movies`` has each movie's ``raters`` and its first ``entry``. ``scale`` lists the ratings that occur, if they are
+    few; a movie then has one entry for each of them, so that one integer holds movie and rating.
     """
 
     weights: DataFrame
+    movies: DataFrame
     block_raters: int
     scale: tuple[float, ...]
     rating_count: int
@@ -72,15 +74,12 @@ class UserVectors:
     def of(cls, kept: DataFrame, block_raters: int = BLOCK_RATERS) -> Self:
         """``kept`` has one positive rating per user and movie. It is read repeatedly and is best materialized."""
         scale = rating_scale(kept)
-        popularity = number_rows(kept.groupBy("movie_id").agg(F.count("*").alias("raters")), ["movie_id"], "entry")
-        entry = F.col("entry")
-        if scale:
-            entry = entry * len(scale) + place_on(scale)
-        entry = entry.cast("int" if popularity.count() * max(1, len(scale)) < 2**31 else "long").alias("entry")
-        ratings = attach(kept, popularity, ["movie_id"], "inner")
-        scaled = attach(ratings, user_profiles(kept), ["user_id"], "inner", source=kept)
-        weights = scaled.select(*CELL, "rating", "norm", "watched", "raters", entry)
-        return cls(materialize(weights).selectExpr("*", "rating / norm AS weight"), block_raters, scale, kept.count())
+        movies = number_rows(kept.groupBy("movie_id").agg(F.count("*").alias("raters")), ["movie_id"], "entry")
+        places = max(1, len(scale))
+        entry = (F.col("entry") * places).cast("int" if movies.count() * places < 2**31 else "long")
+        scaled = attach(kept, user_profiles(kept), ["user_id"], "inner")
+        weights = materialize(scaled.selectExpr(*CELL, "rating", "watched", "rating / norm AS weight"))
+        return cls(weights, movies.withColumn("entry", entry), block_raters, scale, kept.count())
 
     def only(self, users: DataFrame) -> Self:
         """The vectors of the users in a table of ``user_id``."""
@@ -124,8 +123,9 @@ class SimilaritySearch:
             return best
         # The block of a pair's rarest shared movie may have been skipped. All they share is then hits, summed anew.
         best = materialize(best)
-        own = best.select(_PAIR).join(self.seekers.weights.where(self._is_hit()), "user_id")
-        products = own.join(_as_partners(self.partners.weights.where(self._is_hit())), ["neighbor_id", "movie_id"])
+        hits = materialize_lookup(self.partners.movies.where(self._is_hit()).select("movie_id"))
+        own, others = (attach(side.weights, hits, ["movie_id"], "left_semi") for side in (self.seekers, self.partners))
+        products = best.select(_PAIR).join(own, "user_id").join(_as_partners(others), ["neighbor_id", "movie_id"])
         return rank_neighbors(self._fullest(best.drop("rank").union(_summed(products))), count)
 
     def pairs_from(self, threshold: float) -> DataFrame:
@@ -165,32 +165,45 @@ class SimilaritySearch:
     def _is_hit(self) -> Column:
         return F.col("raters") > self.partners.block_raters
 
+    def _movies(self, goal: Goal) -> DataFrame:
+        """All that a rating has to know about its movie, so that one join serves.
+
+        Any one movie gives a floor: its heaviest raters, of whom one may be the seeker, are at least as similar as
+        their product on that movie alone. ``assured`` is the lightest of their weights.
+        """
+        if not goal.count:
+            return materialize_lookup(self.partners.movies)
+        weights = self.partners.weights.select("movie_id", "weight")
+        heaviest = top_per_group(weights, ["movie_id"], [F.desc("weight")], goal.count + 1)
+        known = heaviest.where(F.col("rank") > goal.count).selectExpr("movie_id", "weight AS assured")
+        return materialize_lookup(self.partners.movies.join(known, "movie_id", "left"))
+
     def _users(self, goal: Goal) -> DataFrame:
         """One row per user who ``seeks`` or ``hosts``, with a first ``floor`` and the ratings as ``cells``.
 
-        Any one movie gives a floor: its heaviest raters, of whom one may be the seeker, are at least as similar as
-        their product on that movie alone.
+        Ratings are shuffled bare; their norm is cheaper to sum again than to carry along.
         """
-        cells, floor, is_mutual = self.seekers.weights, F.lit(goal.threshold), self.partners is self.seekers
-        if goal.count:
-            weights = self.partners.weights.where(F.col("raters") > goal.count).select("movie_id", "weight")
-            heaviest = top_per_group(weights, ["movie_id"], [F.desc("weight")], goal.count + 1)
-            assured = heaviest.where(F.col("rank") > goal.count).selectExpr("movie_id", "weight AS assured")
-            cells, floor = attach(cells, assured, ["movie_id"]), F.greatest(floor, F.expr("weight * assured"))
-        cells = cells.withColumns({"floor": floor, "seeks": F.lit(True), "hosts": F.lit(is_mutual)}).drop("assured")
-        if not is_mutual:
-            hosts = self.partners.weights.selectExpr("*", "0D AS floor", "false AS seeks", "true AS hosts")
-            cells = cells.unionByName(hosts)
-        is_prolific = F.col("watched") > self.max_task_ratings
-        cells = spread_by(cells.where(~is_prolific).drop("weight"), ["user_id"], self.partners.rating_count)
+        is_mutual, scale = self.partners is self.seekers, self.partners.scale
+        cells, roles = self.seekers.weights, {"seeks": F.lit(True), "hosts": F.lit(is_mutual)}
         if not is_mutual:
+            hosts = self.partners.weights.selectExpr("*", "false AS seeks", "true AS hosts")
+            cells = cells.withColumns(roles).unionByName(hosts)
+        cells = cells.where(F.col("watched") <= self.max_task_ratings).drop("watched", "weight")
+        cells = spread_by(attach(cells, self._movies(goal), ["movie_id"]), ["user_id"], self.partners.rating_count)
+        if is_mutual:
+            cells = cells.withColumns(roles)
+        else:
             cells = cells.groupBy(*CELL).agg(*(F.max(name).alias(name) for name in cells.columns if name not in CELL))
 
         by_popularity = Window.partitionBy("user_id").orderBy(F.desc("raters"), "movie_id")
+        whole = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         prefix = by_popularity.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cells = cells.withColumn("reach", F.sqrt(F.expr("sum((rating / norm) * (rating / norm))").over(prefix)))
+        norm, length = (F.sqrt(F.expr("sum(rating * rating)").over(frame)) for frame in (whole, prefix))
+        entry = F.col("entry") + (place_on(scale) if scale else 0)
+        cells = cells.withColumns({"norm": norm, "reach": length / norm, "entry": entry}).where("raters IS NOT NULL")
         cell = F.struct((-F.col("raters")).alias("rarity"), "movie_id", "reach", *self.partners.arrays.values())
-        traits = (F.max(name).alias(name) for name in ("norm", "floor", "seeks", "hosts"))
+        floor = F.expr("coalesce(max(rating / norm * assured), 0D)") if goal.count else F.lit(float(goal.threshold))
+        traits = *(F.max(name).alias(name) for name in ("norm", "seeks", "hosts")), floor.alias("floor")
         return materialize(cells.groupBy("user_id").agg(*traits, F.sort_array(F.collect_list(cell)).alias("cells")))
 
     def _prefixes(self, users: DataFrame) -> DataFrame:

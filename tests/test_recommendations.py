@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast.errors import UnknownKeyError
-from tablecast.operators import recommend
+from tablecast.operators import recommend, similarity
 from tablecast.operators.recommend import recommend_movies, score_movies, top_unseen
 from tablecast.operators.similarity import SimilaritySearch, UserVectors
 from tablecast.plans.movies import sql
@@ -197,3 +197,17 @@ def test_votes_travel_in_the_narrowest_lossless_types(frame, shuffled_by_user, f
     assert rows_of(scores) == [(2, *cell, 1, False) for cell in cells] and dict(scores.dtypes)["movie_id"] == "bigint"
     travelling = dict(shuffled_by_user[-1].dtypes)
     assert [travelling["movies"], travelling["ratings"]] == [f"array<{name}>" for name in types]
+
+
+def test_ratings_meet_their_movies_once_and_bare(spark, monkeypatch):
+    joined, attach = [], similarity.attach
+
+    def noting_attach(rows, lookup, keys, how="left", source=None):
+        if keys == ["movie_id"] and how != "left_semi":
+            joined.append(rows.columns)
+        return attach(rows, lookup, keys, how, source)
+
+    monkeypatch.setattr(similarity, "attach", noting_attach)
+    kept = spark.range(0, 12, numPartitions=1).selectExpr("id % 3 AS user_id", "id % 4 AS movie_id", "4D AS rating")
+    assert SimilaritySearch.among(kept).top_neighbors(slack=SIMILARITY_SLACK).count() == 6
+    assert joined == [["user_id", "movie_id", "rating"]]
