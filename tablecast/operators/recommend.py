@@ -1,12 +1,12 @@
 """User-based collaborative filtering on a table of neighbours, and its offline evaluation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import for_ranking, ratio_or_zero
 from tablecast.operators.ordering import RANGE, OrderedGroups, top_per_group
 from tablecast.operators.ratings import CELL, LIKED_RATING, NarrowCells, is_liked
-from tablecast.operators.skew import attach, spread_by
+from tablecast.operators.skew import attach, find_hot_keys, spread_by
 from tablecast.runtime import materialize, materialize_lookup
 
 LIST_LENGTH = 10
@@ -135,10 +135,17 @@ def precision_of_first(
 
 def hold_out_latest(kept: DataFrame, one_in: int = HELD_OUT_ONE_IN) -> DataFrame:
     """Add ``is_held_out``, true for the last ``n div one_in`` of each user's n ratings, however large n is."""
-    in_time = OrderedGroups(["user_id"], F.struct("rated_at", "movie_id"))
-    placed = in_time.with_running_totals(in_time.cut(kept.withColumn("one", F.lit(1))), {"place": "one"})
-    is_held_out = F.expr(f"place > place_total - place_total div {one_in}")
-    return placed.withColumn("is_held_out", is_held_out).drop(RANGE, "one", "place", "place_total")
+    rows, in_time = kept.where("user_id IS NOT NULL"), F.struct("rated_at", "movie_id")
+    is_hot, by_user = find_hot_keys(rows, ["user_id"]), Window.partitionBy("user_id").orderBy(in_time)
+    whole = by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"place": F.row_number().over(by_user), "place_total": F.count("*").over(whole)}
+    placed = spread_by(rows if is_hot is None else rows.where(~is_hot), ["user_id"]).withColumns(places)
+    if is_hot is not None:
+        # Only users with too many ratings for one task take the further shuffle into ranges.
+        groups = OrderedGroups(["user_id"], in_time)
+        ranges = groups.cut(rows.where(is_hot).withColumn("one", F.lit(1)))
+        placed = placed.unionByName(groups.with_running_totals(ranges, {"place": "one"}).drop(RANGE, "one"))
+    return placed.withColumn("is_held_out", F.expr(f"place > place_total - place_total div {one_in}")).drop(*places)
 
 
 def holdout_precision(recommendations: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -80,6 +80,6 @@ def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_holdout_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how many movies recommended from their earlier ratings they liked in their latest fifth."""
-    ratings = materialize(recommend.hold_out_latest(kept_ratings(MOVIE_RATINGS.load(spark, data_dir))))
+    ratings = materialize(recommend.hold_out_latest(load_kept(spark, data_dir)))
     recommended = _recommend_to_all(ratings.where("NOT is_held_out"))
     return recommend.holdout_precision(recommended, ratings.where("is_held_out"))

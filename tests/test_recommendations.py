@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast.errors import UnknownKeyError
-from tablecast.operators import recommend, similarity
+from tablecast.operators import recommend, similarity, skew
+from tablecast.operators.ordering import OrderedGroups
 from tablecast.operators.recommend import recommend_movies, score_movies, top_unseen
 from tablecast.operators.similarity import SimilaritySearch, UserVectors
 from tablecast.plans.movies import sql
@@ -211,3 +212,14 @@ def test_ratings_meet_their_movies_once_and_bare(spark, monkeypatch):
     kept = spark.range(0, 12, numPartitions=1).selectExpr("id % 3 AS user_id", "id % 4 AS movie_id", "4D AS rating")
     assert SimilaritySearch.among(kept).top_neighbors(slack=SIMILARITY_SLACK).count() == 6
     assert joined == [["user_id", "movie_id", "rating"]]
+
+
+def test_only_prolific_users_are_cut_into_ranges_to_hold_ratings_out(frame, monkeypatch):
+    cut_rows, cut = [], OrderedGroups.cut
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(OrderedGroups, "cut", lambda groups, rows: cut_rows.append(rows.count()) or cut(groups, rows))
+    cells = [(size, movie, -(movie // 2)) for size in (4, 5, 11, 30) for movie in range(size)]
+    found = recommend.hold_out_latest(frame("user_id BIGINT, movie_id BIGINT, rated_at INT", cells))
+    expected = [(5, 1), (11, 0), (11, 1), *((30, movie) for movie in range(6))]
+    assert rows_of(found.where("is_held_out").select("user_id", "movie_id")) == expected
+    assert found.count() == len(cells) and cut_rows == [30]
