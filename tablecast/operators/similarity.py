@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.numeric import RANKING_MARGIN, for_ranking
@@ -28,11 +28,16 @@ NEIGHBORS = 10
 BLOCK_RATERS = 1024
 MAX_TASK_RATINGS = 2048
 REACH_BANDS = 256
+LEADERS = 4
 
 _SEEKERS_PER_RATER = 16
 # A rating with its prefix takes about as much memory as this many plain rows.
 _PREFIX_ROWS = 2
 _PAIR = ["user_id", "neighbor_id"]
+# A mark is a weight, rounded down to whole steps, times the number of tags plus a user's tag.
+_WEIGHT_STEPS = 1 << 14
+_TAGS = 1 << 16
+_TAG = f"pmod(hash(user_id), {_TAGS})"
 
 
 def rank_neighbors(pairs: DataFrame, count: int = NEIGHBORS) -> DataFrame:
@@ -169,13 +174,18 @@ class SimilaritySearch:
         """All that a rating has to know about its movie, so that one join serves.
 
         Any one movie gives a floor: its heaviest raters, of whom one may be the seeker, are at least as similar as
-        their product on that movie alone. ``assured`` is the lightest of their weights.
+        their product on that movie alone. ``assured`` is the lightest of their weights, in steps, and ``leaders``
+        has the marks of the first few.
         """
         if not goal.count:
             return materialize_lookup(self.partners.movies)
-        weights = self.partners.weights.select("movie_id", "weight")
-        heaviest = top_per_group(weights, ["movie_id"], [F.desc("weight")], goal.count + 1)
-        known = heaviest.where(F.col("rank") > goal.count).selectExpr("movie_id", "weight AS assured")
+        mark = f"int(weight * {_WEIGHT_STEPS}) * {_TAGS} + {_TAG} AS mark"
+        marks = self.partners.weights.selectExpr("movie_id", mark)
+        heaviest = top_per_group(marks, ["movie_id"], [F.desc("mark")], goal.count + 1)
+        known = heaviest.groupBy("movie_id").agg(
+            F.expr(f"max(mark DIV {_TAGS}) FILTER (WHERE rank > {goal.count})").alias("assured"),
+            F.expr(f"collect_list(mark) FILTER (WHERE rank <= {LEADERS})").alias("leaders"),
+        )
         return materialize_lookup(self.partners.movies.join(known, "movie_id", "left"))
 
     def _users(self, goal: Goal) -> DataFrame:
@@ -202,9 +212,9 @@ class SimilaritySearch:
         entry = F.col("entry") + (place_on(scale) if scale else 0)
         cells = cells.withColumns({"norm": norm, "reach": length / norm, "entry": entry}).where("raters IS NOT NULL")
         cell = F.struct((-F.col("raters")).alias("rarity"), "movie_id", "reach", *self.partners.arrays.values())
-        floor = F.expr("coalesce(max(rating / norm * assured), 0D)") if goal.count else F.lit(float(goal.threshold))
-        traits = *(F.max(name).alias(name) for name in ("norm", "seeks", "hosts")), floor.alias("floor")
-        return materialize(cells.groupBy("user_id").agg(*traits, F.sort_array(F.collect_list(cell)).alias("cells")))
+        traits = [F.max(name).alias(name) for name in ("norm", "seeks", "hosts")]
+        traits.append(F.sort_array(F.collect_list(cell)).alias("cells"))
+        return materialize(_with_first_floors(cells.groupBy("user_id"), traits, goal))
 
     def _prefixes(self, users: DataFrame) -> DataFrame:
         """Each rating with its prefix and its reach. One that is ``at_home`` seeks in the only block that it hosts."""
@@ -254,6 +264,22 @@ class SimilaritySearch:
         return by_user.groupBy(_PAIR).agg(*(F.max(name).alias(name) for name in ("shared_movies", "similarity")))
 
 
+def _with_first_floors(cells: GroupedData, traits: list[Column], goal: Goal) -> DataFrame:
+    """Each user's ``traits`` and ``floor``: the best that one movie assures, or the leaders of all their movies.
+
+    A leader of several movies counts once. Users who happen to share a tag count as one too, which only lowers a floor.
+    """
+    if not goal.count:
+        return cells.agg(*traits).withColumn("floor", F.lit(float(goal.threshold)))
+    products = f"transform(leaders, mark -> int(rating / norm * (mark DIV {_TAGS})) * {_TAGS} + mark % {_TAGS})"
+    marks = f"sort_array(flatten(collect_list({products})), false) AS marks"
+    users = cells.agg(*traits, F.expr(marks), F.expr("max(int(rating / norm * assured)) AS assured"))
+    users = users.withColumn("tags", F.expr(f"transform(marks, mark -> mark % {_TAGS})"))
+    last_tag = f"get(array_remove(array_distinct(tags), {_TAG}), {goal.count - 1})"
+    steps = f"greatest(0, assured, get(marks, int(array_position(tags, {last_tag})) - 1) DIV {_TAGS})"
+    return users.withColumn("floor", F.expr(steps) / _WEIGHT_STEPS).drop("marks", "tags", "assured")
+
+
 def _as_partners(weights: DataFrame) -> DataFrame:
     return weights.selectExpr("user_id AS neighbor_id", "movie_id", "weight AS other_weight")
 

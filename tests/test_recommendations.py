@@ -223,3 +223,26 @@ def test_only_prolific_users_are_cut_into_ranges_to_hold_ratings_out(frame, monk
     expected = [(5, 1), (11, 0), (11, 1), *((30, movie) for movie in range(6))]
     assert rows_of(found.where("is_held_out").select("user_id", "movie_id")) == expected
     assert found.count() == len(cells) and cut_rows == [30]
+
+
+@pytest.fixture
+def meetings(monkeypatch) -> list:
+    """The visits, the raters and the pairs of each meeting of a search."""
+    noted, meet = [], SimilaritySearch._meet
+
+    def noting_meet(search, visits, raters, goal):
+        noted.append((visits, raters, materialize(meet(search, visits, raters, goal))))
+        return noted[-1][-1]
+
+    monkeypatch.setattr(SimilaritySearch, "_meet", noting_meet)
+    return noted
+
+
+def test_the_leaders_of_all_movies_keep_most_losing_pairs_from_the_shuffle(spark, tmp_path, meetings):
+    generator, day = random.Random(8), datetime(2024, 1, 1)
+    cells = [(user, movie) for user in range(900) for movie in generator.sample(range(900), generator.choice([2, 30]))]
+    data_dir = write_tables(tmp_path, movie_ratings=[(*cell, generator.randint(1, 5), day) for cell in cells])
+    found = SimilaritySearch.among(load_kept(spark, data_dir)).top_neighbors()
+    assert_matches_sql(found, data_dir, sql.USER_TOP_NEIGHBORS_SQL)
+    [(*_, pairs)] = meetings
+    assert pairs.count() < 3 * found.count()
