@@ -143,29 +143,33 @@ class SimilaritySearch:
     def _pairs(self, goal: Goal, slack: float = 0.0) -> DataFrame:
         """Every pair that meets the goal, with its exact similarity, among some that do not."""
         prefixes, is_hit = self._prefixes(self._users(goal)), self._is_hit()
-        seekers, raters = prefixes.where("seeks"), prefixes.where("hosts")
+        # No product of two prefixes exceeds the reach of either.
+        seekers = prefixes.where(f"seeks AND reach >= floor - {RANKING_MARGIN}")
+        raters = prefixes.where("hosts").where(F.col("reach") >= goal.threshold - RANKING_MARGIN)
         hit_raters = self._in_blocks(raters.where(is_hit), goal)
-        first_block = {"block": F.lit(0).cast("long")}
-        first_raters = raters.where(~is_hit).withColumns(first_block).unionByName(hit_raters.where("block = 0"))
-        found = self._meet(seekers.withColumns(first_block), first_raters, goal)
+        first_block = {"block": F.lit(0).cast("long"), "visitors": F.col("raters")}
+        first_raters = raters.where(~is_hit).unionByName(hit_raters.where("block = 0").drop("block"))
+        found = self._meet(seekers.withColumns(first_block), first_raters.withColumns(first_block), goal)
         if self.seekers.weights.union(self.partners.weights).where(F.col("watched") > self.max_task_ratings).count():
             found = found.union(self._prolific_pairs(goal))
-        found = self._fullest(found)
         later_raters = hit_raters.where("block > 0")
         if later_raters.isEmpty():
-            return found
+            return self._fullest(found)
 
         probes = seekers.where(is_hit)
         if goal.count:
-            found = materialize(rank_neighbors(found, goal.count))
+            found = materialize(rank_neighbors(self._fullest(found), goal.count))
             floors = found.where(F.col("rank") == goal.count).selectExpr("user_id", "similarity AS last")
             probes = probes.join(floors, "user_id", "left")
             probes = probes.withColumn("floor", F.greatest("floor", F.col("last") * (1 + slack)))
         blocks = later_raters.groupBy("movie_id", "block").agg(F.max("reach").alias("reach"))
         blocks = blocks.groupBy("movie_id").agg(F.collect_list(F.struct("block", "reach")).alias("blocks"))
         in_reach = F.expr(f"filter(blocks, other -> reach * other.reach >= floor - {RANKING_MARGIN}).block")
-        visits = attach(probes, blocks, ["movie_id"], "inner", seekers).withColumn("block", F.explode(in_reach))
-        return self._fullest(found.drop("rank").union(self._meet(visits, later_raters, goal)))
+        visits = attach(materialize_lookup(probes), blocks, ["movie_id"], "inner")
+        visits = visits.withColumn("block", F.explode(in_reach)).drop("blocks")
+        loads = materialize_lookup(visits.groupBy("movie_id", "block").agg(F.count("*").alias("visitors")))
+        visits, visited = (attach(rows, loads, ["movie_id", "block"], "inner") for rows in (visits, later_raters))
+        return self._fullest(found.drop("rank").union(self._meet(visits, visited, goal)))
 
     def _is_hit(self) -> Column:
         return F.col("raters") > self.partners.block_raters
@@ -238,8 +242,8 @@ class SimilaritySearch:
         return materialize_lookup(placed.selectExpr(*raters.columns, block))
 
     def _meet(self, visits: DataFrame, raters: DataFrame, goal: Goal) -> DataFrame:
-        """The best partners of each visit to a block. A block with very many visitors is repeated in shards."""
-        shards = f"ceil(raters / {_SEEKERS_PER_RATER * self.partners.block_raters})"
+        """The best partners of each visit to a block. A block with very many ``visitors`` is repeated in shards."""
+        shards = f"ceil(visitors / {_SEEKERS_PER_RATER * self.partners.block_raters})"
         vectors = "movie_id", "block", "user_id", "norm", "floor", *self.partners.arrays
         every_shard, own_shard = f"explode(sequence(0, {shards} - 1))", f"pmod(xxhash64(user_id), {shards})"
         hosts = raters.selectExpr(*vectors, f"{every_shard} AS shard", "at_home AS seeks", "false AS visits")
