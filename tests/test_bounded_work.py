@@ -9,6 +9,7 @@ import pytest
 
 from tablecast import runtime
 from tablecast.operators import binning, skew
+from tablecast.operators.boosting import EarlyStopping
 from tablecast.operators.recommend import score_movies, top_unseen
 from tablecast.plans.sales import corrections, features, pooled, structure
 from tablecast.plans.sales.panel import SalesPaths
@@ -96,3 +97,11 @@ def test_a_global_forecast_leaves_no_feature_table(spark, odd_dir, tmp_path):
     others = stored_paths(spark, "work-*/**/*.zstd.parquet")
     assert pooled.run_global_forecast(spark, SalesPaths.in_folder(odd_dir), str(tmp_path), rounds=1).count()
     assert stored_paths(spark, "work-*/**/*.zstd.parquet") <= others
+
+
+def test_a_short_recursive_forecast_grows_validates_and_refits_in_one_scan_each(spark, odd_dir, tmp_path, monkeypatch):
+    scans, total = [], binning.BinnedRows.total
+    monkeypatch.setattr(binning.BinnedRows, "total", lambda rows, measure: scans.append(1) or total(rows, measure))
+    paths, stopping = SalesPaths.in_folder(odd_dir), EarlyStopping(round_limit=2)
+    assert pooled.run_recursive_forecast(spark, paths, str(tmp_path), horizon=1, stopping=stopping).count()
+    assert len(scans) == 3
