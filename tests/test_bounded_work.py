@@ -9,10 +9,12 @@ import pytest
 
 from tablecast import runtime
 from tablecast.operators import binning, skew
-from tablecast.operators.boosting import EarlyStopping
+from tablecast.operators.boosting import BoostedModel, EarlyStopping
 from tablecast.operators.recommend import score_movies, top_unseen
+from tablecast.operators.scaling import Moments, Scaler
 from tablecast.plans.sales import corrections, features, pooled, structure
-from tablecast.plans.sales.panel import SalesPaths
+from tablecast.plans.sales.covariates import StoreContext
+from tablecast.plans.sales.panel import SalesPaths, observations
 from tablecast.sources.catalog import SALES_HISTORY
 from tablecast.sources.store import publish_csv
 from tests.support import physical_plan, rows_of
@@ -105,3 +107,16 @@ def test_a_short_recursive_forecast_grows_validates_and_refits_in_one_scan_each(
     paths, stopping = SalesPaths.in_folder(odd_dir), EarlyStopping(round_limit=2)
     assert pooled.run_recursive_forecast(spark, paths, str(tmp_path), horizon=1, stopping=stopping).count()
     assert len(scans) == 3
+
+
+def test_no_forecast_step_is_planned_on_top_of_an_earlier_prediction(spark, odd_dir):
+    class CheckedModel(BoostedModel):
+        def predict(self, rows, output):
+            assert "EvalPython" not in physical_plan(rows)
+            return super().predict(rows, output)
+
+    context = StoreContext.read(spark, SalesPaths.in_folder(odd_dir))
+    state = features.forecast_state(observations(context.history), context)
+    scaler = Scaler(features.MODEL_FEATURES, dict.fromkeys(features.MODEL_FEATURES, Moments(0.0, 1.0)))
+    model = CheckedModel(pooled.OBJECTIVE, scaler, mean=1.0, trees=[], gains=np.zeros(0))
+    assert pooled.extend_series(state, model, horizon=3).count() == 3 * state.count() > 0
