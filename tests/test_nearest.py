@@ -1,10 +1,12 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecast.operators import balancing
+from tablecast.operators import balancing, nearest
 from tablecast.operators.columns import FeatureColumns
 from tablecast.operators.nearest import nearest_neighbors, plan_search
 from tablecast.operators.preparation import Preparation
@@ -24,7 +26,7 @@ from tablecast.plans.loans.sql import (
 )
 from tablecast.sources.store import StoredTable
 from tests import odd_tables
-from tests.support import assert_matches_sql, duckdb_frame, write_tables
+from tests.support import assert_matches_sql, duckdb_frame, physical_plan, write_tables
 
 NUMERIC_AXES = 3
 
@@ -160,3 +162,12 @@ def test_a_radius_search_keeps_the_hosts_at_the_very_radius(offset):
     radii = np.append(np.sqrt(np.sort(squares)[:48, 6]), [0, np.inf])
     within = squares <= radii[:, None] ** 2
     np.testing.assert_array_equal(radius_search(points, 3)(points[:50], radii), (*np.nonzero(within), squares[within]))
+
+
+def test_answers_return_to_their_cells_in_tasks_that_do_not_grow(frame, monkeypatch):
+    monkeypatch.setattr(nearest, "TASK_CELLS", 2)
+    for count in (400, 800):
+        rows = frame("id BIGINT, point ARRAY<DOUBLE>", [(at, [float(at)]) for at in range(count)])
+        plan = physical_plan(nearest_neighbors(rows, 1, 5, cell_sites=10))
+        assert set(re.findall(r"hashpartitioning\(cell#\w+, (\d+)\)", plan)) == {str(count // 20)}
+        assert "Window" not in plan
