@@ -84,3 +84,11 @@ def test_suffixes_are_sorted_even_if_hashes_collide(modulus):
 def test_a_periodic_text_has_few_anchors():
     segments = pa.record_batch({"text_id": [b"id"], "start": [0], "content": [b"=" * 1_000_000]})
     assert len(Anchoring(400, 200, 0).anchors(segments)["gram"]) < 300
+
+
+def test_a_shared_passage_is_judged_by_its_bytes_and_not_by_its_words(documents, spark, tmp_path):
+    short, long = prose(8, 99)[:399], prose(9, 99)[:400]
+    assert min(len(short.split()), len(long.split())) > 50
+    documents([f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = by_id(repeated_span_report(spark, str(tmp_path)))
+    assert [(row["n_bytes"], row["n_removed"]) for row in report] == [(401, 0), (401, 0), (402, 400), (402, 400)]
